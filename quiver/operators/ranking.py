@@ -74,10 +74,19 @@ def global_rank(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
     share a rank.  The sorted, locally ranked table is checkpointed to the
     shared checkpoint folder so the offset pass does not sort again."""
     parts, names = _key_parts(df, key_cols)
-    sorted_df = df.select("*", *parts).orderBy(*order)
+    # pandas turns NaN into NULL on the way back to Arrow; carry a NaN flag
+    # for every floating column and restore the NaNs in Spark afterwards.
+    floats = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    flags = [F.isnan(F.col(c)).alias(f"_nan_{c}") for c in floats]
+    sorted_df = df.select("*", *flags, *parts).orderBy(*order)
     schema = T.StructType(list(df.schema.fields) + [
+        T.StructField(f"_nan_{c}", T.BooleanType()) for c in floats] + [
         T.StructField(rank_col, T.LongType()), T.StructField("_pid", T.IntegerType())])
-    local = cut_lineage(sorted_df.mapInPandas(_local_ranks(names, rank_col), schema))
+    local = sorted_df.mapInPandas(_local_ranks(names, rank_col), schema)
+    for c in floats:
+        local = local.withColumn(c, F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast(
+            df.schema[c].dataType)).otherwise(F.col(c))).drop(f"_nan_{c}")
+    local = cut_lineage(local)
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).orderBy("_pid").collect()
     offsets, total = {}, 0
     for r in counts:

@@ -85,7 +85,8 @@ def passes(metric: str, search_type: str, score: Column, threshold=None, radius=
     higher = HIGHER_IS_BETTER[metric]
     if search_type == "RANGE":
         if radius is None:
-            raise ValueError("RANGE search needs a radius")
+            # A range request with no radius states no bound: nothing is a hit.
+            return F.lit(False)
         bound = (1.0 - float(radius)) if metric == "COSINE" else float(radius)
     elif search_type == "KNN":
         bound = threshold
