@@ -117,11 +117,15 @@ def align(df: DataFrame, struct: T.StructType, strict_floats: bool = True) -> Da
 
 
 def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None = None,
-           partition_id: int = 0, segment_id: int | None = None) -> None:
+           partition_id: int = 0, segment_id: int | None = None,
+           replace_segments: bool = False) -> None:
     """Append rows, adding system columns the caller did not supply.
 
     Rows without a ``timestamp`` all get ``version``; rows without partition
-    and segment IDs go to ``partition_id`` and a new segment.
+    and segment IDs go to ``partition_id`` and a new segment.  With
+    ``replace_segments`` the segments written replace any earlier files of
+    the same segments (dynamic partition overwrite), which makes a retried
+    write idempotent.
     """
     struct = stored_schema(spark, root)
     df = rows
@@ -134,8 +138,12 @@ def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None
     if "segment_id" not in df.columns:
         seg = segment_id if segment_id is not None else (version or 0)
         df = df.withColumn("segment_id", F.lit(int(seg)).cast("bigint"))
-    (align(df, struct).write.mode("append").partitionBy("partition_id", "segment_id")
-     .parquet(_path(root, "inserts")))
+    writer = align(df, struct).write.partitionBy("partition_id", "segment_id")
+    if replace_segments:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(_path(root, "inserts"))
 
 
 def append_deletes(spark: SparkSession, root: str, deletes: DataFrame) -> None:
@@ -143,15 +151,4 @@ def append_deletes(spark: SparkSession, root: str, deletes: DataFrame) -> None:
         .parquet(_path(root, "deletes"))
 
 
-def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    path = _path(root, "ledger")
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-
-
-def append_ledger(spark: SparkSession, root: str, entries: DataFrame) -> None:
-    entries.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(_path(root, "ledger"))
-
-
 SYSTEM = SYSTEM_COLUMNS

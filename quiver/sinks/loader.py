@@ -50,38 +50,76 @@ def versioned(accepted: DataFrame, base: int) -> DataFrame:
             .drop("_file_rank"))
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root.rstrip('/')}/quarantine"
+BATCH = "_batch"
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of every ``<path>/_batch=<id>`` folder, with the batch id."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     if not C._exists(spark, path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
-def load_lines(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return _read_batches(spark, f"{root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA).drop(BATCH)
+
+
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _read_batches(spark, f"{root.rstrip('/')}/ledger", C.LEDGER_SCHEMA)
+
+
+def next_batch_id(spark: SparkSession, root: str) -> int:
+    led = read_ledger(spark, root).agg(F.max(BATCH).alias("m")).collect()[0]["m"]
+    q = _read_batches(spark, f"{root.rstrip('/')}/quarantine", QUARANTINE_SCHEMA) \
+        .agg(F.max(BATCH).alias("m")).collect()[0]["m"]
+    return max([x for x in (led, q) if x is not None], default=-1) + 1
+
+
+def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits, batch_id: int,
                floor_version: int = 0, partition_id: int = 0) -> LoadResult:
-    """Append the new accepted lines of ``lines`` to the collection at ``root``."""
+    """Load one batch of landed lines; replaying the same ``batch_id`` after a
+    failure rewrites exactly what the first attempt wrote.
+
+    Lines already in the ledger of another batch are skipped.  Versions start
+    above the floor and above every version of earlier batches; the batch's
+    rows form one segment (named by its first version), and the insert
+    segment, ledger and quarantine folders of the batch are replaced, never
+    appended to."""
+    root = root.rstrip("/")
     checked = cut_lineage(check_lines(lines, limits))
     keys = ["file_name", "line_no"]
-    new_ok = accepted_lines(checked).join(C.read_ledger(spark, root).select(*keys), keys, "left_anti")
-    new_bad = rejected_lines(checked).join(read_quarantine(spark, root).select(*keys), keys, "left_anti")
-    base = max(_max_version(C.read_inserts(spark, root)), int(floor_version)) + 1
+    earlier = read_ledger(spark, root).where(F.col(BATCH) != batch_id)
+    earlier_bad = _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).where(F.col(BATCH) != batch_id)
+    new_ok = accepted_lines(checked).join(earlier.select(*keys), keys, "left_anti")
+    new_bad = rejected_lines(checked).join(earlier_bad.select(*keys), keys, "left_anti")
+    last = earlier.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
+    base = max(int(last or 0), int(floor_version)) + 1
     rows = cut_lineage(versioned(new_ok, base))
     n_ok = rows.count()
     if n_ok:
         C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
-                 segment_id=base)
-        C.append_ledger(spark, root, rows.select("file_name", "line_no", "pk", "timestamp"))
+                 segment_id=base, replace_segments=True)
+    rows.select("file_name", "line_no", "pk", "timestamp").write.mode("overwrite") \
+        .parquet(f"{root}/ledger/{BATCH}={int(batch_id)}")
     bad = cut_lineage(new_bad)
     n_bad = bad.count()
-    if n_bad:
-        bad.write.mode("append").parquet(f"{root.rstrip('/')}/quarantine")
+    bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={int(batch_id)}")
     return LoadResult(n_ok, n_bad, base)
 
 
+def load_lines(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
+               floor_version: int = 0, partition_id: int = 0) -> LoadResult:
+    """Append the new accepted lines of ``lines`` to the collection at ``root``
+    as the next batch."""
+    return load_batch(spark, root, lines, limits, next_batch_id(spark, root),
+                      floor_version=floor_version, partition_id=partition_id)
+
+
 def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
     """Loaded rows with the line each came from (ledger joined to inserts)."""
     ins = C.read_inserts(spark, root)
-    return C.read_ledger(spark, root).join(ins, ["pk", "timestamp"])
+    return read_ledger(spark, root).drop(BATCH).join(ins, ["pk", "timestamp"])
 
 
 def merge_upserts(current: DataFrame, new_rows: DataFrame, pk: str = "pk",
