@@ -35,10 +35,28 @@ def late_flag(ts="timestamp", written_at="written_at", tolerance_micros: int = 3
     return (F.unix_micros(F.col(written_at)) - version_millis(ts) * 1000) > F.lit(tolerance_micros)
 
 
-def _stats_struct(c: str):
+def _shifts(df: DataFrame, cols: Sequence[str]) -> dict:
+    """Per column a finite value near the data (its minimum as a double).
+
+    Variance is computed on ``x - shift``: for 18-digit keys stored as
+    doubles (spacing 64 near 4.6e17) the one-pass formula on raw values
+    loses most digits, while the shifted values are small and exact
+    (Sterbenz).  One cheap aggregation finds the shifts."""
+    if not cols:
+        return {}
+    row = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols]).collect()[0]
+    out = {}
+    for c in cols:
+        v = row[c]
+        out[c] = 0.0 if v is None or v != v or v in (float("inf"), float("-inf")) else float(v)
+    return out
+
+
+def _stats_struct(c: str, shift: float = 0.0):
     x = F.col(c).cast("double")
-    return [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
+    d = x - F.lit(shift)
+    return [F.count(x).alias(f"{c}__count"), (F.avg(d) + F.lit(shift)).alias(f"{c}__mean"),
+            F.stddev_samp(d).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max")]
 
 
@@ -53,7 +71,8 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     value, makes mean and stddev NaN and is the maximum; NULLs are skipped.
     """
     cols = list(cols or numeric_columns(df))
-    aggs = [a for c in cols for a in _stats_struct(c)]
+    shifts = _shifts(df, cols)
+    aggs = [a for c in cols for a in _stats_struct(c, shifts[c])]
     one = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"{c}__count").cast("bigint").alias("count"),
@@ -82,8 +101,9 @@ def profile(df: DataFrame, n_distinct: int = 3) -> DataFrame:
         aggs.append(F.count(F.col(f.name)).alias(f"{f.name}__nn"))
     for c in distinct_cols:
         aggs.append(F.count_distinct(F.struct(F.col(c))).alias(f"{c}__distinct"))
+    shifts = _shifts(df, stat_cols)
     for c in stat_cols:
-        aggs += _stats_struct(c)
+        aggs += _stats_struct(c, shifts[c])
     one = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
     entries = []
