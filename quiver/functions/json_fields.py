@@ -11,8 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-INTEGER_TYPES = "^(TINYINT|SMALLINT|INT|BIGINT)$"
-NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+_INT = "TINYINT|SMALLINT|INT|BIGINT"
+_NUM = r"TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)"
+INTEGER_TYPES = f"^({_INT})$"
+NUMBER_TYPES = f"^({_NUM})$"
+# An array's type is the merge of its elements' types: one check covers all.
+NUMBER_ARRAY = f"^ARRAY<({_NUM})>$"
+INTEGER_ARRAY = f"^ARRAY<({_INT}|VOID)>$"
+STRING_ARRAY = "^ARRAY<(STRING|VOID)>$"
+# An object whose keys are all decimal integers and whose values are all numbers.
+NUMBER_BY_INDEX_OBJECT = f"^OBJECT<(`-?[0-9]{{1,18}}`: ({_NUM})(, (?=`))?)*>$"
 
 # JSON white space plus the other ASCII white space characters.
 WS_TRIM = r"^\s+|\s+$"
@@ -70,6 +78,10 @@ def is_string(x: Column) -> Column:
     return F.coalesce(json_type(x) == "STRING", F.lit(False))
 
 
+def type_matches(x: Column, pattern: str) -> Column:
+    return F.coalesce(json_type(x).rlike(pattern), F.lit(False))
+
+
 def as_array(x: Column) -> Column:
     """``array<variant>`` when the value is a JSON array, else NULL."""
     return F.try_variant_get(x, "$", "array<variant>")

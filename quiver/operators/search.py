@@ -20,10 +20,9 @@ the id columns ascending.  Single-query search plans as
 its local best ``k`` and only those reach the final merge, so there is no
 shuffle of the table.
 
-Many queries at once (:func:`batch_search`) score each row against every
-query of a bounded query set in one scan, then take the per-query top ``k``
-with ``row_number() <= k``, which Spark pre-limits per map task
-(``WindowGroupLimit Partial``) before the exchange.
+Many requests at once go through :mod:`quiver.operators.batch_scoring`,
+which scores a bounded request set in one scan with a vectorised partial
+top-k per task.
 """
 
 from __future__ import annotations
@@ -182,53 +181,3 @@ def collect_requests(probes: DataFrame, limit: int = MAX_BATCH_QUERIES) -> list:
     if len(rows) > limit:
         raise ValueError(f"a batch holds at most {limit} requests; split the request table")
     return requests_from_rows(rows)
-
-
-def batch_search(df: DataFrame, requests: Sequence[Request], *, dense_col="embedding",
-                 binary_col="bin_code", sparse_col="terms", category_col="category",
-                 id_cols: Sequence[str] = ("pk",), knn_distance_threshold: Optional[float] = None,
-                 score_col="score", rank_col="rank", request_col="probe_id") -> DataFrame:
-    """Run many requests over ``df`` in one scan.
-
-    Each row gets one score per request (NULL where the request's category
-    filter excludes it or the vector is invalid); the scores are exploded to
-    ``(request, score)`` pairs, filtered by each request's rule and cut to each
-    request's ``k`` with a per-request ``row_number``.  ``knn_distance_threshold``
-    is the KNN cut-off for L2 (higher-is-better metrics keep scores >= 0.0;
-    binary KNN keeps all).
-    """
-    if not requests:
-        raise ValueError("no requests")
-    if len(requests) > MAX_BATCH_QUERIES:
-        raise ValueError("too many requests for one batch")
-    entries = []
-    for r in requests:
-        if r.metric in ("HAMMING", "JACCARD"):
-            col, query = binary_col, r.bits
-        else:
-            col, query = dense_col, r.dense
-        if r.metric in ("COSINE", "IP", "L2") and r.dense is None and r.terms is not None:
-            col, query = sparse_col, r.terms
-        family = metric_family(r.metric, df.schema[col].dataType)
-        score = score_column(r.metric, family, col, query)
-        if r.category is not None:
-            score = F.when(F.col(category_col) == F.lit(r.category), score)
-        if r.threshold == "default":
-            thr = knn_distance_threshold if r.metric == "L2" else default_threshold(r.metric)
-        else:
-            thr = r.threshold
-        keep = passes(r.metric, r.search_type, score, threshold=thr, radius=r.radius)
-        # Negate higher-is-better scores so one ascending order serves all.
-        key = -score if HIGHER_IS_BETTER[r.metric] else score.cast("double")
-        entries.append(F.when(keep, F.struct(F.lit(r.request_id).cast("bigint").alias("rid"),
-                                             key.cast("double").alias("key"),
-                                             score.cast("double").alias("score"))))
-    pairs = (df.select(*id_cols, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_h"))
-             .select(F.col("_h.rid").alias(request_col), *id_cols,
-                     F.col("_h.key").alias("_key"), F.col("_h.score").alias(score_col)))
-    k_max = max(r.k for r in requests)
-    ks = F.create_map(*[x for r in requests for x in (F.lit(r.request_id).cast("bigint"), F.lit(r.k))])
-    w = Window.partitionBy(request_col).orderBy(F.col("_key").asc(), *[F.col(c).asc_nulls_last() for c in id_cols])
-    ranked = pairs.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k_max)
-    return (ranked.where(F.col(rank_col) <= F.element_at(ks, F.col(request_col)))
-            .select(request_col, rank_col, *id_cols, score_col))

@@ -46,7 +46,7 @@ def load_json_lines(spark: SparkSession, folder: str, root: str | None = None) -
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the loader rejects, with the first failing check."""
     t = tables(spark, folder)
-    return ingest.rejected_lines(ingest.check_lines(t.ingest_lines, _limits(t)))
+    return ingest.rejected_lines(ingest.checked_once(t.ingest_lines, _limits(t)))
 
 
 def narrow_double_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def upsert_merge_snapshot(spark: SparkSession, folder: str, out: str | None = No
     """Merge the accepted landed lines into the current rows as upserts and
     write the merged table (overwriting, so a rerun gives the same table)."""
     t = tables(spark, folder)
-    new_rows = ingest.accepted_lines(ingest.check_lines(t.ingest_lines, _limits(t)))
+    new_rows = ingest.accepted_lines(ingest.checked_once(t.ingest_lines, _limits(t)))
     merged = loader.merge_upserts(current_rows(t), new_rows)
     out = out or work_dir(spark, "merged")
     export.write_parquet(merged, out)

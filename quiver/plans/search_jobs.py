@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import vectors as V
 from ..operators import search as S
+from ..operators.batch_scoring import batch_search
 from .common import current_rows, request, tables
 
 OUT = ("rank", "pk", "timestamp")
@@ -158,24 +159,13 @@ def score_binary_sparse_metrics(spark: SparkSession, folder: str, bits_probe: in
 def range_hit_count(spark: SparkSession, folder: str) -> DataFrame:
     """Uncapped hit count and returned count of every dense RANGE request,
     all requests scored in one scan."""
+    from ..operators.batch_scoring import count_range_hits
     t = tables(spark, folder)
-    reqs = [r for r in S.collect_requests(t.probes.where(
-        (F.col("search_type") == "RANGE") & F.col("metric").isin("COSINE", "L2", "IP")))]
+    reqs = S.collect_requests(t.probes.where(
+        (F.col("search_type") == "RANGE") & F.col("metric").isin("COSINE", "L2", "IP")))
     if not reqs:
         return spark.createDataFrame([], "probe_id bigint, metric string, hit_count bigint, returned_count bigint")
-    aggs = []
-    for r in reqs:
-        fam = "dense"
-        score = S.score_column(r.metric, fam, "embedding", r.dense)
-        aggs.append(F.count(F.when(S.passes(r.metric, "RANGE", score, radius=r.radius), 1))
-                    .alias(f"h{r.request_id}"))
-    one = t.insert_log.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(r.request_id).cast("bigint").alias("probe_id"),
-                              F.lit(r.metric).alias("metric"),
-                              F.col(f"h{r.request_id}").cast("bigint").alias("hit_count"),
-                              F.least(F.col(f"h{r.request_id}"), F.lit(r.k)).cast("bigint").alias("returned_count"))
-                     for r in reqs])
-    return one.select(F.inline(rows))
+    return count_range_hits(t.insert_log, reqs)
 
 
 def filtered_knn(spark: SparkSession, folder: str, max_distance: float = 100.0) -> DataFrame:
@@ -185,7 +175,7 @@ def filtered_knn(spark: SparkSession, folder: str, max_distance: float = 100.0)
     reqs = S.collect_requests(t.probes.where(
         (F.col("search_type") == "KNN") & F.col("metric").isin("COSINE", "L2", "IP")
         & F.col("category").isNotNull()))
-    res = S.batch_search(t.insert_log, reqs, id_cols=("pk", "timestamp"),
+    res = batch_search(t.insert_log, reqs, id_cols=("pk", "timestamp"),
                          knn_distance_threshold=max_distance)
     return res.select("probe_id", "rank", "pk", "timestamp", "score")
 
@@ -195,7 +185,7 @@ def batch_probe_search(spark: SparkSession, folder: str, max_distance: float = 1
     its own type, metric, k, radius and category filter."""
     t = tables(spark, folder)
     reqs = S.collect_requests(t.probes)
-    return S.batch_search(current_rows(t), reqs, id_cols=("pk",),
+    return batch_search(current_rows(t), reqs, id_cols=("pk",),
                           knn_distance_threshold=max_distance)
 
 

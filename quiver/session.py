@@ -71,3 +71,13 @@ def cut_lineage(df, eager: bool = True):
             raise RuntimeError("set spark.checkpoint.dir before iterative jobs")
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=eager)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions (one small file, one row group), so expensive per-row work
+    is not left to a single task.  Larger inputs pass through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

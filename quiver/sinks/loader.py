@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ..operators.ingest import Limits, accepted_lines, check_lines, rejected_lines
+from ..operators.ingest import Limits, accepted_lines, checked_once, rejected_lines
 from ..session import cut_lineage
 from . import collection as C
 
@@ -28,8 +28,6 @@ QUARANTINE_SCHEMA = T.StructType([
 
 @dataclass
 class LoadResult:
-    appended: int
-    quarantined: int
     base_version: int
 
 
@@ -87,7 +85,7 @@ def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
     segment, ledger and quarantine folders of the batch are replaced, never
     appended to."""
     root = root.rstrip("/")
-    checked = cut_lineage(check_lines(lines, limits))
+    checked = checked_once(lines, limits)
     keys = ["file_name", "line_no"]
     earlier = read_ledger(spark, root).where(F.col(BATCH) != batch_id)
     earlier_bad = _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).where(F.col(BATCH) != batch_id)
@@ -96,16 +94,12 @@ def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
     last = earlier.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
     base = max(int(last or 0), int(floor_version)) + 1
     rows = cut_lineage(versioned(new_ok, base))
-    n_ok = rows.count()
-    if n_ok:
-        C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
-                 segment_id=base, replace_segments=True)
+    C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
+             segment_id=base, replace_segments=True)
     rows.select("file_name", "line_no", "pk", "timestamp").write.mode("overwrite") \
         .parquet(f"{root}/ledger/{BATCH}={int(batch_id)}")
-    bad = cut_lineage(new_bad)
-    n_bad = bad.count()
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={int(batch_id)}")
-    return LoadResult(n_ok, n_bad, base)
+    new_bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={int(batch_id)}")
+    return LoadResult(base)
 
 
 def load_lines(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
