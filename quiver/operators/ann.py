@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from typing import Sequence
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window, functions as F
 
 from ..functions import vectors as V
@@ -37,18 +35,17 @@ def _unit_rows(vec: str):
 
 
 def build_index(rows: DataFrame, *, vec: str = "embedding", dim: int = 64, n_lists: int = 48,
-                seed: int = 42) -> IvfIndex:
-    """Cluster unit vectors into ``n_lists`` lists and tag each row with its list."""
+                seed: int = 42, iterations: int = 10) -> IvfIndex:
+    """Cluster unit vectors into ``n_lists`` lists (a few Lloyd iterations
+    from k-means|| seeds) and tag each row with its nearest list."""
+    from .kmeans import assign, lloyd, seed_centroids
     unit = cut_lineage(rows.withColumn("_u", _unit_rows(vec)))
-    model = KMeans(k=n_lists, seed=seed, maxIter=30, featuresCol="_f").fit(
-        unit.select(array_to_vector("_u").alias("_f")))
-    cent = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    data = unit.select(F.col("_u").alias("_v"))
+    cent, _ = lloyd(data, seed_centroids(data, n_lists, seed), dim, max_iter=iterations)
     cent = cent / np.maximum(np.linalg.norm(cent, axis=1, keepdims=True), 1e-300)
-    sims = F.array(*[F.aggregate(F.zip_with("_u", F.array(*[F.lit(float(x)) for x in c]),
-                                            lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-                     for c in cent])
-    tagged = unit.withColumn("_list", (F.array_position(sims, F.array_max(sims)) - 1).cast("int")).drop("_u")
-    return IvfIndex(cent, cut_lineage(tagged), dim)
+    # Nearest centroid in Euclidean distance of unit vectors = highest cosine.
+    tagged = assign(unit.select(*[c for c in rows.columns], "_u"), cent, vec="_u", dim=dim, out="_list")
+    return IvfIndex(cent, cut_lineage(tagged.drop("_u")), dim)
 
 
 def search(index: IvfIndex, queries: Sequence[tuple], *, vec: str = "embedding", id_col: str = "pk",
