@@ -20,9 +20,10 @@ def _cos(X):
     return U @ U.T
 
 
-@pytest.mark.parametrize("threshold", [0.9, 0.8])
-def test_similar_pairs_match_brute_force(spark, sf001, threshold):
-    rows, pdf, X = _live(spark, sf001)
+@pytest.mark.parametrize("scale,threshold", [("sf0.01", 0.9), ("sf0.01", 0.8), ("odd", 0.95)])
+def test_similar_pairs_match_brute_force(spark, scale, threshold):
+    from conftest import data_dir
+    rows, pdf, X = _live(spark, data_dir(scale))
     S = _cos(X)
     pk = pdf.pk.to_numpy()
     i, j = np.nonzero(np.triu(S >= threshold, 1))
@@ -81,8 +82,10 @@ def test_classifier_quality(spark, sf001):
     assert acc >= 0.9
 
 
-def test_knn_vote_matches_brute_force(spark, sf001):
-    rows, pdf, X = _live(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_knn_vote_matches_brute_force(spark, scale):
+    from conftest import data_dir
+    rows, pdf, X = _live(spark, data_dir(scale))
     labels = pdf.category.map(lambda c: None if c is None else c.strip().lower()).to_numpy()
     S = _cos(X)
     pk = pdf.pk.to_numpy()
@@ -99,6 +102,8 @@ def test_knn_vote_matches_brute_force(spark, sf001):
         want[int(pk[i])] = best
     got = {r.pk: (r.predicted, r.votes) for r in E.knn_vote(rows, k=5, dim=64).collect()}
     assert got == want
+    if scale == "odd":
+        assert want
 
 
 def test_ivf_recall(spark, sf001):
