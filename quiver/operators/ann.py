@@ -38,9 +38,9 @@ def build_index(rows: DataFrame, *, vec: str = "embedding", dim: int = 64, n_lis
                 seed: int = 42, iterations: int = 10) -> IvfIndex:
     """Cluster unit vectors into ``n_lists`` lists (a few Lloyd iterations
     from k-means|| seeds) and tag each row with its nearest list."""
-    from .kmeans import assign, lloyd, seed_centroids
+    from .kmeans import assign, lloyd, prepare, seed_centroids
     unit = cut_lineage(rows.withColumn("_u", _unit_rows(vec)))
-    data = unit.select(F.col("_u").alias("_v"))
+    data = prepare(unit, "_u")
     cent, _ = lloyd(data, seed_centroids(data, n_lists, seed), dim, max_iter=iterations)
     cent = cent / np.maximum(np.linalg.norm(cent, axis=1, keepdims=True), 1e-300)
     # Nearest centroid in Euclidean distance of unit vectors = highest cosine.

@@ -106,8 +106,10 @@ def unique_key_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # Diff against the migrated copy -------------------------------------------------------
 
-def diff_collections_report(spark: SparkSession, folder: str, show: bool = False) -> DataFrame:
-    """Multiset comparison of the key columns of source and migrated copy."""
+def diff_collections_report(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """Multiset comparison of the key columns of source and migrated copy;
+    with ``show``, prints the totals and five rows of each one-sided
+    difference."""
     t = tables(spark, folder)
     rep = diff.diff_report(t.insert_log.select("pk"), t.target_log.select("pk"))
     if show:
