@@ -189,7 +189,7 @@ def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str
         family = "binary" if r.metric in ("HAMMING", "JACCARD") else "dense"
         col = "_bin" if family == "binary" else "_dense"
         query = r.bits if family == "binary" else r.dense
-        sc = S.score_column(r.metric, family, col, query).cast("double")
+        sc = S.score_column(r.metric, family, col, query, unrolled=False).cast("double")
         lo, hi = _bounds(r, knn_distance_threshold)
         ok = sc.isNotNull()
         if lo is not None:
@@ -278,7 +278,7 @@ def count_range_hits(df: DataFrame, requests: Sequence[S.Request], *, dense_col:
     parts = slim.mapInPandas(_count_kernel(reqs, dim), schema)
     exact = F.lit(0)
     for r in requests:
-        sc = S.score_column(r.metric, "dense", "_dense", r.dense)
+        sc = S.score_column(r.metric, "dense", "_dense", r.dense, unrolled=False)
         ok = S.passes(r.metric, "RANGE", sc, radius=r.radius)
         exact = F.when(F.col("_rid") == F.lit(int(r.request_id)), F.when(ok, 1).otherwise(0)).otherwise(exact)
     counted = parts.withColumn("_hit", F.when(F.col("_dense").isNull(), F.col("_n")).otherwise(exact))

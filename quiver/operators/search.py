@@ -60,12 +60,14 @@ def metric_family(metric: str, column_type: T.DataType) -> str:
     return family
 
 
-def score_column(metric: str, family: str, vector_col, query) -> Column:
-    """Score expression for one query vector."""
+def score_column(metric: str, family: str, vector_col, query, unrolled: bool = True) -> Column:
+    """Score expression for one query vector (``unrolled=False`` gives the
+    compact dense form, for projections holding many scores)."""
     metric = metric.upper()
     if family == "dense":
         q = [float(x) for x in query]
-        return {"COSINE": V.dense_cosine, "IP": V.dense_ip, "L2": V.dense_l2}[metric](vector_col, q)
+        fn = {"COSINE": V.dense_cosine, "IP": V.dense_ip, "L2": V.dense_l2}[metric]
+        return fn(vector_col, q, unrolled)
     if family == "sparse":
         q = {int(k): float(v) for k, v in dict(query).items()}
         return {"COSINE": V.sparse_cosine, "IP": V.sparse_ip, "L2": V.sparse_l2}[metric](vector_col, q)
@@ -127,11 +129,15 @@ def search(df: DataFrame, query, *, metric: str, search_type: str = "KNN",
         threshold = default_threshold(metric)
     base = df if keep_columns else df.select(*id_cols, vector_col)
     scored = base.withColumn(score_col, score_column(metric, family, vector_col, query))
-    hits = scored.where(passes(metric, search_type, F.col(score_col), threshold, radius))
+    keep = passes(metric, search_type, F.col(score_col), threshold, radius)
     order = order_columns(metric, score_col, id_cols)
     if k is None:
-        return hits.orderBy(*order)
-    top = hits.orderBy(*order).limit(int(k))
+        return scored.where(keep).orderBy(*order)
+    # The cut-off is monotone in the order and NULL scores sort last, so
+    # qualifying rows are a prefix of the order: cutting after the limit
+    # gives the same rows and computes each score once (a filter placed
+    # before the sort would inline the score expression a second time).
+    top = scored.orderBy(*order).limit(int(k)).where(keep)
     if rank_col is None:
         return top
     # Ranking k rows: the window sees only the limited result.
