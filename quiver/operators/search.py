@@ -16,7 +16,7 @@ KNN keeps rows whose score passes ``threshold`` (default 0.0 for COSINE / IP,
 no cut-off for distances) and returns the best ``k``.  RANGE keeps the hits
 within ``radius`` and returns at most ``k`` of them, best first.  Ties break on
 the id columns ascending.  Single-query search plans as
-``Scan -> Project(score) -> Filter -> TakeOrderedAndProject``: every task keeps
+``Scan -> Project(score) -> TakeOrderedAndProject -> Filter``: every task keeps
 its local best ``k`` and only those reach the final merge, so there is no
 shuffle of the table.
 
