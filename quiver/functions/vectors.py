@@ -1,13 +1,14 @@
 """Vector metrics as Spark Column expressions.
 
 Everything here is built-in Spark expressions, so scoring runs in the JVM
-with no Python worker.  Dense metrics come in two forms: *unrolled* (the
-default) spells out ``v[0]*q0 + v[1]*q1 + ...`` with ANSI-safe element access,
-which whole-stage code generation compiles to straight-line arithmetic (about
-2.5x faster than higher-order functions, which Spark interprets row by row);
-the *compact* form (``zip_with`` + ``aggregate``) keeps expression trees small
-where many scores share one projection.  Both sum left to right in double, so
-they return identical values.  Query vectors are small driver-side values
+with no Python worker.  Dense metrics come in two forms: *compact* (the
+default: ``zip_with`` + ``aggregate``, small expression trees that Spark
+evaluates element by element) and *unrolled* (``v[0]*q0 + v[1]*q1 + ...``
+with ANSI-safe element access, which whole-stage code generation compiles to
+straight-line arithmetic).  Unrolled scoring is faster per row but costs
+seconds of code generation per plan, so :func:`prefer_unrolled` picks it
+for large inputs only.  Both sum left to right in double, so they return
+identical values.  Query vectors are small driver-side values
 inlined as literals; their norms are computed once on the driver.
 
 Conventions (shared by every search operator):
@@ -45,6 +46,26 @@ def _sum(arr: Column) -> Column:
 # Dense vectors: array<float>
 # ---------------------------------------------------------------------------
 
+# Inputs larger than this (optimizer estimate) get unrolled dense arithmetic:
+# its code generation costs a fixed few seconds per plan and pays back only
+# when there are enough rows (measured: slower on 14k rows, 1.7x faster on
+# 275k rows).
+UNROLLED_MIN_BYTES = 256 * 1024 * 1024
+
+
+def prefer_unrolled(df) -> bool:
+    """Whether ``df`` is large enough for unrolled dense scoring.  Reads the
+    optimizer's size estimate (no job runs); override with the session
+    setting ``spark.quiver.unrolledMinBytes``."""
+    conf = df.sparkSession.conf.get("spark.quiver.unrolledMinBytes", None)
+    limit = int(conf) if conf else UNROLLED_MIN_BYTES
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return False
+    return size >= limit
+
+
 def dense_literal(values: Sequence[float]) -> Column:
     """A query vector as an ``array<double>`` literal."""
     return F.array(*[F.lit(float(v)).cast("double") for v in values])
@@ -62,7 +83,7 @@ def _fold(terms) -> Column:
     return total
 
 
-def dense_is_valid(v, dim: int, unrolled: bool = True) -> Column:
+def dense_is_valid(v, dim: int, unrolled: bool = False) -> Column:
     """True when ``v`` holds exactly ``dim`` finite, non-NULL elements.
 
     Always one ``forall``: spelling the check out per element makes the
@@ -73,7 +94,7 @@ def dense_is_valid(v, dim: int, unrolled: bool = True) -> Column:
     return F.coalesce(v.isNotNull() & (F.size(v) == dim) & finite, F.lit(False))
 
 
-def dense_dot_raw(v, q: Sequence[float], unrolled: bool = True) -> Column:
+def dense_dot_raw(v, q: Sequence[float], unrolled: bool = False) -> Column:
     """Unchecked dot product of a float array with a query vector."""
     v = _col(v)
     if unrolled:
@@ -81,19 +102,19 @@ def dense_dot_raw(v, q: Sequence[float], unrolled: bool = True) -> Column:
     return _sum(F.zip_with(v, dense_literal(q), lambda x, y: x.cast("double") * y))
 
 
-def dense_sq_norm_raw(v, dim: int | None = None, unrolled: bool = True) -> Column:
+def dense_sq_norm_raw(v, dim: int | None = None, unrolled: bool = False) -> Column:
     v = _col(v)
     if unrolled and dim is not None:
         return _fold(_elem(v, i) * _elem(v, i) for i in range(dim))
     return _sum(F.transform(v, lambda x: x.cast("double") * x.cast("double")))
 
 
-def dense_ip(v, q: Sequence[float], unrolled: bool = True) -> Column:
+def dense_ip(v, q: Sequence[float], unrolled: bool = False) -> Column:
     """Inner product; NULL for an invalid vector."""
     return F.when(dense_is_valid(v, len(q), unrolled), dense_dot_raw(v, q, unrolled))
 
 
-def dense_l2(v, q: Sequence[float], unrolled: bool = True) -> Column:
+def dense_l2(v, q: Sequence[float], unrolled: bool = False) -> Column:
     """Euclidean (rooted) distance; NULL for an invalid vector."""
     v = _col(v)
     if unrolled:
@@ -103,11 +124,11 @@ def dense_l2(v, q: Sequence[float], unrolled: bool = True) -> Column:
     return F.when(dense_is_valid(v, len(q), unrolled), F.sqrt(sq))
 
 
-def dense_norm(v, dim: int, unrolled: bool = True) -> Column:
+def dense_norm(v, dim: int, unrolled: bool = False) -> Column:
     return F.when(dense_is_valid(v, dim, unrolled), F.sqrt(dense_sq_norm_raw(v, dim, unrolled)))
 
 
-def dense_cosine(v, q: Sequence[float], unrolled: bool = True) -> Column:
+def dense_cosine(v, q: Sequence[float], unrolled: bool = False) -> Column:
     """Cosine similarity; NULL for an invalid or zero-norm vector."""
     qn = math.sqrt(sum(float(x) * float(x) for x in q))
     if qn == 0.0 or not math.isfinite(qn):
@@ -117,7 +138,7 @@ def dense_cosine(v, q: Sequence[float], unrolled: bool = True) -> Column:
                   dense_dot_raw(v, q, unrolled) / (norm * F.lit(qn)))
 
 
-def dense_cosine_cols(a, b, dim: int, unrolled: bool = True) -> Column:
+def dense_cosine_cols(a, b, dim: int, unrolled: bool = False) -> Column:
     """Cosine similarity of two vector columns (NULL unless both are valid
     with nonzero norms)."""
     a, b = _col(a), _col(b)

@@ -56,10 +56,12 @@ def search(index: IvfIndex, queries: Sequence[tuple], *, vec: str = "embedding",
     ``(probe_id, rank, pk, similarity)``.
     """
     entries = []
+    unrolled = V.prefer_unrolled(index.rows)
     for qid, qv, k in queries:
         q = np.asarray(qv, dtype=np.float64)
         near = np.argsort(-(index.centroids @ (q / np.linalg.norm(q))))[:n_probe]
-        score = F.when(F.col("_list").isin([int(x) for x in near]), V.dense_cosine(vec, [float(x) for x in q]))
+        score = F.when(F.col("_list").isin([int(x) for x in near]),
+                       V.dense_cosine(vec, [float(x) for x in q], unrolled))
         entries.append(F.when(score.isNotNull(), F.struct(F.lit(int(qid)).cast("bigint").alias("qid"),
                                                           score.alias("s"))))
     pairs = index.rows.select(id_col, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("_h"))

@@ -60,7 +60,7 @@ def metric_family(metric: str, column_type: T.DataType) -> str:
     return family
 
 
-def score_column(metric: str, family: str, vector_col, query, unrolled: bool = True) -> Column:
+def score_column(metric: str, family: str, vector_col, query, unrolled: bool = False) -> Column:
     """Score expression for one query vector (``unrolled=False`` gives the
     compact dense form, for projections holding many scores)."""
     metric = metric.upper()
@@ -128,7 +128,8 @@ def search(df: DataFrame, query, *, metric: str, search_type: str = "KNN",
     if threshold == "default":
         threshold = default_threshold(metric)
     base = df if keep_columns else df.select(*id_cols, vector_col)
-    scored = base.withColumn(score_col, score_column(metric, family, vector_col, query))
+    unrolled = family == "dense" and V.prefer_unrolled(df)
+    scored = base.withColumn(score_col, score_column(metric, family, vector_col, query, unrolled))
     keep = passes(metric, search_type, F.col(score_col), threshold, radius)
     order = order_columns(metric, score_col, id_cols)
     if k is None:

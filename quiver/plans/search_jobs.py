@@ -135,10 +135,12 @@ def score_dense_metrics(spark: SparkSession, folder: str, probe_id: int = 1) ->
     """Inner product, distance and cosine of every stored row (no cut-off)."""
     t = tables(spark, folder)
     q = [float(x) for x in request(t, probe_id).dense]
-    return t.insert_log.select("pk", "timestamp",
-                               V.dense_ip("embedding", q).alias("inner_product"),
-                               V.dense_l2("embedding", q).alias("distance"),
-                               V.dense_cosine("embedding", q).alias("similarity"))
+    rows = t.insert_log
+    u = V.prefer_unrolled(rows)
+    return rows.select("pk", "timestamp",
+                       V.dense_ip("embedding", q, u).alias("inner_product"),
+                       V.dense_l2("embedding", q, u).alias("distance"),
+                       V.dense_cosine("embedding", q, u).alias("similarity"))
 
 
 def score_binary_sparse_metrics(spark: SparkSession, folder: str, bits_probe: int = 4,
@@ -203,7 +205,8 @@ def top_k_per_category(spark: SparkSession, folder: str, probe_id: int = 1, k: i
     from pyspark.sql import Window
     t = tables(spark, folder)
     q = [float(x) for x in request(t, probe_id).dense]
-    rows = current_rows(t).select("pk", "category", V.dense_cosine("embedding", q).alias("similarity"))
+    live = current_rows(t)
+    rows = live.select("pk", "category", V.dense_cosine("embedding", q, V.prefer_unrolled(live)).alias("similarity"))
     w = Window.partitionBy("category").orderBy(F.col("similarity").desc(), F.col("pk").asc())
     return (rows.where(F.col("similarity").isNotNull())
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

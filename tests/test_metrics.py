@@ -95,3 +95,19 @@ def test_search_plan_has_no_exchange_and_no_python(spark, sf0001):
     scan = df.where(F.col("timestamp") > 5).select("pk")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(timestamp), GreaterThan(timestamp,5)]" in scan
     assert "ReadSchema: struct<pk:bigint,timestamp:bigint>" in scan
+
+
+def test_unrolled_and_compact_scores_agree(spark, sf001):
+    from quiver.plans import search_jobs as sj
+    df = spark.read.parquet(f"{sf001}/insert_log.parquet")
+    q = [0.05 * ((i % 7) - 3) for i in range(64)]
+    for fn in (V.dense_ip, V.dense_l2, V.dense_cosine):
+        a = df.select(fn("embedding", q, False).alias("a"), fn("embedding", q, True).alias("b")).collect()
+        assert all((r.a is None and r.b is None) or r.a == r.b for r in a)
+    compact = sj.knn_dense_cosine(spark, sf001).collect()
+    spark.conf.set("spark.quiver.unrolledMinBytes", "0")
+    try:
+        assert V.prefer_unrolled(df)
+        assert sj.knn_dense_cosine(spark, sf001).collect() == compact
+    finally:
+        spark.conf.unset("spark.quiver.unrolledMinBytes")
