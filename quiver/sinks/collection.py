@@ -149,6 +149,3 @@ def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None
 def append_deletes(spark: SparkSession, root: str, deletes: DataFrame) -> None:
     deletes.select("pk", "timestamp", "partition_id", "written_at").write.mode("append") \
         .parquet(_path(root, "deletes"))
-
-
-SYSTEM = SYSTEM_COLUMNS
