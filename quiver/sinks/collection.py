@@ -116,17 +116,38 @@ def align(df: DataFrame, struct: T.StructType, strict_floats: bool = True) -> Da
     return df.select(*cols)
 
 
+class LimitViolation(ValueError):
+    """Rows to append break the collection's declared limits."""
+
+
+def rejects(spark: SparkSession, root: str, rows: DataFrame, name: str = "collection") -> DataFrame:
+    """Rows of ``rows`` (aligned to the stored schema) that break a declared
+    limit, with their breach codes."""
+    from ..operators.validate import violations
+    struct = stored_schema(spark, root)
+    aligned = align(rows, struct, strict_floats=False)
+    return violations(aligned.withColumn("_row", F.monotonically_increasing_id()),
+                      schema_from_storage(spark, root, name), keep=("_row", "pk"))
+
+
 def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None = None,
            partition_id: int = 0, segment_id: int | None = None,
-           replace_segments: bool = False) -> None:
+           replace_segments: bool = False, check_limits: bool = True) -> None:
     """Append rows, adding system columns the caller did not supply.
 
     Rows without a ``timestamp`` all get ``version``; rows without partition
     and segment IDs go to ``partition_id`` and a new segment.  With
-    ``replace_segments`` the segments written replace any earlier files of
-    the same segments (dynamic partition overwrite), which makes a retried
-    write idempotent.
+    ``check_limits`` (the default) the append fails with
+    :class:`LimitViolation` if any row breaks a declared limit; use
+    :func:`rejects` to get those rows instead.  With ``replace_segments`` the
+    segments written replace any earlier files of the same segments (dynamic
+    partition overwrite), which makes a retried write idempotent.
     """
+    if check_limits:
+        bad = rejects(spark, root, rows).limit(5).collect()
+        if bad:
+            raise LimitViolation("rows break declared limits: " +
+                                 "; ".join(f"pk={r.pk}: {','.join(r.violations)}" for r in bad))
     struct = stored_schema(spark, root)
     df = rows
     if "timestamp" not in df.columns:

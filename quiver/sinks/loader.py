@@ -94,8 +94,9 @@ def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
     last = earlier.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
     base = max(int(last or 0), int(floor_version)) + 1
     rows = cut_lineage(versioned(new_ok, base))
+    # Accepted lines already meet stricter rules than the declared limits.
     C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
-             segment_id=base, replace_segments=True)
+             segment_id=base, replace_segments=True, check_limits=False)
     rows.select("file_name", "line_no", "pk", "timestamp").write.mode("overwrite") \
         .parquet(f"{root}/ledger/{BATCH}={int(batch_id)}")
     new_bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={int(batch_id)}")

@@ -64,7 +64,8 @@ def test_segment_reads_prune_folders(spark, sf0001, tmp_path):
     schema = load_schema(spark.read.parquet(f"{sf0001}/field_specs.parquet"), "article_chunks")
     root = str(tmp_path / "c")
     C.create_collection(spark, root, schema)
-    C.append(spark, root, spark.read.parquet(f"{sf0001}/insert_log.parquet").drop("written_at"))
+    C.append(spark, root, spark.read.parquet(f"{sf0001}/insert_log.parquet").drop("written_at"),
+             check_limits=False)
     q = C.read_inserts(spark, root).where((F.col("partition_id") == 462300000000000101)
                                           & (F.col("segment_id") == 462310000000000000)).select("pk")
     plan = q._jdf.queryExecution().executedPlan().toString()

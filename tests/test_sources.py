@@ -60,6 +60,12 @@ def test_read_json_typed_and_append_round_trip(spark, sf0001, tmp_path):
     seg = scans.scan_segment_path(spark, f"{root}/inserts/partition_id=1/segment_id=9", f"{root}/inserts",
                                   C.stored_schema(spark, root))
     assert seg.count() == 2
-    doubles = df.select("pk", F.transform("embedding", lambda x: x.cast("double") * 1e39).alias("embedding"))
+    doubles = df.select("pk", F.lit("t").alias("title"),
+                        F.transform("embedding", lambda x: x.cast("double") * 1e39).alias("embedding"))
     with pytest.raises(Exception):
-        C.append(spark, root, doubles, version=101)
+        C.append(spark, root, doubles, version=101, check_limits=False)
+    too_long = df.withColumn("title", F.lit("x" * 300))
+    with pytest.raises(C.LimitViolation):
+        C.append(spark, root, too_long, version=102)
+    assert [r.violations for r in C.rejects(spark, root, too_long).collect()] == [["title_too_long"]] * 2
+    assert C.read_inserts(spark, root).count() == 2
