@@ -13,7 +13,7 @@ from typing import Sequence
 
 import numpy as np
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from ..session import cut_lineage
 
@@ -96,3 +96,87 @@ def global_rank(df: DataFrame, order: Sequence[Column], key_cols: Sequence[str],
         return local.drop("_pid")
     omap = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o).cast("bigint"))])
     return local.withColumn(rank_col, F.col(rank_col) + F.element_at(omap, F.col("_pid"))).drop("_pid")
+
+
+def _local_group_sums(n_group: int, weight: str, out: str):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        last_key, running = None, 0
+        for pdf in batches:
+            n = len(pdf)
+            if n == 0:
+                continue
+            keys = np.column_stack([pdf[f"_g{i}"].to_numpy() for i in range(n_group)]).astype(object)
+            w = pdf[weight].to_numpy(dtype=np.int64)
+            prev = np.empty_like(keys)
+            prev[1:] = keys[:-1]
+            if last_key is not None:
+                prev[0] = last_key
+            same = np.all(prev == keys, axis=1)
+            if last_key is None:
+                same[0] = False
+            before = np.empty(n, dtype=np.int64)
+            for i in range(n):
+                if not same[i]:
+                    running = 0
+                before[i] = running
+                running += w[i]
+            out_df = pdf.copy()
+            out_df[out] = before
+            out_df["_pid"] = np.int32(pid)
+            last_key = keys[-1].copy()
+            yield out_df
+    return run
+
+
+def running_count(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
+                  weight: str, out: str = "_before") -> DataFrame:
+    """Per row, the sum of ``weight`` over the rows of its group that come
+    strictly before it in ``order`` (a segmented prefix sum).
+
+    Spark range-partitions and sorts by (group, order), so a group holding a
+    large share of the rows is split over several tasks.  Each task sums
+    within its partition; a group that continues from earlier partitions
+    receives their total as a carry.  Only each partition's first and last
+    group - at most two rows per partition - reach the driver.  Group columns
+    must be non-NULL."""
+    parts = [F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)]
+    sorted_df = df.select("*", *parts).orderBy(*[F.col(f"_g{i}") for i in range(len(group_cols))], *order)
+    schema = T.StructType(list(sorted_df.schema.fields) + [
+        T.StructField(out, T.LongType()), T.StructField("_pid", T.IntegerType())])
+    local = cut_lineage(sorted_df.mapInPandas(_local_group_sums(len(group_cols), weight, out), schema))
+    gkeys = [f"_g{i}" for i in range(len(group_cols))]
+    ends = (local.groupBy("_pid", *gkeys).agg(F.sum(weight).alias("_total"), F.min(out).alias("_first"))
+            .withColumn("_rank_first", F.row_number().over(Window.partitionBy("_pid").orderBy(*gkeys)))
+            .withColumn("_rank_last", F.row_number().over(Window.partitionBy("_pid").orderBy(
+                *[F.col(g).desc() for g in gkeys])))
+            .where((F.col("_rank_first") == 1) | (F.col("_rank_last") == 1))
+            .select("_pid", *gkeys, "_total", "_rank_first", "_rank_last").collect())
+    by_pid = {}
+    for r in ends:
+        by_pid.setdefault(int(r["_pid"]), {})["first" if r["_rank_first"] == 1 else "last"] = r
+        if r["_rank_first"] == 1 and r["_rank_last"] == 1:
+            by_pid[int(r["_pid"])]["last"] = r
+    carries, carry_key, carry = {}, None, 0
+    for pid in sorted(by_pid):
+        first, last = by_pid[pid]["first"], by_pid[pid]["last"]
+        fk = tuple(first[g] for g in gkeys)
+        if carry_key is not None and fk == carry_key and carry:
+            carries[pid] = (fk, carry)
+        lk = tuple(last[g] for g in gkeys)
+        whole = fk == lk
+        if whole and carry_key == lk:
+            carry += int(last["_total"])
+        else:
+            carry = int(last["_total"])
+        carry_key = lk
+    result = local
+    if carries:
+        cmap = F.create_map(*[x for pid, (key, c) in carries.items() for x in (
+            F.lit(pid), F.struct(*[F.lit(v).alias(f"k{i}") for i, v in enumerate(key)], F.lit(c).cast("bigint").alias("c")))])
+        hit = F.element_at(cmap, F.col("_pid"))
+        match = F.lit(True)
+        for i, g in enumerate(gkeys):
+            match = match & (F.col(g) == hit[f"k{i}"])
+        result = local.withColumn(out, F.col(out) + F.when(hit.isNotNull() & match, hit["c"]).otherwise(F.lit(0)))
+    return result.drop("_pid", *gkeys)

@@ -21,9 +21,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional, Sequence
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from .skew import comparable_row, restore_row, salted_join
+from .skew import comparable_row, restore_row
 
 PK = "pk"
 TS = "timestamp"
@@ -165,37 +165,29 @@ def delete_effects(inserts: DataFrame, deletes: DataFrame, pk: str = PK) -> Data
 
     For a delete at time ``t``, ``removed_versions`` counts the distinct
     insert timestamps of its key below ``t`` in its partition (or in all
-    partitions when its partition is NULL).  Instead of pairing every delete
-    with every version of its key, each version is tagged with how many of the
-    key's delete timestamps it precedes (a bounded per-key list), version
-    counts are summed per tag, and a running sum over the few tags of each key
-    gives every delete's count.
+    partitions when its partition is NULL).  Distinct versions (per
+    partition, and across partitions) and the deletes are sorted together by
+    (key, scope, time) - a delete before a version of equal time - and a
+    segmented running count of versions gives each delete its count.  No
+    delete is paired with the versions of its key, and a key with many
+    versions or deletes is split over tasks by the range-partitioned sort.
     """
+    from .ranking import running_count
     records = deletes.groupBy(pk, TS, PART).agg(F.count(F.lit(1)).alias("n_copies"))
-    known = inserts.select(pk).distinct().withColumn("_known", F.lit(True))
+    known = inserts.where(F.col(pk).isNotNull()).select(pk).distinct().withColumn("_known", F.lit(True))
     # Scope of a delete: its partition, or every partition (-1 marks "all").
     ALL = -1
     scope = F.coalesce(F.col(PART), F.lit(ALL).cast("bigint"))
-    lists = (records.select(pk, scope.alias("_scope"), TS).groupBy(pk, "_scope")
-             .agg(F.array_sort(F.collect_set(TS)).alias("_dts")))
-    per_part = inserts.select(pk, PART, TS).distinct().withColumnRenamed(PART, "_scope")
-    every = inserts.select(pk, TS).distinct().withColumn("_scope", F.lit(ALL).cast("bigint"))
-    versions = per_part.unionByName(every)
-    tagged = salted_join(versions, lists, [pk, "_scope"], salt_cols=[TS])
-    # Index of the first delete strictly after the version: it and every later
-    # delete of the scope remove this version.
-    tagged = tagged.withColumn("_idx", F.size(F.filter("_dts", lambda d: d <= F.col(TS))))
-    counts = (tagged.groupBy(pk, "_scope", "_idx").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_is_del", F.lit(False)).withColumn(TS, F.lit(None).cast("bigint")))
-    # Deletes by their position in the scope's sorted list; a running sum over
-    # (position, counts first) gives each delete the versions tagged at or
-    # below its position.  A scope holds at most twice its delete count rows.
-    pos = (lists.select(pk, "_scope", F.posexplode("_dts").alias("_idx", TS))
-           .withColumn("_n", F.lit(0).cast("bigint")).withColumn("_is_del", F.lit(True)))
-    w = (Window.partitionBy(pk, "_scope").orderBy("_idx", "_is_del")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    removed = (counts.unionByName(pos).withColumn("removed_versions", F.sum("_n").over(w))
-               .where(F.col("_is_del")).select(pk, "_scope", TS, "removed_versions"))
+    ins = inserts.where(F.col(pk).isNotNull() & F.col(TS).isNotNull())
+    per_part = ins.select(pk, F.col(PART).alias("_scope"), TS).distinct()
+    every = ins.select(pk, TS).distinct().withColumn("_scope", F.lit(ALL).cast("bigint"))
+    versions = per_part.unionByName(every).withColumn("_kind", F.lit(1)).withColumn("_w", F.lit(1).cast("bigint"))
+    dels = (records.select(pk, scope.alias("_scope"), TS).distinct()
+            .withColumn("_kind", F.lit(0)).withColumn("_w", F.lit(0).cast("bigint")))
+    both = versions.unionByName(dels)
+    counted = running_count(both, [pk, "_scope"], [F.col(TS).asc(), F.col("_kind").asc()], "_w",
+                            out="removed_versions")
+    removed = counted.where(F.col("_kind") == 0).select(pk, "_scope", TS, "removed_versions")
     out = (records.withColumn("_scope", scope).join(removed, [pk, "_scope", TS], "left")
            .join(known, pk, "left"))
     rv = F.coalesce(F.col("removed_versions"), F.lit(0)).cast("bigint")

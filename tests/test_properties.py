@@ -70,3 +70,27 @@ def test_segment_reads_prune_folders(spark, sf0001, tmp_path):
                                           & (F.col("segment_id") == 462310000000000000)).select("pk")
     plan = q._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(partition_id" in plan and "ReadSchema: struct<pk:bigint>" in plan
+
+
+def test_running_count_carries_across_partitions(spark):
+    import pandas as pd
+    from pyspark.sql import functions as F
+    from quiver.operators.ranking import running_count
+    rng = np.random.default_rng(3)
+    # One hot group far larger than a partition, plus many small groups.
+    g = np.concatenate([np.zeros(6000, dtype=int), rng.integers(1, 200, 2000)])
+    t = rng.integers(0, 50, len(g))
+    w = rng.integers(0, 3, len(g))
+    pdf = pd.DataFrame({"g": g, "t": t, "k": np.arange(len(g)), "w": w})
+    df = spark.createDataFrame(pdf).repartition(8)
+    # Keep the sorted range partitions apart so the hot group spans several.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = running_count(df, ["g"], [F.col("t"), F.col("k")], "w").toPandas()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    pdf = pdf.sort_values(["g", "t", "k"])
+    pdf["want"] = pdf.groupby("g")["w"].cumsum() - pdf["w"]
+    merged = got.merge(pdf[["k", "want"]], on="k")
+    assert len(merged) == len(pdf)
+    assert (merged["_before"] == merged["want"]).all()
