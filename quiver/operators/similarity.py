@@ -137,12 +137,18 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, dim: int,
             .select(F.col("_q").alias(qid), "rank", F.col("_c").alias(cid), "similarity", *carry))
 
 
+MIN_PIVOTS, MAX_PIVOTS = 64, 4096
+
+
 def similar_pairs(vectors: DataFrame, threshold: float, *, dim: int, id_col: str = "pk",
-                  vec: str = "embedding", n_pivots: int = 64, block: int = DEFAULT_BLOCK,
+                  vec: str = "embedding", n_pivots: int | None = None, block: int = DEFAULT_BLOCK,
                   seed: int = 42) -> DataFrame:
     """All pairs ``(id_a < id_b)`` with cosine similarity >= ``threshold``.
 
     ``vectors`` must hold valid vectors with nonzero norm and unique ids.
+    By default the number of pivots grows as the square root of the row
+    count (between 64 and 4096), so cells get finer as the data grows while
+    the pivot set stays small.
     """
     if not -1.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [-1, 1]")
@@ -150,6 +156,8 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, dim: int, id_col: str
     r = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
     margin = 2.0 * r + 1e-9
     base = cut_lineage(vectors.select(F.col(id_col).alias("_id"), F.col(vec).alias("_v")))
+    if n_pivots is None:
+        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.sqrt(base.count()))))
     # Pivots: a bounded, deterministic sample of the vectors themselves.
     piv_rows = (base.orderBy(F.xxhash64(F.col("_id"), F.lit(seed)), "_id").limit(n_pivots)
                 .select("_v").collect())
