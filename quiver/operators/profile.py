@@ -30,6 +30,13 @@ def version_time(ts="timestamp"):
     return F.timestamp_millis(version_millis(ts))
 
 
+def version_hour(ts="timestamp"):
+    """Start of the UTC hour holding the version's time, whatever the session
+    time zone (computed on epoch milliseconds, not with date_trunc)."""
+    ms = version_millis(ts)
+    return F.timestamp_millis(ms - F.pmod(ms, F.lit(3_600_000)))
+
+
 def late_flag(ts="timestamp", written_at="written_at", tolerance_micros: int = 3_600_000_000):
     """True when the row reached the log more than ``tolerance`` after its version time."""
     return (F.unix_micros(F.col(written_at)) - version_millis(ts) * 1000) > F.lit(tolerance_micros)
@@ -179,7 +186,7 @@ def segment_counts(df: DataFrame, pk: str = "pk") -> DataFrame:
 
 def hourly_counts(df: DataFrame, pk: str = "pk") -> DataFrame:
     """Rows, keys and late rows per partition and hour of version time."""
-    hour = F.date_trunc("hour", version_time()).alias("hour_start")
+    hour = version_hour().alias("hour_start")
     return df.groupBy("partition_id", hour).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(pk).alias("n_keys"),
         F.count(F.when(late_flag(), 1)).alias("n_late"))

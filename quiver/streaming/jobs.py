@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.ingest import Limits
-from ..operators.profile import late_flag, version_time
+from ..operators.profile import late_flag, version_hour
 from ..operators.skew import comparable_row, restore_row
 from ..operators.snapshot import apply_deletes
 from ..sinks import loader
@@ -159,7 +159,7 @@ def hourly_counts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: s
     :func:`hourly_rollup` turns them into per-hour rows, keys and late rows.
     Late rows count in their version's hour however late they arrive."""
     rows = landed(spark, inserts_dir, insert_schema, max_files_per_trigger)
-    hour = F.date_trunc("hour", version_time()).alias("hour_start")
+    hour = version_hour().alias("hour_start")
     agg = rows.groupBy("partition_id", hour, "pk").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count(F.when(late_flag(), 1)).alias("n_late"))
     log = KeyedChangelog(out, ["partition_id", "hour_start", "pk"])
