@@ -93,14 +93,17 @@ def delete_log_audit(spark: SparkSession, folder: str) -> DataFrame:
 # Key audit --------------------------------------------------------------------------
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-NULL keys held by more than one stored row, with their row counts."""
     return audit.duplicate_keys(tables(spark, folder).insert_log)
 
 
 def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row whose key is held by two or more rows (repeats kept)."""
     return audit.duplicate_key_rows(tables(spark, folder).insert_log)
 
 
 def unique_key_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows whose key is held by exactly one row."""
     return audit.unique_key_rows(tables(spark, folder).insert_log)
 
 
@@ -118,11 +121,13 @@ def diff_collections_report(spark: SparkSession, folder: str, show: bool = True)
 
 
 def diff_only_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held more often by the source than by the migrated copy (multiset A - B)."""
     t = tables(spark, folder)
     return diff.only_in_first(t.insert_log.select("pk"), t.target_log.select("pk"))
 
 
 def diff_only_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held more often by the migrated copy than by the source (multiset B - A)."""
     t = tables(spark, folder)
     return diff.only_in_first(t.target_log.select("pk"), t.insert_log.select("pk"))
 
@@ -147,46 +152,56 @@ def key_level_diff(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles and plain queries -------------------------------------------------------------
 
 def profile_collection(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column: type, row and non-NULL counts, leading distinct counts, numeric statistics."""
     return profile.profile(tables(spark, folder).insert_log)
 
 
 def describe_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """count / mean / sample stddev / min / max of each numeric column, as doubles."""
     return profile.describe_columns(tables(spark, folder).insert_log)
 
 
 def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values (NULL counted) of the first three simple columns."""
     return profile.distinct_counts(tables(spark, folder).insert_log)
 
 
 def select_simple_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rows projected on their first three non-vector, non-JSON columns."""
     return profile.select_simple(tables(spark, folder).insert_log)
 
 
 def count_filtered(spark: SparkSession, folder: str, bound: float = 0.5) -> DataFrame:
+    """All stored rows and those whose score exceeds ``bound`` (NaN counts as above)."""
     return profile.count_filtered(tables(spark, folder).insert_log, F.col("score") > F.lit(bound))
 
 
 def filter_conjunction(spark: SparkSession, folder: str, category: str = "news",
                        bound: float = 0.8) -> DataFrame:
+    """Rows of one exact category value whose score exceeds ``bound``."""
     rows = tables(spark, folder).insert_log
     return rows.where((F.col("category") == F.lit(category)) & (F.col("score") > F.lit(bound))) \
         .select("pk", "timestamp", "category", "score")
 
 
 def group_stats_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exact category value: rows, mean non-NULL score, latest version."""
     return profile.group_stats(tables(spark, folder).insert_log)
 
 
 def sort_by_score_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row by score descending (NaN first, NULL last) then version, with its rank."""
     return profile.rank_by_score_time(tables(spark, folder).insert_log)
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """A repeatable first ``n`` rows ordered by key, version and segment."""
     return profile.preview(tables(spark, folder).insert_log, n,
                            cols=["pk", "timestamp", "segment_id", "title"])
 
 
 def segment_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partition and segment: rows, keys, version range, repeats and late rows."""
     return profile.segment_counts(tables(spark, folder).insert_log)
 
 

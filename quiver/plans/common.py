@@ -14,10 +14,12 @@ MIGRATED = "article_chunks_mig"
 
 
 def tables(spark: SparkSession, folder: str) -> Tables:
+    """Lazy readers for the collection tables stored under ``folder``."""
     return Tables(spark, folder)
 
 
 def schema_of(t: Tables, collection: str = COLLECTION) -> CollectionSchema:
+    """The declared fields and limits of ``collection``."""
     return load_schema(t.field_specs, collection)
 
 

@@ -50,18 +50,22 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def narrow_double_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed embedding arrays narrowed to floats, with overflow and precision-loss flags."""
     return ingest.narrow_double_vectors(tables(spark, folder).ingest_lines)
 
 
 def decode_bf16_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed base64 bfloat16 embeddings decoded to float vectors."""
     return ingest.decode_bf16_lines(tables(spark, folder).ingest_lines)
 
 
 def decode_binary_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed base64 binary codes decoded to bytes, with bit counts."""
     return ingest.decode_binary_lines(tables(spark, folder).ingest_lines)
 
 
 def decode_sparse_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed term-weight objects turned into sparse vectors keyed by index."""
     return ingest.decode_sparse_lines(tables(spark, folder).ingest_lines)
 
 
@@ -72,6 +76,7 @@ def validate_collection_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_meta_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level lang, source, n_tokens and chunk presence from each row's JSON meta."""
     return validate.meta_fields(tables(spark, folder).insert_log)
 
 

@@ -13,8 +13,10 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql(name: str) -> str:
+    """The SQL stating what job ``name`` returns."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def all_reference_sql() -> dict:
+    """Every job's SQL, by job name."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
