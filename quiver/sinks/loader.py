@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from ..operators.ingest import Limits, accepted_lines, checked_once, rejected_lines
-from ..session import cut_lineage
+from ..operators.ingest import Limits, accepted_lines, check_lines, rejected_lines
 from . import collection as C
 
 # Line numbers below 2**24 per file keep versions ordered by (file, line).
@@ -85,7 +85,16 @@ def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
     segment, ledger and quarantine folders of the batch are replaced, never
     appended to."""
     root = root.rstrip("/")
-    checked = checked_once(lines, limits)
+    # Parsed once per load and cached for its three uses; a lost executor's
+    # part is recomputed from the landed files.
+    checked = check_lines(lines, limits).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_checked(spark, root, checked, batch_id, floor_version, partition_id)
+    finally:
+        checked.unpersist()
+
+
+def _load_checked(spark, root, checked, batch_id, floor_version, partition_id) -> LoadResult:
     keys = ["file_name", "line_no"]
     earlier = read_ledger(spark, root).where(F.col(BATCH) != batch_id)
     earlier_bad = _read_batches(spark, f"{root}/quarantine", QUARANTINE_SCHEMA).where(F.col(BATCH) != batch_id)
@@ -93,12 +102,15 @@ def load_batch(spark: SparkSession, root: str, lines: DataFrame, limits: Limits,
     new_bad = rejected_lines(checked).join(earlier_bad.select(*keys), keys, "left_anti")
     last = earlier.agg(F.max("timestamp").alias("m")).collect()[0]["m"]
     base = max(int(last or 0), int(floor_version)) + 1
-    rows = cut_lineage(versioned(new_ok, base))
-    # Accepted lines already meet stricter rules than the declared limits.
-    C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
-             segment_id=base, replace_segments=True, check_limits=False)
-    rows.select("file_name", "line_no", "pk", "timestamp").write.mode("overwrite") \
-        .parquet(f"{root}/ledger/{BATCH}={int(batch_id)}")
+    rows = versioned(new_ok, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Accepted lines already meet stricter rules than the declared limits.
+        C.append(spark, root, rows.drop("file_name", "line_no"), partition_id=partition_id,
+                 segment_id=base, replace_segments=True, check_limits=False)
+        rows.select("file_name", "line_no", "pk", "timestamp").write.mode("overwrite") \
+            .parquet(f"{root}/ledger/{BATCH}={int(batch_id)}")
+    finally:
+        rows.unpersist()
     new_bad.write.mode("overwrite").parquet(f"{root}/quarantine/{BATCH}={int(batch_id)}")
     return LoadResult(base)
 
