@@ -167,21 +167,25 @@ def preview(df: DataFrame, n: int = 20, order: Sequence[str] = ("pk", "timestamp
 def segment_counts(df: DataFrame, pk: str = "pk") -> DataFrame:
     """Per (partition, segment): rows, keys, version range, repeats, late rows.
 
-    Whole rows are first counted per distinct value (map entries sorted so
-    entry order does not matter); the second, small aggregation per segment
-    then reads repeats as rows minus distinct rows.
+    Rows are first counted per distinct whole row, identified by a digest of
+    the row (see :func:`quiver.operators.skew.row_digest`), so the shuffle
+    carries a key, a version and a digest per row rather than the row; the
+    second, small aggregation per segment reads repeats as rows minus
+    distinct rows.
     """
-    from .skew import comparable
-    types = {f.name: f.dataType for f in df.schema.fields}
-    grouped = df.select(*[comparable(c, types[c]).alias(c) for c in df.columns]) \
-        .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    late = late_flag()
+    from .skew import row_digest
+    late = F.coalesce(late_flag(), F.lit(False))
+    grouped = (df.select("partition_id", "segment_id", pk, "timestamp", late.alias("_late"),
+                         row_digest(df).alias("_digest"))
+               .groupBy("partition_id", "segment_id", "_digest")
+               .agg(F.count(F.lit(1)).alias("_n"), F.first(pk).alias(pk), F.first("timestamp").alias("timestamp"),
+                    F.first("_late").alias("_late")))
     return grouped.groupBy("partition_id", "segment_id").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.count_distinct(pk).alias("n_keys"),
         F.min("timestamp").alias("min_version"), F.max("timestamp").alias("max_version"),
         (F.sum("_n") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
-        F.coalesce(F.sum(F.when(late, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_late"))
+        F.coalesce(F.sum(F.when(F.col("_late"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_late"))
 
 
 def hourly_counts(df: DataFrame, pk: str = "pk") -> DataFrame:

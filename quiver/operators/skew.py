@@ -89,3 +89,32 @@ def restore_row(df: DataFrame, struct_col: Column, cols: Sequence[str]) -> list:
 
 def has_maps(df: DataFrame) -> bool:
     return any(isinstance(f.dataType, T.MapType) for f in df.schema.fields)
+
+
+def _zero_folded(col: str, dtype: T.DataType) -> Column:
+    """-0.0 written as 0.0 (grouping treats them as equal; text does not)."""
+    c = F.col(col)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.FloatType, T.DoubleType)):
+        return F.transform(c, lambda x: F.when(x == 0, F.lit(0.0).cast(dtype.elementType)).otherwise(x))
+    if isinstance(dtype, T.MapType) and isinstance(dtype.valueType, (T.FloatType, T.DoubleType)):
+        return F.transform_values(c, lambda k, x: F.when(x == 0, F.lit(0.0).cast(dtype.valueType)).otherwise(x))
+    return c
+
+
+def row_digest(df: DataFrame, cols: Sequence[str] | None = None) -> Column:
+    """SHA-256 of a row's canonical JSON text: map entries sorted by key,
+    -0.0 folded into 0.0, NaN written as NaN, NULL as null.  Rows that
+    compare equal the way Spark groups them share a digest, and different
+    rows collide with probability about 2^-128.  A digest is 64 characters
+    whatever the row's width, so deduplicating or counting distinct rows by
+    digest shuffles a fixed, small amount per row."""
+    cols = list(cols or df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    folded = [_zero_folded(c, types[c]).alias(c) for c in cols]
+    parts = []
+    for c, expr in zip(cols, folded):
+        dt = types[c]
+        parts.append((F.array_sort(F.map_entries(expr)) if isinstance(dt, T.MapType) else expr).alias(c))
+    return F.sha2(F.to_json(F.struct(*parts)), 256)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.ingest import Limits
 from ..operators.profile import late_flag, version_hour
-from ..operators.skew import comparable_row, restore_row
+from ..operators.skew import comparable_row, restore_row, row_digest
 from ..operators.snapshot import apply_deletes
 from ..sinks import loader
 from .changelog import KeyedChangelog
@@ -131,19 +131,12 @@ def category_stats(spark: SparkSession, inserts_dir: str, out: str, checkpoint:
 
 # --- verbatim repeats ---------------------------------------------------------------------
 
-def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of the row's canonical JSON (map entries sorted, NaN as text),
-    so equal rows, and only equal rows, share a digest (collisions are
-    negligible at 2^-128).  Dedup state then holds 32 bytes per distinct row
-    instead of the row itself."""
-    return F.sha2(F.to_json(comparable_row(df, df.columns)), 256)
-
-
 def dedup_inserts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
                   insert_schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
     """Append each distinct insert-log row once, however late its repeat
     comes (no watermark: the digest of every distinct row stays in state)."""
     rows = landed(spark, inserts_dir, insert_schema, max_files_per_trigger)
+    # Dedup state holds one 64-character digest per distinct row, not the row.
     distinct = rows.withColumn("_digest", row_digest(rows)).dropDuplicates(["_digest"]).drop("_digest")
     q = _start(distinct.writeStream.format("parquet").option("path", out).outputMode("append"),
                checkpoint)
