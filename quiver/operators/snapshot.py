@@ -23,7 +23,7 @@ from typing import Optional, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
-from .skew import comparable_row, restore_row
+from .skew import comparable_row, restore_row, row_digest
 
 PK = "pk"
 TS = "timestamp"
@@ -45,20 +45,33 @@ def newest_rows(inserts: DataFrame, pk: str = PK) -> DataFrame:
     """One row per key: the newest version, with ``_conflict`` set when rows
     that differ share the newest timestamp.
 
-    ``max(struct(timestamp, row...))`` picks the newest and, among equal
-    timestamps, the greatest row; ``min(struct(-timestamp, row...))`` picks the
-    newest and the least row.  The two agree exactly when every row holding the
-    newest timestamp is the same (NULL equals NULL, NaN equals NaN).
+    ``max(struct(timestamp, row...))`` picks the newest row.  Whether rows
+    that differ share the newest timestamp is read from row digests (see
+    :func:`quiver.operators.skew.row_digest`): the greatest and the least
+    digest at the newest timestamp agree exactly when every such row is the
+    same (NULL equals NULL, NaN equals NaN).  Carrying digests instead of a
+    second whole row halves what the shuffle moves per key.
     """
     cols = [c for c in inserts.columns if c != pk]
     if cols[0] != TS:
         cols = [TS] + [c for c in cols if c != TS]
-    row = comparable_row(inserts, cols)
-    low_key = F.struct((-F.col(TS)).alias("neg_ts"), row.alias("row"))
-    agg = inserts.groupBy(pk).agg(F.max(row).alias("_hi"), F.min(low_key).alias("_lo"))
-    conflict = ~F.coalesce(F.col("_hi") == F.col("_lo.row"), F.lit(False))
+    agg = inserts.groupBy(pk).agg(*newest_aggregates(inserts, cols))
     restored = restore_row(inserts, F.col("_hi"), cols)
-    return agg.select(F.col(pk), *restored, conflict.alias("_conflict"))
+    return agg.select(F.col(pk), *restored, conflict_flag().alias("_conflict"))
+
+
+def newest_aggregates(inserts: DataFrame, cols) -> list:
+    """Aggregates over a key's rows: the newest row (``_hi``) and the
+    greatest / least row digest at the newest timestamp."""
+    row = comparable_row(inserts, cols)
+    digest = row_digest(inserts, cols)
+    return [F.max(row).alias("_hi"),
+            F.max(F.struct(F.col(TS).alias("ts"), digest.alias("d"))).alias("_dhi"),
+            F.min(F.struct((-F.col(TS)).alias("neg_ts"), digest.alias("d"))).alias("_dlo")]
+
+
+def conflict_flag():
+    return ~F.coalesce(F.col("_dhi.d") == F.col("_dlo.d"), F.lit(False))
 
 
 def latest_deletes(deletes: DataFrame, pk: str = PK) -> DataFrame:

@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..operators.ingest import Limits
 from ..operators.profile import late_flag, version_hour
-from ..operators.skew import comparable_row, restore_row, row_digest
-from ..operators.snapshot import apply_deletes
+from ..operators.skew import restore_row, row_digest
+from ..operators.snapshot import apply_deletes, conflict_flag, newest_aggregates
 from ..sinks import loader
 from .changelog import KeyedChangelog
 
@@ -68,8 +68,7 @@ class SnapshotUpkeep:
         newest = self.newest.latest(spark)
         like = spark.createDataFrame([], self.schema)
         cols = [c for c in self.columns if c != "pk"]
-        restored = newest.select("pk", *restore_row(like, F.col("_hi"), cols),
-                                 (~F.coalesce(F.col("_hi") == F.col("_lo.row"), F.lit(False))).alias("_c"))
+        restored = newest.select("pk", *restore_row(like, F.col("_hi"), cols), conflict_flag().alias("_c"))
         if conflicted:
             return restored.where("_c")
         clean = restored.where(~F.col("_c")).drop("_c")
@@ -93,9 +92,8 @@ def snapshot_upkeep(spark: SparkSession, inserts_dir: str, deletes_dir: str, out
     others = [c for c in cols if c != "pk"]
     if others[0] != "timestamp":
         others = ["timestamp"] + [c for c in others if c != "timestamp"]
-    row = comparable_row(ins, others)
-    newest = ins.groupBy("pk").agg(F.max(row).alias("_hi"),
-                                   F.min(F.struct((-F.col("timestamp")).alias("neg_ts"), row.alias("row"))).alias("_lo"))
+    # State per key: the newest row and two digests (not a second row).
+    newest = ins.groupBy("pk").agg(*newest_aggregates(ins, others))
     dels = (landed(spark, deletes_dir, delete_schema, max_files_per_trigger)
             .groupBy("pk", "partition_id").agg(F.max("timestamp").alias("_del_ts")))
     upkeep = maintained_snapshot(spark, out, insert_schema, cols)
