@@ -23,14 +23,19 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Tables:
-    """Lazy readers for the tables of one folder."""
+    """Lazy readers for the tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``options`` are passed to every read, for storage settings such as
+    ``fs.s3a.endpoint`` or credentials providers on object stores.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, options: dict | None = None):
         self.spark = spark
         self.folder = folder
+        self.options = dict(options or {})
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return self.spark.read.options(**self.options).parquet(table_path(self.folder, name))
 
     @property
     def insert_log(self) -> DataFrame:
