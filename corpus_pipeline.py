@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiver.llm import exact_dedup, mixing, pieces, quality_rules
+from quiver.llm import exact_dedup, jaccard_join, mixing, pieces, quality_rules
 from quiver.llm.storage import stored
 
 
@@ -26,6 +26,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return docs.join(kept, "doc_id", "left_semi")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """One document of each group that shares most of its five-word runs."""
+    kept = (jaccard_join.near_duplicates(docs).where("doc_id <=> component_id")
+            .select("doc_id").distinct())
+    return docs.join(kept, "doc_id", "left_semi")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it, or not at all."""
     copies = (mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
@@ -43,6 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_good),
     ("exact dedup", drop_copies),
+    ("near duplicates", drop_near_copies),
     ("mixing sources", mix_sources),
     ("piece encoding", encode),
 ]
