@@ -17,7 +17,11 @@ from quiver.llm.storage import stored
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass all quality rules."""
     verdicts = quality_rules.apply_rules(docs.withColumn("row", F.struct(*docs.columns)), key="row")
-    return verdicts.where("kept").select("row.*")
+    # A verdict that depends on the row's place, always true here, stays above
+    # the measures; a filter pushed below them would compute each one again
+    # wherever a rule mentions it.
+    placed = F.monotonically_increasing_id() >= 0
+    return verdicts.withColumn("kept", F.col("kept") & placed).where("kept").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

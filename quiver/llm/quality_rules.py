@@ -103,18 +103,18 @@ def _symbols(text: Column) -> Column:
 
 def measures(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts and ratios of each text, one row per row of ``docs``."""
-    body = text_of(F.col(text))
-    counted = (
-        docs.select(F.col(key), body.alias("t"), words_of(F.col(text)).alias("w"))
-        .select(
-            key,
-            F.size("w").cast("long").alias("n_words"),
-            F.length(F.concat_ws("", "w")).cast("long").alias("word_chars"),
-            _symbols(F.col("t")).alias("n_symbols"),
-            _duplicate_lines(F.col("t")).alias("lines"),
-            _repeat_words(F.col("w")).alias("n_repeat_words"),
-            F.size(F.filter("w", lambda x: x.isin(STOP_WORDS))).cast("long")
-            .alias("stop_words")))
+    def count(t: Column, w: Column) -> Column:
+        return F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.concat_ws("", w)).cast("long").alias("word_chars"),
+            _symbols(t).alias("n_symbols"),
+            _duplicate_lines(t).alias("lines"),
+            _repeat_words(w).alias("n_repeat_words"),
+            F.size(F.filter(w, lambda x: x.isin(STOP_WORDS))).cast("long").alias("stop_words"))
+
+    # One expression, so that no plan can split it and compute the words again.
+    counted = docs.select(key, let(text_of(F.col(text)), lambda t: let(
+        words_of(t), lambda w: count(t, w))).alias("m")).select(key, "m.*")
     some = F.greatest(F.col("n_words"), F.lit(1))
     return counted.select(
         key, "n_words", "word_chars", "n_symbols",
