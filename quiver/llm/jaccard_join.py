@@ -36,7 +36,7 @@ FRAGMENTS = 4           # ranges of the n-gram hashes, a power of two
 def ngram_set(text: Column, width: int) -> Column:
     """The different n-grams of a text as sorted 64-bit hashes."""
     return let(words_of(lower_ascii(text_of(text))),
-               lambda words: F.array_sort(F.array_distinct(shingle_hashes(words, width))))
+               lambda words: F.sort_array(F.array_distinct(shingle_hashes(words, width))))
 
 
 def lacking(size: Column, percent: int) -> Column:
@@ -136,8 +136,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     members = sets.select("doc_id", *same)
     # Documents with equal sets are one node, named by the smallest key.
     nodes = stored(members.where("n > 0").groupBy(same).agg(F.min("doc_id").alias("node")), "ngram-nodes")
-    chosen = _with_partners(sets, percent).join(
-        nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    chosen = stored(_with_partners(sets, percent).join(
+        nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"), "ngram-chosen")
     full = (docs.join(chosen, "doc_id")
             .select(F.col("doc_id").alias("id"), ngram_set(F.col("text"), width).alias("grams"))
             .select("id", F.size("grams").alias("n"), "grams"))

@@ -20,15 +20,16 @@ removed.
 
 from __future__ import annotations
 
-import hashlib
-import zlib
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quiver.llm.storage import stored
 from quiver.llm.suffix_sort import sort_suffixes
 
 LENGTH = 50
@@ -93,17 +94,20 @@ def _body(text) -> bytes:
 
 
 def _pack_batches(batches):
+    """Texts travel compressed."""
+    pack = zstandard.ZstdCompressor(level=1).compress
     for batch in batches:
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([zlib.compress(_body(t), 1) for t in batch.column(1)], pa.binary())],
+            [batch.column(0), pa.array([pack(_body(t)) for t in batch.column(1)], pa.binary())],
             ["doc_id", "body"])
 
 
 def _context_batches(batches):
     """The bytes around each shared anchor of a document."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for doc, body, shared in zip(*batch.columns, strict=True):
-            body = zlib.decompress(body.as_py())
+            body = unpack(body.as_py())
             hashes, first, last = anchors(body)
             keep = np.isin(hashes, shared.values.to_numpy())
             first, last = first[keep], last[keep]
@@ -114,25 +118,20 @@ def _context_batches(batches):
                 ["anchor", "doc_id", "start", "context"])
 
 
-def earlier_strings(owners: dict[bytes, int]) -> dict[bytes, list[tuple[int, int]]]:
-    """For contexts under one or more anchors and the smallest key of each:
-    (offset, smallest key) of the strings that other contexts have too."""
-    contexts = list(owners)
-    sizes = np.array([len(c) for c in contexts])
+def earlier_strings(contexts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strings that several ``contexts`` have: the number of the context,
+    the offset in it, and the smallest of the contexts' ``keys`` with it."""
+    sizes = np.array([len(c) for c in contexts], np.int64)
     counts = sizes - LENGTH + 1
     source = np.repeat(np.arange(len(contexts)), counts)
     offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.repeat(np.cumsum(sizes) - sizes, counts) + offset
     order, group = sort_suffixes(b"".join(contexts) + bytes(LENGTH + 8), starts, LENGTH)
-    keys = np.array(list(owners.values()))[source[order]]
     begins = np.flatnonzero(np.diff(group, prepend=-1))
-    least = np.minimum.reduceat(keys, begins)
-    shared = np.diff(np.append(begins, len(group))) > 1
-    found = defaultdict(list)
-    for place in np.flatnonzero(shared[group]).tolist():
-        i = order[place]
-        found[contexts[source[i]]].append((int(offset[i]), int(least[group[place]])))
-    return found
+    least = np.minimum.reduceat(keys[source[order]], begins)
+    several = np.diff(np.append(begins, len(group))) > 1
+    found = np.flatnonzero(several[group])
+    return source[order[found]], offset[order[found]], least[group[found]]
 
 
 def _span_batches(batches):
@@ -141,24 +140,42 @@ def _span_batches(batches):
     if not table.num_rows:
         return
     anchor, docs, starts = (table.column(i).to_numpy() for i in range(3))
-    contexts = table.column(3).to_pylist()
-    owners: dict[int, dict[bytes, int]] = defaultdict(dict)
-    for a, doc, context in zip(anchor.tolist(), docs.tolist(), contexts, strict=True):
-        known = owners[a]
-        known[context] = min(doc, known.get(context, doc))
-    mixed = {c: doc for known in owners.values() if len(known) > 1 for c, doc in known.items()}
-    strings = earlier_strings(mixed) if mixed else {}
-    rows = []
-    for a, doc, start, context in zip(anchor.tolist(), docs.tolist(), starts.tolist(), contexts, strict=True):
-        if owners[a][context] < doc:
-            rows.append((doc, start, start + len(context)))
-        else:
-            rows += [(doc, start + offset, start + offset + LENGTH)
-                     for offset, least in strings.get(context, ()) if least < doc]
-    for at in range(0, len(rows), 100_000):
-        columns = zip(*rows[at:at + 100_000], strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
-                                         ["doc_id", "start", "end"])
+    context = table.column(3).combine_chunks().dictionary_encode()
+    code, sizes = context.indices.to_numpy(), pc.binary_length(context.dictionary).to_numpy()
+    owner = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(owner, code, docs)
+    later = owner[code] < docs
+    spans = [(docs[later], starts[later], starts[later] + sizes[code[later]])]
+
+    anchor_of = np.empty(len(sizes), np.int64)
+    anchor_of[code] = anchor
+    _, group, contexts = np.unique(anchor_of, return_inverse=True, return_counts=True)
+    mixed = np.flatnonzero(contexts[group] > 1)     # contexts that differ around one anchor
+    if len(mixed):
+        source, offset, least = earlier_strings(context.dictionary.take(pa.array(mixed)).to_pylist(),
+                                                owner[mixed])
+        use = least < owner[mixed][source]          # else only its copies lose the string, above
+        by = np.argsort(source[use], kind="stable")
+        source, offset = source[use][by], offset[use][by]
+        place = np.full(len(sizes), -1)
+        place[mixed] = np.arange(len(mixed))
+        rows = np.flatnonzero((place[code] >= 0) & ~later)
+        low = np.searchsorted(source, place[code[rows]])
+        counts = np.searchsorted(source, place[code[rows]], "right") - low
+        each = np.repeat(rows, counts)
+        at = starts[each] + offset[np.arange(len(each)) + np.repeat(low - np.cumsum(counts) + counts, counts)]
+        spans.append((docs[each], at, at + LENGTH))
+    doc, start, end = (np.concatenate(column) for column in zip(*spans, strict=True))
+    by = np.lexsort((start, doc))
+    doc, start, end = doc[by], start[by], end[by]
+    # A string that begins inside the one before it extends it.
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
+    first = np.flatnonzero(new)
+    if len(first):
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc[first]), pa.array(start[first]), pa.array(np.maximum.reduceat(end, first))],
+            ["doc_id", "start", "end"])
 
 
 def merged(spans: np.ndarray) -> list[tuple[int, int]]:
@@ -173,10 +190,11 @@ def merged(spans: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _cut_batches(batches):
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         rows = []
         for doc, body, spans in zip(*batch.columns, strict=True):
-            body, kept, at = zlib.decompress(body.as_py()), [], 0
+            body, kept, at = unpack(body.as_py()), [], 0
             ranges = merged(np.array([[s["start"], s["end"]] for s in spans.as_py() or []], np.int64))
             for start, end in ranges:
                 kept.append(body[at:start])
@@ -195,15 +213,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Each document with the bytes that are ``kept`` and counts of the rest."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     same = Window.partitionBy("anchor")
-    shared = (docs.mapInArrow(_anchor_batches, "doc_id long, anchors array<long>")
+    shared = stored(docs.mapInArrow(_anchor_batches, "doc_id long, anchors array<long>")
               .select("doc_id", F.explode("anchors").alias("anchor"))
               .withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
-              .where("several").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
+              .where("several").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors")
     packed = docs.mapInArrow(_pack_batches, "doc_id long, body binary")
-    spans = (packed.join(shared, "doc_id").select("doc_id", "body", "anchors")
+    spans = stored(packed.join(shared, "doc_id").select("doc_id", "body", "anchors")
              .mapInArrow(_context_batches, "anchor long, doc_id long, start long, context binary")
              .repartition("anchor").mapInArrow(_span_batches, "doc_id long, start long, end long")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
     return (packed.join(spans, "doc_id", "left").select("doc_id", "body", "spans")
             .mapInArrow(_cut_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("doc_id", key))
