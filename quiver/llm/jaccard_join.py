@@ -63,8 +63,10 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
 
 
 def _fits(percent: int) -> Column:
-    """Whether two sizes, less what is found nowhere else, allow a link."""
-    return F.expr(f"{100 + percent} * least(x.room, y.room) >= {percent} * (x.n + y.n)")
+    """Whether two sets can link whose first n-gram in common is this one: what
+    either has before it, or has alone, is missing in the other."""
+    most = "least(x.room - x.place, y.room - y.place)"
+    return F.expr(f"{100 + percent} * {most} >= {percent} * (x.n + y.n)")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -95,11 +97,12 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
         sets.withColumn("room", room).withColumn("lack", lacking(F.col("n"), percent))
         .withColumn("first", F.slice("common", F.lit(1), F.greatest(
             F.lit(0), F.col("lack") + 1 - (F.col("n") - F.col("room")))))
-        .select("id", "n", "room", F.explode("first").alias("gram")), "ngram-prefixes")
+        .select("id", "n", "room", F.posexplode("first").alias("place", "gram")), "ngram-prefixes")
 
     centre = first.groupBy("gram").agg(
         F.max(F.struct((F.col("room") / F.col("n")).alias("share"), (-F.col("id")).alias("rank"),
-                       "n", "room")).alias("c")).selectExpr("gram", "-c.rank AS id", "c.n", "c.room")
+                       "n", "room", "place")).alias("c")
+    ).selectExpr("gram", "-c.rank AS id", "c.n", "c.room", "c.place")
     stars = (first.alias("x").join(centre.alias("y"), "gram").where("x.id != y.id").where(_fits(percent))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     links = stored(_links(stars, sets, percent), "links")
