@@ -136,9 +136,10 @@ def earlier_strings(contexts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray
 
 def _span_batches(batches):
     """Byte ranges that an earlier document has, from all contexts of a task."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
         return
+    table = pa.Table.from_batches(batches)
     anchor, docs, starts = (table.column(i).to_numpy() for i in range(3))
     context = table.column(3).combine_chunks().dictionary_encode()
     code, sizes = context.indices.to_numpy(), pc.binary_length(context.dictionary).to_numpy()
