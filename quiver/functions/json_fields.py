@@ -20,8 +20,9 @@ NUMBER_ARRAY = f"^ARRAY<({_NUM})>$"
 INTEGER_ARRAY = f"^ARRAY<({_INT}|VOID)>$"
 STRING_ARRAY = "^ARRAY<(STRING|VOID)>$"
 # An object whose keys are all decimal integers and whose values are all numbers.
-NUMBER_BY_INDEX_OBJECT = f"^OBJECT<(`-?[0-9]{{1,18}}`: ({_NUM})(, (?=`))?)*>$"
+NUMBER_BY_INDEX = f"^(`-?[0-9]{{1,18}}`: ({_NUM}))?$"
 
+END_MARK = "end of landed value"
 # JSON white space plus the other ASCII white space characters.
 WS_TRIM = r"^\s+|\s+$"
 
@@ -36,8 +37,15 @@ def trim_ws(text) -> Column:
 
 
 def parse(text) -> Column:
-    """VARIANT of the text, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """VARIANT of the text, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value.  With the text as the first item of
+    an array that ends in a mark, anything that follows the value either breaks
+    the array or moves the mark.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get(items, "$[1]", "string") == END_MARK
+    return F.when(whole, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_object_text(text) -> Column:
@@ -116,3 +124,16 @@ def raw_json(text, name: str) -> Column:
     compound = F.coalesce(json_type(v).rlike("^(OBJECT|ARRAY)"), F.lit(False))
     return F.when(is_absent_or_null(v), None).when(
         compound, F.get_json_object(t, f"$.{name}")).otherwise(F.to_json(v))
+
+
+def is_number_by_index(x: Column) -> Column:
+    """Whether a value is an object from decimal integers to numbers."""
+    return type_is_number_by_index(json_type(x))
+
+
+def type_is_number_by_index(kind: Column) -> Column:
+    """The same from the value's JSON type.  Entries are checked one by one; a
+    single pattern over thousands would exhaust the stack."""
+    entries = F.split(kind.substr(F.lit(8), F.length(kind) - 8), ", (?=`)")
+    return F.coalesce(kind.startswith("OBJECT<")
+                      & F.forall(entries, lambda e: e.rlike(NUMBER_BY_INDEX)), F.lit(False))

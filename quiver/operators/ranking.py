@@ -44,7 +44,10 @@ def _local_ranks(part_names: Sequence[str], rank_col: str):
             n = len(pdf)
             if n == 0:
                 continue
-            keys = np.column_stack([pdf[c].to_numpy() for c in part_names]).astype(object)
+            # Column by column: stacked together, 64-bit keys would become doubles.
+            keys = np.empty((n, len(part_names)), object)
+            for i, name in enumerate(part_names):
+                keys[:, i] = pdf[name].to_numpy()
             prev = np.empty_like(keys)
             prev[1:] = keys[:-1]
             if last_key is not None:

@@ -105,17 +105,18 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, dim: int,
 
     def local_top(pdf: pd.DataFrame) -> pd.DataFrame:
         qs = pdf[pdf["_is_q"]]
-        cs = pdf[~pdf["_is_q"]]
+        cs = pdf[~pdf["_is_q"]].sort_values("_c")
         if len(qs) == 0 or len(cs) == 0:
             return pd.DataFrame({f.name: [] for f in out_schema.fields})
         Q = unit(stack(qs["_v"], dim))
         C = unit(stack(cs["_v"], dim))
-        S = Q @ C.T
+        S = np.round(Q @ C.T, 12)       # equal vectors tie, whatever their place
         cids = cs["_c"].to_numpy()
         if exclude_self:
             S[qs["_q"].to_numpy()[:, None] == cids[None, :]] = -np.inf
         m = min(keep, S.shape[1])
-        idx = np.argpartition(-S, m - 1, axis=1)[:, :m] if m < S.shape[1] else np.tile(np.arange(S.shape[1]), (S.shape[0], 1))
+        # Candidates are in key order, so a stable sort settles ties by key.
+        idx = np.argsort(-S, axis=1, kind="stable")[:, :m]
         rows_q = np.repeat(qs["_q"].to_numpy(), idx.shape[1])
         flat = idx.ravel()
         data = {"_q": rows_q, "_c": cids[flat], "_approx": S[np.arange(S.shape[0])[:, None], idx].ravel()}

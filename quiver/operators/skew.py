@@ -94,6 +94,8 @@ def has_maps(df: DataFrame) -> bool:
 def _zero_folded(col: str, dtype: T.DataType) -> Column:
     """-0.0 written as 0.0 (grouping treats them as equal; text does not)."""
     c = F.col(col)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c)     # JSON text would stop at milliseconds
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
     if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.FloatType, T.DoubleType)):

@@ -22,7 +22,7 @@ def _cos(X):
 
 @pytest.mark.parametrize("scale,threshold", [("sf0.01", 0.9), ("sf0.01", 0.8), ("odd", 0.95)])
 def test_similar_pairs_match_brute_force(spark, scale, threshold):
-    from conftest import data_dir
+    from table_folders import data_dir
     rows, pdf, X = _live(spark, data_dir(scale))
     S = _cos(X)
     pk = pdf.pk.to_numpy()
@@ -84,7 +84,7 @@ def test_classifier_quality(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_knn_vote_matches_brute_force(spark, scale):
-    from conftest import data_dir
+    from table_folders import data_dir
     rows, pdf, X = _live(spark, data_dir(scale))
     labels = pdf.category.map(lambda c: None if c is None else c.strip().lower()).to_numpy()
     S = _cos(X)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from table_folders import data_dir
 from ingest_reference import check
 from quiver.operators import audit
 from quiver.plans import ingest_jobs as ij

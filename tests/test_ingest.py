@@ -19,7 +19,7 @@ def _same_float(a, b):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_reasons_and_values_match_plain_python(spark, scale, request):
-    from conftest import data_dir
+    from table_folders import data_dir
     folder = data_dir(scale)
     expected = {(r["file_name"], r["line_no"]): check(r["value"]) for r in _lines(folder)}
     checked = ingest.check_lines(spark.read.parquet(f"{folder}/ingest_lines.parquet")).collect()
