@@ -13,6 +13,10 @@ strings mostly share one, so a document is a short list of anchors.
    smallest key has it first.
 3. The byte ranges found go back to their documents and are cut out.
 
+An anchor in more than ``CROWD`` documents would fill one task.  Its equal
+surroundings are combined before they are shuffled, and the strings in those
+that differ are grouped by themselves, so no task holds a whole crowd.
+
 Texts are UTF-8 bytes; null texts are empty, and texts below ``length`` bytes
 lose nothing.  Keys should be unique; among rows with the same key nothing is
 removed.
@@ -34,6 +38,7 @@ from quiver.llm.suffix_sort import sort_suffixes
 
 LENGTH = 50
 GRAM = 20
+CROWD = 10_000          # documents whose strings at one anchor are sorted in one task
 BLOCK = 1 << 22         # bytes hashed at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -210,19 +215,50 @@ CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed",
                  ("n_spans", pa.int64()), ("kept", pa.binary())])
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def crowded_spans(contexts: DataFrame) -> DataFrame:
+    """Byte ranges that an earlier document has, by aggregations alone."""
+    same = ["anchor", "context"]
+    contexts = stored(contexts, "crowd-contexts")
+    owners = stored(contexts.groupBy(same).agg(F.min("doc_id").alias("owner")), "crowd-owners")
+    strings = owners.select("*", F.explode(F.sequence(
+        F.lit(0), F.octet_length("context") - LENGTH)).alias("offset")).withColumn(
+        "string", F.substring("context", F.col("offset") + 1, F.lit(LENGTH)))
+    least = strings.groupBy("string").agg(F.min("owner").alias("least"))
+    earlier = (strings.join(least, "string").where("least < owner")
+               .groupBy(same).agg(F.collect_list("offset").alias("offsets")))
+    whole = F.array(F.struct(F.col("start"), (F.col("start") + F.octet_length("context")).alias("end")))
+    some = F.transform("offsets", lambda at: F.struct(
+        (F.col("start") + at).alias("start"), (F.col("start") + at + LENGTH).alias("end")))
+    return (contexts.join(owners.join(earlier, same, "left"), same)
+            .select("doc_id", F.explode(F.when(F.col("owner") < F.col("doc_id"), whole).otherwise(some))
+                    .alias("span")).select("doc_id", "span.*"))
+
+
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
+                   crowd: int = CROWD) -> DataFrame:
     """Each document with the bytes that are ``kept`` and counts of the rest."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     same = Window.partitionBy("anchor")
+    crowded = F.count("*").over(same) > crowd
     shared = stored(docs.mapInArrow(_anchor_batches, "doc_id long, anchors array<long>")
               .select("doc_id", F.explode("anchors").alias("anchor"))
               .withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
-              .where("several").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "anchors")
+              .withColumn("crowded", crowded)
+              .where("several").groupBy("doc_id", "crowded")
+              .agg(F.collect_list("anchor").alias("anchors")), "anchors")
     packed = docs.mapInArrow(_pack_batches, "doc_id long, body binary")
-    spans = stored(packed.join(shared, "doc_id").select("doc_id", "body", "anchors")
-             .mapInArrow(_context_batches, "anchor long, doc_id long, start long, context binary")
-             .repartition("anchor").mapInArrow(_span_batches, "doc_id long, start long, end long")
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
+
+    def contexts(anchors_of: DataFrame) -> DataFrame:
+        return packed.join(anchors_of, "doc_id").select("doc_id", "body", "anchors").mapInArrow(
+            _context_batches, "anchor long, doc_id long, start long, context binary")
+
+    spans = (contexts(shared.where("not crowded")).repartition("anchor")
+             .mapInArrow(_span_batches, "doc_id long, start long, end long"))
+    crowds = shared.where("crowded")
+    if not crowds.isEmpty():
+        spans = spans.union(stored(crowded_spans(contexts(crowds)), "crowd-spans"))
+    spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")),
+                   "spans")
     return (packed.join(spans, "doc_id", "left").select("doc_id", "body", "spans")
             .mapInArrow(_cut_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
             .withColumnRenamed("doc_id", key))

@@ -94,7 +94,8 @@ def test_near_duplicates(docs, texts, width, percent):
         i: (len(sets[i]), least[i]) for i in sets}
 
 
-def test_substring_dedup(docs, texts):
+@pytest.mark.parametrize("crowd", [1, 3, 10_000])
+def test_substring_dedup(docs, texts, crowd):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
         body = (text or "").encode()
@@ -102,7 +103,7 @@ def test_substring_dedup(docs, texts):
         gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
         seen.update(strings)
         expected[i] = bytes(b for k, b in enumerate(body) if k not in gone)
-    found = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()}
+    found = {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs, crowd=crowd).collect()}
     assert found == expected
 
 
