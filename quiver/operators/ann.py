@@ -41,7 +41,7 @@ def build_index(rows: DataFrame, *, vec: str = "embedding", dim: int = 64, n_lis
     from .kmeans import assign, lloyd, prepare, seed_centroids
     unit = cut_lineage(rows.withColumn("_u", _unit_rows(vec)))
     data = prepare(unit, "_u")
-    cent, _ = lloyd(data, seed_centroids(data, n_lists, seed), dim, max_iter=iterations)
+    cent, _ = lloyd(data, seed_centroids(data, n_lists, seed), dim, passes=iterations)
     cent = cent / np.maximum(np.linalg.norm(cent, axis=1, keepdims=True), 1e-300)
     # Nearest centroid in Euclidean distance of unit vectors = highest cosine.
     tagged = assign(unit.select(*[c for c in rows.columns], "_u"), cent, vec="_u", dim=dim, out="_list")
@@ -49,17 +49,23 @@ def build_index(rows: DataFrame, *, vec: str = "embedding", dim: int = 64, n_lis
 
 
 def search(index: IvfIndex, queries: Sequence[tuple], *, vec: str = "embedding", id_col: str = "pk",
-           n_probe: int = 8) -> DataFrame:
-    """Top-k cosine rows per query among the query's ``n_probe`` nearest lists.
+           n_probe: int = 8, depth: int = 10) -> DataFrame:
+    """Top-k cosine rows per query among the query's nearest lists: at least
+    ``n_probe`` of them, and as many as hold ``depth`` times k rows.
 
     ``queries`` is a bounded list of ``(query_id, vector, k)``.  Returns
     ``(probe_id, rank, pk, similarity)``.
     """
     entries = []
+    sizes = np.zeros(len(index.centroids), np.int64)
+    for row in index.rows.groupBy("_list").count().collect():      # one row per list
+        sizes[row["_list"]] = row["count"]
     unrolled = V.prefer_unrolled(index.rows)
     for qid, qv, k in queries:
         q = np.asarray(qv, dtype=np.float64)
-        near = np.argsort(-(index.centroids @ (q / np.linalg.norm(q))))[:n_probe]
+        near = np.argsort(-(index.centroids @ (q / np.linalg.norm(q))))
+        enough = np.searchsorted(np.cumsum(sizes[near]), depth * k) + 1
+        near = near[:max(n_probe, enough)]
         score = F.when(F.col("_list").isin([int(x) for x in near]),
                        V.dense_cosine(vec, [float(x) for x in q], unrolled))
         entries.append(F.when(score.isNotNull(), F.struct(F.lit(int(qid)).cast("bigint").alias("qid"),

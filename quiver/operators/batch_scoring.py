@@ -1,130 +1,90 @@
-"""Many search requests over one scan, with a vectorised partial top-k.
-
-Scoring every row against each of Q requests with per-row higher-order
-functions costs Q interpreted passes over each vector.  Here each task
-instead receives Arrow batches, scores them against all requests at once
-with one matrix product (dense) or byte-wise bit counts (binary), and keeps
-only each request's best ``k + slack`` rows seen by the task.  Nothing else
-leaves the task, so the shuffle carries at most ``Q * (k + slack)`` rows per
-task whatever the table size.
-
-The kept candidates are then re-scored in Spark with the canonical metric
-expressions (so reported scores are identical to single-request search) and
-cut to each request's exact top ``k`` with a per-request ``row_number``.
+"""Many search requests over one scan.
+
+Each task scores its rows against all requests at once, in blocks of Arrow
+columns, and keeps each request's best ``k`` rows by score and ids.  Sums run
+over the dimensions in order, with the same double arithmetic as the metric
+expressions of a single search, so both report the same scores and agree on
+ties and on rows that lie exactly on a bound.  The shuffle carries at most
+``k`` rows per request and task, and the plan does not grow with the requests.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import groupby
 from typing import Optional, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
+from ..functions.vectors import binary_is_valid, dense_is_valid
 from . import search as S
 
-SLACK = 8
-# Rows whose fast score lies within this distance of a cut-off are kept as
-# candidates; the canonical re-scoring decides them exactly.
-TOLERANCE = 1e-9
-
+BLOCK = 1 << 21     # scores held at once
 
-def _kernel(reqs: list, dim: int, code_bytes: int, keep_extra: int, n_ids: int):
-    """Build the per-partition function (a closure, shipped by value)."""
-    dense = [r for r in reqs if r["family"] == "dense"]
-    binary = [r for r in reqs if r["family"] == "binary"]
-    Qd = np.array([r["query"] for r in dense], dtype=np.float64).reshape(len(dense), dim)
-    qn = np.linalg.norm(Qd, axis=1) if len(dense) else np.zeros(0)
-    Qb = (np.unpackbits(np.array([np.frombuffer(r["query"], dtype=np.uint8) for r in binary]), axis=1)
-          if binary else np.zeros((0, code_bytes * 8), dtype=np.uint8))
-
-    def select(best, key, cols, k):
-        """Merge candidates (key plus column arrays, ids first) keeping the k
-        smallest by (key, ids)."""
-        if best is not None:
-            key = np.concatenate([best[0], key])
-            cols = [np.concatenate([a, b]) for a, b in zip(best[1], cols)]
-        order = np.lexsort(tuple(reversed(cols[:n_ids])) + (key,))[:k]
-        return key[order], [a[order] for a in cols]
-
-    def run(batches):
-        best = {r["rid"]: None for r in reqs}
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            ids = [pdf[f"_id{i}"].to_numpy() for i in range(n_ids)]
-            cat = pdf["_cat"].to_numpy(dtype=object)
-            carried = ids + [pdf["_dense"].to_numpy(dtype=object), pdf["_bin"].to_numpy(dtype=object), cat]
-            if dense:
-                valid = pdf["_dense_ok"].to_numpy(dtype=bool)
-                E = np.zeros((n, dim))
-                if valid.any():
-                    E[valid] = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["_dense"][valid]])
-                norms = np.linalg.norm(E, axis=1)
-                dots = E @ Qd.T
-                sq = (norms ** 2)[:, None] - 2 * dots + (qn ** 2)[None, :]
-                l2 = np.sqrt(np.maximum(sq, 0.0))
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    cos = dots / (norms[:, None] * qn[None, :])
-                for j, r in enumerate(dense):
-                    m = r["metric"]
-                    score = {"IP": dots[:, j], "L2": l2[:, j], "COSINE": cos[:, j]}[m]
-                    ok = valid & np.isfinite(score)
-                    if m == "COSINE":
-                        ok &= norms > 0
-                    ok &= _passes(r, score)
-                    if r["category"] is not None:
-                        ok &= cat == r["category"]
-                    idx = np.flatnonzero(ok)
-                    if len(idx):
-                        key = -score[idx] if m in ("COSINE", "IP") else score[idx]
-                        best[r["rid"]] = select(best[r["rid"]], key, [a[idx] for a in carried], r["k"] + keep_extra)
-            if binary:
-                bvalid = pdf["_bin_ok"].to_numpy(dtype=bool)
-                B = np.zeros((n, code_bytes), dtype=np.uint8)
-                if bvalid.any():
-                    B[bvalid] = np.stack([np.frombuffer(bytes(b), dtype=np.uint8) for b in pdf["_bin"][bvalid]])
-                bits = np.unpackbits(B, axis=1).astype(np.int32)
-                ones = bits.sum(axis=1)
-                inter = bits @ Qb.T.astype(np.int32)
-                union = ones[:, None] + Qb.sum(axis=1)[None, :] - inter
-                for j, r in enumerate(binary):
-                    if r["metric"] == "HAMMING":
-                        score = (union[:, j] - inter[:, j]).astype(np.float64)
-                    else:
-                        with np.errstate(divide="ignore", invalid="ignore"):
-                            score = np.where(union[:, j] == 0, 0.0, 1.0 - inter[:, j] / union[:, j])
-                    ok = bvalid & _passes(r, score)
-                    if r["category"] is not None:
-                        ok &= cat == r["category"]
-                    idx = np.flatnonzero(ok)
-                    if len(idx):
-                        best[r["rid"]] = select(best[r["rid"]], score[idx], [a[idx] for a in carried],
-                                                r["k"] + keep_extra)
-        rows = []
-        for rid, b in best.items():
-            if b is None:
-                continue
-            frame = {"_rid": np.full(len(b[0]), rid, dtype=np.int64)}
-            for i in range(n_ids):
-                frame[f"_id{i}"] = b[1][i]
-            frame["_dense"], frame["_bin"], frame["_cat"] = b[1][n_ids], b[1][n_ids + 1], b[1][n_ids + 2]
-            rows.append(pd.DataFrame(frame))
-        if rows:
-            yield pd.concat(rows, ignore_index=True)
 
-    def _passes(r, score):
-        lo, hi = r["lo"], r["hi"]
-        ok = np.ones(len(score), dtype=bool)
-        with np.errstate(invalid="ignore"):
-            if lo is not None:
-                ok &= score >= lo - TOLERANCE
-            if hi is not None:
-                ok &= score <= hi + TOLERANCE
-        return ok
+class RequestGroup:
+    """Requests of one metric, scored together."""
 
-    return run
+    def __init__(self, metric: str, requests: Sequence[S.Request], distance_threshold: Optional[float]):
+        self.metric, self.requests = metric, requests
+        self.column = "_bin" if metric in ("HAMMING", "JACCARD") else "_dense"
+        self.sign = -1.0 if S.HIGHER_IS_BETTER[metric] else 1.0
+        if self.column == "_bin":
+            self.queries = np.unpackbits(
+                np.array([np.frombuffer(bytes(r.bits), np.uint8) for r in requests]), axis=1).astype(np.float32)
+        else:
+            self.queries = np.array([[float(x) for x in r.dense] for r in requests])
+        if metric == "COSINE":
+            self.norms = np.array([math.sqrt(sum(float(x) * float(x) for x in r.dense)) for r in requests])
+            if not (np.isfinite(self.norms) & (self.norms > 0)).all():
+                raise ValueError("query vectors must have a finite, nonzero norm")
+        bounds = [_bounds(r, distance_threshold) for r in requests]
+        self.low = np.array([-np.inf if lo is None else lo for lo, _ in bounds])
+        self.high = np.array([np.inf if hi is None else hi for _, hi in bounds])
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """Score of every row for every request; NaN where there is none."""
+        if self.column == "_bin":
+            both = rows @ self.queries.T
+            either = rows.sum(axis=1)[:, None] + self.queries.sum(axis=1) - both
+            if self.metric == "HAMMING":
+                return (either - both).astype(float)
+            return np.where(either == 0, 0.0, 1.0 - both.astype(float) / np.maximum(either, 1))
+        total, squares = np.zeros((len(rows), len(self.queries))), np.zeros(len(rows))
+        for x, q in zip(rows.T, self.queries.T):
+            term = x[:, None] - q if self.metric == "L2" else x[:, None] * q
+            total += term * term if self.metric == "L2" else term
+            squares += x * x
+        if self.metric == "L2":
+            return np.sqrt(total)
+        if self.metric == "IP":
+            return total
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(squares[:, None] > 0, total / (np.sqrt(squares)[:, None] * self.norms), np.nan)
+
+    def blocks(self, batch: pa.RecordBatch):
+        """(row numbers, scores, whether each score qualifies), block by block."""
+        column = batch.column(batch.schema.get_field_index(self.column))
+        valid = np.flatnonzero(column.is_valid().to_numpy(zero_copy_only=False))
+        step = max(1, BLOCK // len(self.requests))
+        for start in range(0, len(valid), step):
+            places = valid[start:start + step]
+            values = column.take(pa.array(places))
+            if self.column == "_bin":
+                data = np.frombuffer(b"".join(values.to_pylist()), np.uint8).reshape(len(places), -1)
+                rows = np.unpackbits(data, axis=1).astype(np.float32)
+            else:
+                rows = values.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(places), -1)
+            scores = self.scores(rows)
+            hit = (scores >= self.low) & (scores <= self.high)
+            for category in {r.category for r in self.requests} - {None}:
+                inside = pc.fill_null(pc.equal(batch.column(batch.schema.get_field_index("_cat")), category), False)
+                inside = inside.to_numpy(zero_copy_only=False)[places]
+                hit[:, [r.category == category for r in self.requests]] &= inside[:, None]
+            yield places, scores, hit
 
 
 def _bounds(r: S.Request, distance_threshold: Optional[float]):
@@ -146,6 +106,45 @@ def _bounds(r: S.Request, distance_threshold: Optional[float]):
     return (bound, None) if higher else (None, bound)
 
 
+def _groups(requests: Sequence[S.Request], distance_threshold: Optional[float]) -> list[RequestGroup]:
+    by_metric = sorted(requests, key=lambda r: r.metric)
+    return [RequestGroup(metric, list(some), distance_threshold)
+            for metric, some in groupby(by_metric, key=lambda r: r.metric)]
+
+
+def _best_rows(groups: list[RequestGroup], ids: list[str]):
+    """The task that keeps each request's best rows."""
+    order = [(name, "ascending") for name in ["_key", *ids]]
+
+    def run(batches):
+        best: dict[int, pa.Table] = {}
+        worst = [np.full(len(g.requests), np.inf) for g in groups]
+        for batch in batches:
+            for group, limit in zip(groups, worst):
+                for places, scores, hit in group.blocks(batch):
+                    keys = group.sign * scores
+                    hit &= keys <= limit
+                    for j in np.flatnonzero(hit.any(axis=0)):
+                        request, rows = group.requests[j], np.flatnonzero(hit[:, j])
+                        k = int(request.k)
+                        if len(rows) > k:       # ties with the k-th stay
+                            rows = rows[keys[rows, j] <= np.partition(keys[rows, j], k - 1)[k - 1]]
+                        found = pa.table(
+                            {"_rid": np.full(len(rows), int(request.request_id)), "_k": np.full(len(rows), k),
+                             "_key": keys[rows, j], "_score": scores[rows, j],
+                             **{name: batch.column(i).take(pa.array(places[rows])) for i, name in enumerate(ids)}})
+                        if request.request_id in best:
+                            found = pa.concat_tables([best[request.request_id], found])
+                        first = pc.sort_indices(found, sort_keys=order, null_placement="at_start")[:k]
+                        best[request.request_id] = found = found.take(first)
+                        if len(found) == k:
+                            limit[j] = found.column("_key")[-1].as_py()
+        for found in best.values():
+            yield from found.combine_chunks().to_batches()
+
+    return run
+
+
 def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str = "embedding",
                  binary_col: str = "bin_code", category_col: str = "category",
                  id_cols: Sequence[str] = ("pk",), knn_distance_threshold: Optional[float] = None,
@@ -160,131 +159,40 @@ def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str
     """
     if not requests:
         raise ValueError("no requests")
-    if len(requests) > S.MAX_BATCH_QUERIES:
-        raise ValueError("too many requests for one batch")
-    reqs = []
-    for r in requests:
-        family = "binary" if r.metric in ("HAMMING", "JACCARD") else "dense"
-        query = bytes(r.bits) if family == "binary" else [float(x) for x in r.dense]
-        lo, hi = _bounds(r, knn_distance_threshold)
-        reqs.append({"rid": int(r.request_id), "family": family, "metric": r.metric, "k": int(r.k),
-                     "category": r.category, "query": query, "lo": lo, "hi": hi})
-    from ..functions.vectors import binary_is_valid, dense_is_valid
-    ids = [F.col(c).alias(f"_id{i}") for i, c in enumerate(id_cols)]
-    slim = df.select(*ids, F.col(category_col).alias("_cat"),
+    ids = [f"_id{i}" for i in range(len(id_cols))]
+    slim = df.select(*[F.col(c).alias(i) for c, i in zip(id_cols, ids)], F.col(category_col).alias("_cat"),
                      F.when(dense_is_valid(dense_col, dim), F.col(dense_col)).alias("_dense"),
-                     dense_is_valid(dense_col, dim).alias("_dense_ok"),
-                     F.when(binary_is_valid(binary_col, code_bytes), F.col(binary_col)).alias("_bin"),
-                     binary_is_valid(binary_col, code_bytes).alias("_bin_ok"))
-    out_schema = T.StructType([T.StructField("_rid", T.LongType())] +
-                              [T.StructField(f"_id{i}", df.schema[c].dataType) for i, c in enumerate(id_cols)] +
-                              [T.StructField("_dense", df.schema[dense_col].dataType),
-                               T.StructField("_bin", T.BinaryType()),
-                               T.StructField("_cat", df.schema[category_col].dataType)])
-    # Candidates carry their own vectors, so repeated rows stay separate.
-    joined = slim.mapInPandas(_kernel(reqs, dim, code_bytes, SLACK, len(id_cols)), out_schema)
-    score = F.lit(None).cast("double")
-    keep = F.lit(False)
-    for r in requests:
-        family = "binary" if r.metric in ("HAMMING", "JACCARD") else "dense"
-        col = "_bin" if family == "binary" else "_dense"
-        query = r.bits if family == "binary" else r.dense
-        sc = S.score_column(r.metric, family, col, query, unrolled=False).cast("double")
-        lo, hi = _bounds(r, knn_distance_threshold)
-        ok = sc.isNotNull()
-        if lo is not None:
-            ok = ok & (sc >= F.lit(float(lo)))
-        if hi is not None:
-            ok = ok & (sc <= F.lit(float(hi)))
-        if r.category is not None:
-            ok = ok & (F.col("_cat") == F.lit(r.category))
-        is_r = F.col("_rid") == F.lit(int(r.request_id))
-        score = F.when(is_r, sc).otherwise(score)
-        keep = F.when(is_r, ok).otherwise(keep)
-    higher = F.create_map(*[x for r in requests for x in (F.lit(int(r.request_id)),
-                                                          F.lit(S.HIGHER_IS_BETTER[r.metric]))])
-    scored = joined.withColumn(score_col, score).where(keep)
-    key = F.when(F.element_at(higher, F.col("_rid")), -F.col(score_col)).otherwise(F.col(score_col))
-    k_max = max(int(r.k) for r in requests)
-    ks = F.create_map(*[x for r in requests for x in (F.lit(int(r.request_id)), F.lit(int(r.k)))])
-    w = Window.partitionBy("_rid").orderBy(key.asc(), *[F.col(f"_id{i}").asc() for i in range(len(id_cols))])
-    ranked = scored.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k_max)
-    return (ranked.where(F.col(rank_col) <= F.element_at(ks, F.col("_rid")))
+                     F.when(binary_is_valid(binary_col, code_bytes), F.col(binary_col)).alias("_bin"))
+    schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("_k", T.LongType()),
+                           T.StructField("_key", T.DoubleType()), T.StructField("_score", T.DoubleType()),
+                           *[T.StructField(i, df.schema[c].dataType) for c, i in zip(id_cols, ids)]])
+    found = slim.mapInArrow(_best_rows(_groups(requests, knn_distance_threshold), ids), schema)
+    place = F.row_number().over(Window.partitionBy("_rid").orderBy("_key", *ids))
+    return (found.withColumn(rank_col, place).where(F.col(rank_col) <= F.col("_k"))
             .select(F.col("_rid").alias(request_col), rank_col,
-                    *[F.col(f"_id{i}").alias(c) for i, c in enumerate(id_cols)], score_col))
-
-
-def _count_kernel(reqs: list, dim: int):
-    """Per task and request: rows clearly inside the bound (counted) and rows
-    within TOLERANCE of it (emitted for exact re-scoring)."""
-    Qd = np.array([r["query"] for r in reqs], dtype=np.float64).reshape(len(reqs), dim)
-    qn = np.linalg.norm(Qd, axis=1)
-
-    def run(batches):
-        certain = np.zeros(len(reqs), dtype=np.int64)
-        for pdf in batches:
-            n = len(pdf)
-            if n == 0:
-                continue
-            valid = pdf["_dense_ok"].to_numpy(dtype=bool)
-            if not valid.any():
-                continue
-            vecs = pdf["_dense"][valid]
-            E = np.stack([np.asarray(v, dtype=np.float64) for v in vecs])
-            norms = np.linalg.norm(E, axis=1)
-            dots = E @ Qd.T
-            l2 = np.sqrt(np.maximum((norms ** 2)[:, None] - 2 * dots + (qn ** 2)[None, :], 0.0))
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cos = dots / (norms[:, None] * qn[None, :])
-            border_rows = []
-            for j, r in enumerate(reqs):
-                score = {"IP": dots[:, j], "L2": l2[:, j], "COSINE": cos[:, j]}[r["metric"]]
-                usable = np.isfinite(score) & ((norms > 0) if r["metric"] == "COSINE" else True)
-                lo, hi = r["lo"], r["hi"]
-                if lo is None and hi is None:
-                    certain[j] += int(usable.sum())
-                    continue
-                bound = lo if lo is not None else hi
-                sign = 1.0 if lo is not None else -1.0
-                margin = sign * (score - bound)
-                certain[j] += int((usable & (margin > TOLERANCE)).sum())
-                near = np.flatnonzero(usable & (np.abs(margin) <= TOLERANCE))
-                if len(near):
-                    border_rows.append(pd.DataFrame({"_rid": np.full(len(near), r["rid"], dtype=np.int64),
-                                                     "_n": np.zeros(len(near), dtype=np.int64),
-                                                     "_dense": vecs.to_numpy(dtype=object)[near]}))
-            for b in border_rows:
-                yield b
-        yield pd.DataFrame({"_rid": np.array([r["rid"] for r in reqs], dtype=np.int64), "_n": certain,
-                            "_dense": [None] * len(reqs)})
-
-    return run
+                    *[F.col(i).alias(c) for c, i in zip(id_cols, ids)], F.col("_score").alias(score_col)))
 
 
 def count_range_hits(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str = "embedding",
                      dim: int = 64) -> DataFrame:
     """Exact uncapped hit count of each dense RANGE request, in one scan:
     ``(probe_id, metric, hit_count, returned_count)``."""
-    from ..functions.vectors import dense_is_valid
-    reqs = []
-    for r in requests:
-        lo, hi = _bounds(r, None)
-        reqs.append({"rid": int(r.request_id), "metric": r.metric, "query": [float(x) for x in r.dense],
-                     "lo": lo, "hi": hi})
-    slim = df.select(F.when(dense_is_valid(dense_col, dim), F.col(dense_col)).alias("_dense"),
-                     dense_is_valid(dense_col, dim).alias("_dense_ok"))
-    schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("_n", T.LongType()),
-                           T.StructField("_dense", df.schema[dense_col].dataType)])
-    parts = slim.mapInPandas(_count_kernel(reqs, dim), schema)
-    exact = F.lit(0)
-    for r in requests:
-        sc = S.score_column(r.metric, "dense", "_dense", r.dense, unrolled=False)
-        ok = S.passes(r.metric, "RANGE", sc, radius=r.radius)
-        exact = F.when(F.col("_rid") == F.lit(int(r.request_id)), F.when(ok, 1).otherwise(0)).otherwise(exact)
-    counted = parts.withColumn("_hit", F.when(F.col("_dense").isNull(), F.col("_n")).otherwise(exact))
-    totals = counted.groupBy("_rid").agg(F.sum("_hit").cast("bigint").alias("hit_count"))
-    meta = F.create_map(*[x for r in requests for x in (F.lit(int(r.request_id)), F.struct(
-        F.lit(r.metric).alias("metric"), F.lit(int(r.k)).alias("k")))])
-    info = F.element_at(meta, F.col("_rid"))
-    return totals.select(F.col("_rid").alias("probe_id"), info["metric"].alias("metric"), "hit_count",
-                         F.least(F.col("hit_count"), info["k"].cast("bigint")).alias("returned_count"))
+    groups = _groups([S.Request(r.request_id, r.search_type, r.metric, r.k, r.radius, dense=r.dense)
+                      for r in requests], None)
+
+    def run(batches):
+        counts = [np.zeros(len(g.requests), np.int64) for g in groups]
+        for batch in batches:
+            for group, count in zip(groups, counts):
+                for _, _, hit in group.blocks(batch):
+                    count += hit.sum(axis=0)
+        for group, count in zip(groups, counts):
+            yield pa.RecordBatch.from_pydict({
+                "probe_id": np.array([int(r.request_id) for r in group.requests]),
+                "metric": [group.metric] * len(count),
+                "k": np.array([int(r.k) for r in group.requests]), "n": count})
+
+    vectors = df.select(F.when(dense_is_valid(dense_col, dim), F.col(dense_col)).alias("_dense"))
+    return (vectors.mapInArrow(run, "probe_id bigint, metric string, k bigint, n bigint")
+            .groupBy("probe_id", "metric", "k").agg(F.sum("n").alias("hit_count"))
+            .select("probe_id", "metric", "hit_count", F.least("hit_count", "k").alias("returned_count")))

@@ -42,8 +42,10 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
 
 
 def set_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Point both the SQL setting and the context at ``path``."""
-    spark.conf.set("spark.checkpoint.dir", path)
+    """Point both the SQL setting and the context at ``path``.  A session
+    launched with the setting keeps it."""
+    if spark.conf.get("spark.checkpoint.dir", None) is None:
+        spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
 
 

@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from ..operators.ingest import Limits, accepted_lines, check_lines, rejected_lines
 from . import collection as C
 
-# Line numbers below 2**24 per file keep versions ordered by (file, line).
-LINE_BITS = 24
-
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
@@ -36,16 +33,21 @@ def _max_version(df: DataFrame) -> int:
     return int(row["m"]) if row["m"] is not None else 0
 
 
+def in_file_order(lines: DataFrame, column: str) -> DataFrame:
+    """``lines`` with a ``column`` that numbers them by (file_name, line_no).
+
+    A file's numbers start after the last line of the file before it, whatever
+    the lengths.  Only one row per file is ordered in one place."""
+    files = lines.groupBy("file_name").agg(F.max("line_no").alias("_last"))
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.select("file_name", F.coalesce(F.sum(F.col("_last") + 1).over(before), F.lit(0)).alias("_before"))
+    return lines.join(files, "file_name").withColumn(column, F.col("_before") + F.col("line_no")).drop("_before")
+
+
 def versioned(accepted: DataFrame, base: int) -> DataFrame:
-    """Versions ``base + file_rank << LINE_BITS + line_no``: newer than
-    ``base`` and ordered by (file_name, line_no).  The ranking runs over the
-    distinct file names of the load only."""
-    files = accepted.select("file_name").distinct()
-    ranked = files.withColumn("_file_rank", F.dense_rank().over(Window.orderBy("file_name")))
-    return (accepted.join(ranked, "file_name")
-            .withColumn("timestamp", (F.lit(int(base)) + F.shiftleft(F.col("_file_rank").cast("bigint"), LINE_BITS)
-                                      + F.col("line_no")).cast("bigint"))
-            .drop("_file_rank"))
+    """Versions newer than ``base``, ordered by (file_name, line_no)."""
+    return in_file_order(accepted, "timestamp").withColumn(
+        "timestamp", (F.col("timestamp") + F.lit(int(base) + 1)).cast("bigint"))
 
 
 BATCH = "_batch"

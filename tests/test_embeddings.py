@@ -106,12 +106,14 @@ def test_knn_vote_matches_brute_force(spark, scale):
         assert want
 
 
-def test_ivf_recall(spark, sf001):
-    res = ej.approx_knn_cosine(spark, sf001).collect()
-    rows, pdf, X = _live(spark, sf001)
+@pytest.mark.parametrize("scale", ["sf0001", "sf001"])
+def test_ivf_recall(spark, scale, request):
+    folder = request.getfixturevalue(scale)
+    res = ej.approx_knn_cosine(spark, folder).collect()
+    rows, pdf, X = _live(spark, folder)
     U = X / np.linalg.norm(X, axis=1, keepdims=True)
     pk = pdf.pk.to_numpy()
-    probes = tables(spark, sf001).probes.where("search_type = 'KNN' AND metric = 'COSINE'").collect()
+    probes = tables(spark, folder).probes.where("search_type = 'KNN' AND metric = 'COSINE'").collect()
     recalls = []
     for p in probes:
         q = np.asarray(p.dense, dtype=np.float64)
