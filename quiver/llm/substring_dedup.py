@@ -13,7 +13,7 @@ strings mostly share one, so a document is a short list of anchors.
    smallest key has it first.
 3. The byte ranges found go back to their documents and are cut out.
 
-An anchor in more than ``CROWD`` documents would fill one task.  Its equal
+An anchor found in more than ``CROWD`` places would fill one task.  Its equal
 surroundings are combined before they are shuffled, and the strings in those
 that differ are grouped by themselves, so no task holds a whole crowd.
 
@@ -38,7 +38,7 @@ from quiver.llm.suffix_sort import sort_suffixes
 
 LENGTH = 50
 GRAM = 20
-CROWD = 10_000          # documents whose strings at one anchor are sorted in one task
+CROWD = 10_000          # places of one anchor whose strings are sorted in one task
 BLOCK = 1 << 22         # bytes hashed at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -89,7 +89,7 @@ def _anchor_batches(batches):
     for batch in batches:
         for start in range(0, batch.num_rows, 256):
             part = batch.slice(start, 256)
-            lists = [np.unique(anchors(_body(t))[0]) for t in part.column(1)]
+            lists = [anchors(_body(t))[0] for t in part.column(1)]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(lists, pa.list_(pa.int64()))],
                                              ["doc_id", "anchors"])
 
@@ -239,13 +239,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """Each document with the bytes that are ``kept`` and counts of the rest."""
     docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     same = Window.partitionBy("anchor")
-    crowded = F.count("*").over(same) > crowd
     shared = stored(docs.mapInArrow(_anchor_batches, "doc_id long, anchors array<long>")
               .select("doc_id", F.explode("anchors").alias("anchor"))
               .withColumn("several", F.min("doc_id").over(same) < F.max("doc_id").over(same))
-              .withColumn("crowded", crowded)
+              .withColumn("crowded", F.count("*").over(same) > crowd)
               .where("several").groupBy("doc_id", "crowded")
-              .agg(F.collect_list("anchor").alias("anchors")), "anchors")
+              .agg(F.collect_set("anchor").alias("anchors")), "anchors")
     packed = docs.mapInArrow(_pack_batches, "doc_id long, body binary")
 
     def contexts(anchors_of: DataFrame) -> DataFrame:
