@@ -24,7 +24,7 @@ removed.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -108,19 +108,32 @@ def _pack_batches(batches):
 
 
 def _context_batches(batches):
-    """The bytes around each shared anchor of a document."""
+    """The bytes around each shared anchor of a document, many documents to a
+    batch."""
     unpack = zstandard.ZstdDecompressor().decompress
+
+    def joined(rows):
+        anchor, doc, start, context = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(column)) for column in (anchor, doc, start)]
+            + [pa.array(list(chain.from_iterable(context)), pa.binary())],
+            ["anchor", "doc_id", "start", "context"])
+
     for batch in batches:
+        rows, size = [], 0
         for doc, body, shared in zip(*batch.columns, strict=True):
             body = unpack(body.as_py())
             hashes, first, last = anchors(body)
             keep = np.isin(hashes, shared.values.to_numpy())
             first, last = first[keep], last[keep]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[keep]), pa.array(np.full(len(first), doc.as_py(), np.int64)),
-                 pa.array(first), pa.array([body[a:b + LENGTH] for a, b in
-                                            zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
-                ["anchor", "doc_id", "start", "context"])
+            rows.append((hashes[keep], np.full(len(first), doc.as_py(), np.int64), first,
+                         [body[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]))
+            size += len(body)
+            if size >= BLOCK // 4:
+                yield joined(rows)
+                rows, size = [], 0
+        if rows:
+            yield joined(rows)
 
 
 def earlier_strings(contexts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray, ...]:
