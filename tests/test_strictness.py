@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from quiver.functions.json_fields import is_number_by_index, is_object_text, parse
 from quiver.operators.ranking import global_rank
 from quiver.operators.skew import row_digest
+from quiver.sinks.loader import versioned
 
 
 def test_text_after_a_json_object_is_rejected(spark):
@@ -36,3 +37,11 @@ def test_objects_with_all_indices_are_checked(spark):
     texts = [(terms, True), ('{"1": 2}', True), ("{}", True), ('{"a": 1}', False), ('{"1": "x"}', False)]
     rows = spark.createDataFrame(texts, "t string, ok boolean")
     assert rows.where(is_number_by_index(parse("t")) != F.col("ok")).count() == 0
+
+
+def test_lines_of_very_long_files_keep_their_own_versions(spark):
+    lines = spark.createDataFrame([("a", 1), ("a", (1 << 24) + 1), ("b", 1), ("b", 2)],
+                                  "file_name string, line_no long")
+    rows = versioned(lines, base=100).orderBy("file_name", "line_no").collect()
+    versions = [r.timestamp for r in rows]
+    assert versions == sorted(set(versions)) and versions[0] > 100
