@@ -5,23 +5,27 @@ training every labelled text that names a group is repeated with the group's
 term swapped for another one, and the difference between the two scores is
 penalised, so a neutral mention raises no score.
 
-Word counts over all labelled texts, and the scoring of every text, are
-DataFrame expressions; only the word sets of at most ``TRAIN_ROWS`` labelled
-texts, cut down to the chosen vocabulary, reach the driver.  Null and empty
-texts get the score of a text with none of these words.  Without labels of both
-kinds every score is the share of toxic labels, or zero.
+All labelled texts count in the fit.  Texts with the same label and the same
+words of the vocabulary are one row with a count, and each Newton step sums
+slopes over these rows where they lie, so the driver holds one matrix of the
+vocabulary's size however many texts there are.  Null and empty texts get the
+score of a text with none of these words.  Without labels of both kinds every
+score is the share of toxic labels, or zero.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiver.llm.storage import stored
 from quiver.llm.text import let, text_of
 
 VOCABULARY = 256        # words with a weight
-TRAIN_ROWS = 50_000     # labelled texts used for fitting, at most
 THRESHOLD = 0.7
 SWAP_PENALTY = 10.0
 RIDGE = 0.05
@@ -67,26 +71,59 @@ def swapped(presence: np.ndarray, vocabulary: list[str]) -> np.ndarray:
     return out
 
 
-def fit_weights(presence: np.ndarray, labels: np.ndarray, vocabulary: list[str],
-                swap_penalty: float = SWAP_PENALTY, ridge: float = RIDGE) -> tuple[np.ndarray, float]:
-    """Weights and intercept by Newton steps on the penalised log-likelihood."""
+def slopes(presence: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+           weights: np.ndarray) -> np.ndarray:
+    """Gradient (first row) and curvature of the log-loss; the intercept is last."""
     rows = np.hstack([presence, np.ones((len(presence), 1))])
-    change = presence - swapped(presence, vocabulary)
-    change = np.hstack([change[change.any(axis=1)], np.zeros((change.any(axis=1).sum(), 1))])
-    fixed = swap_penalty * change.T @ change + ridge * np.diag([1.0] * presence.shape[1] + [1e-6])
-    weights = np.zeros(rows.shape[1])
+    score = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+    return np.vstack([(counts * (score - labels)) @ rows,
+                      (rows * (counts * score * (1 - score))[:, None]).T @ rows])
+
+
+def newton(slopes_at: Callable[[np.ndarray], np.ndarray], vocabulary: list[str],
+           swap_penalty: float = SWAP_PENALTY, ridge: float = RIDGE) -> tuple[np.ndarray, float]:
+    """Weights and intercept by Newton steps on the penalised log-likelihood."""
+    weights, one = np.zeros(len(vocabulary) + 1), np.eye(len(vocabulary))
+    sums, change = slopes_at(weights), one - swapped(one, vocabulary)
+    # With all weights at zero the curvature is a quarter of the words' joint counts.
+    fixed = ridge * np.diag([1.0] * len(vocabulary) + [1e-6])
+    fixed[:-1, :-1] += swap_penalty * change.T @ (4 * sums[1:-1, :-1]) @ change
     for _ in range(50):
-        score = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        gradient = rows.T @ (score - labels) + fixed @ weights
-        step = np.linalg.solve((rows * (score * (1 - score))[:, None]).T @ rows + fixed, gradient)
+        step = np.linalg.solve(sums[1:] + fixed, sums[0] + fixed @ weights)
         weights -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-8:
             break
+        sums = slopes_at(weights)
     return weights[:-1], float(weights[-1])
 
 
-def fit(labelled: DataFrame, vocabulary_size: int = VOCABULARY,
-        train_rows: int = TRAIN_ROWS) -> tuple[dict[str, float], float]:
+def fit_weights(presence: np.ndarray, labels: np.ndarray, vocabulary: list[str],
+                swap_penalty: float = SWAP_PENALTY, ridge: float = RIDGE) -> tuple[np.ndarray, float]:
+    """Weights and intercept from texts in memory, one row each."""
+    return newton(lambda weights: slopes(presence, labels, np.ones(len(labels)), weights),
+                  vocabulary, swap_penalty, ridge)
+
+
+def summed_slopes(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """``slopes`` over a table of label, places in the vocabulary and count."""
+    size = len(weights)
+
+    def run(batches):
+        total = np.zeros((size + 1, size))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                labels, places, counts = batch.slice(start, 4096).columns
+                presence = np.zeros((len(labels), size - 1))
+                presence[np.repeat(np.arange(len(labels)), places.value_lengths().to_numpy()),
+                         places.flatten().to_numpy()] = 1
+                total += slopes(presence, labels.to_numpy(), counts.to_numpy(), weights)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    parts = rows.select("label", "places", "count").mapInArrow(run, "sums binary").rdd
+    return parts.map(lambda part: np.frombuffer(part.sums)).treeReduce(np.add).reshape(size + 1, size)
+
+
+def fit(labelled: DataFrame, vocabulary_size: int = VOCABULARY) -> tuple[dict[str, float], float]:
     """Word weights and intercept from rows with ``text`` and a 0/1 ``label``."""
     labelled = labelled.where("label IN (0, 1)").select(
         F.col("label").cast("int").alias("label"), distinct_words(F.col("text")).alias("words"))
@@ -94,17 +131,14 @@ def fit(labelled: DataFrame, vocabulary_size: int = VOCABULARY,
     words = [w for w in telling_words(labelled, vocabulary_size) if w not in terms] + terms
     places = F.transform(F.array_intersect("words", F.lit(words)),
                          lambda w: F.array_position(F.lit(words), w).cast("int") - 1)
-    rows = (labelled.select("label", places.alias("places"))
-            .orderBy(F.xxhash64("places", "label")).limit(train_rows).collect())
-    labels = np.array([r.label for r in rows], float)
-    if len(set(labels)) < 2:
-        share = float(np.clip(labels.mean() if len(labels) else 0, 1e-9, 1 - 1e-9))
+    rows = stored(labelled.groupBy("label", F.array_sort(places).alias("places")).count(), "labelled-words")
+    texts = {r.label: r.texts for r in rows.groupBy("label").agg(F.sum("count").alias("texts")).collect()}
+    if len(texts) < 2:
+        share = float(np.clip(1 in texts, 1e-9, 1 - 1e-9))
         return {}, float(np.log(share / (1 - share)))
-    presence = np.zeros((len(rows), len(words)))
-    for i, row in enumerate(rows):
-        presence[i, row.places] = 1
-    weights, intercept = fit_weights(presence, labels, words)
-    return dict(zip(words, map(float, weights), strict=True)), intercept
+    weights, intercept = newton(lambda at: summed_slopes(rows, at), words)
+    # Sums differ in their last bits with the order of the tasks.
+    return dict(zip(words, weights.round(9).tolist(), strict=True)), round(intercept, 9)
 
 
 def toxicity_score(text: Column, weights: dict[str, float], intercept: float) -> Column:

@@ -186,6 +186,16 @@ def test_swap_penalty_lowers_weight_of_group_terms():
     assert fair[0] > 1
 
 
+def test_toxicity_fit_counts_every_labelled_text(spark):
+    labelled = spark.range(120_000).selectExpr(
+        "IF(id % 10 < 3, 'horrid day', 'fine day') AS text",
+        "CAST(IF(id % 10 < 3, id % 7 < 5, id % 7 < 1) AS int) AS label")
+    score = toxicity.toxicity_score(F.col("text"), *toxicity.fit(labelled))
+    scored = labelled.groupBy("text").agg(F.avg(score).alias("score"), F.avg("label").alias("share"))
+    for row in scored.collect():
+        assert row.score == pytest.approx(row.share, abs=1e-3)
+
+
 def test_factorisation_machine_sums_all_pairs():
     model = quality_model.FactorisationMachine(6, rank=3)
     x = np.random.default_rng(4).random((1, 6))
