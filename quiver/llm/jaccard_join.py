@@ -7,7 +7,8 @@ its part of a pair's overlap alone, and the parts are summed per pair.
 Three exact bounds keep the candidates few.  A document that links may lack only
 a small share of its n-grams in the other one, so
 
-* among any ``2 * lack + 1`` of its n-grams, more than half occur elsewhere;
+* of its ``2 * lack + 2`` n-grams with the least hashes, more than ``lack`` are
+  among those of the other one too, for any ``percent`` above 50;
 * the first ``lack + 1`` n-grams in order of rarity hold one that both have;
 * n-grams found nowhere else count against both sizes.
 
@@ -45,7 +46,8 @@ def lacking(size: Column, percent: int) -> Column:
 
 
 def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """Keys of documents whose first n-grams mostly occur in others too."""
+    """Keys of documents with more than ``lack`` of their first n-grams among the
+    first of others."""
     parts = sets.where("n > 0").select("doc_id", "lack", F.explode("first").alias("gram"))
     shared = parts.groupBy("gram").count().where("count > 1").select("gram")
     return (parts.join(shared, "gram").groupBy("doc_id", "lack").count()
@@ -133,7 +135,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
         docs.select("doc_id", ngram_set(F.col("text"), width).alias("grams"))
         .select("doc_id", size.alias("n"), lacking(size, percent).alias("lack"),
                 F.xxhash64("grams").alias("mark"), F.xxhash64(F.lit(1), "grams").alias("mark2"),
-                F.slice("grams", F.lit(1), 2 * lacking(size, percent) + 1).alias("first")),
+                F.slice("grams", F.lit(1), 2 * lacking(size, percent) + 2).alias("first")),
         "ngram-marks")
     same = ["n", "mark", "mark2"]
     members = sets.select("doc_id", *same)

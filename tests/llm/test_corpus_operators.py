@@ -33,6 +33,9 @@ def texts():
             base.replace("the", "The"), *(base + f" end{i}" for i in range(6)), sentence(r, 4000),
             "#* | <x> " * 30, "same line\n" * 40]
     rows += [f"{sentence(r, 40)} {passage} {sentence(r, 30)}" for _ in range(12)]
+    for n in (12, 9):                           # short texts, with and without their last word
+        words = [f"w{n}-{i}" for i in range(n)]
+        rows += [" ".join(words), " ".join(words[:-1])]
     return dict(enumerate(rows, 1))
 
 
