@@ -7,6 +7,8 @@ lost executor repeats part of one stage only.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +26,42 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return verdicts.withColumn("kept", F.col("kept") & placed).where("kept").select("row.*")
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row`` number each, in the order of ``doc_id``.
+
+    Stages decide by this number, since a ``doc_id`` may be null or repeated.
+    The rows are stored with it, so it is the same wherever it is used, and it
+    does not depend on how many tasks there are.
+    """
+    docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+                  .withColumn("row", F.monotonically_increasing_id()), "numbered")
+    task = F.shiftright("row", 33).cast("int")      # the bits below count the task's rows
+    sizes = dict(docs.groupBy(task.alias("task")).count().collect())
+    before = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
+    return docs.withColumn("row", F.get(F.lit(before), task)
+                           + F.col("row").bitwiseAND(F.lit((1 << 33) - 1)))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = exact_dedup.exact_duplicates(rows, key="row").where("kept").select("row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group that shares most of its five-word runs."""
-    kept = (jaccard_join.near_duplicates(docs).where("doc_id <=> component_id")
-            .select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi")
+    rows = numbered(docs)
+    kept = jaccard_join.near_duplicates(rows, key="row").where("row = component_id").select("row")
+    return rows.join(kept, "row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Each document as often as the mix takes it, or not at all."""
-    copies = (mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-              .where("copies > 0"))
-    return (docs.join(copies, "doc_id")
+    rows = numbered(docs)
+    copies = (mixing.mix(rows, key="row").where("copies > 0")
+              .select("row", F.col("copies").cast("int").alias("copies")))
+    return (rows.join(copies, "row")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(docs.columns))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quiver.llm import (exact_dedup, jaccard_join, mixing, packed_ids, pieces, quality_model,
                         quality_rules, substring_dedup, toxicity, warc)
 from quiver.llm.suffix_sort import sort_suffixes
@@ -220,9 +221,24 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs, texts):
     assert toxicity.fit(labelled.limit(0))[0] == {}
 
 
+def test_stages_keep_documents_without_a_key(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "a  b"), (1, "a b"), (None, "c"), (2, "d"), (2, "e"), (3, "e"), (None, long),
+            (None, long + " end")]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    single = corpus_pipeline.drop_copies(spark, docs, "")
+    assert sorted(r.text for r in single.collect()) == ["a  b", "c", "d", "e", long, long + " end"]
+    apart = corpus_pipeline.drop_near_copies(spark, single, "")
+    texts = sorted(r.text for r in apart.collect())
+    assert texts[:4] == ["a  b", "c", "d", "e"] and len(texts) == 5
+    mixed = corpus_pipeline.mix_sources(spark, apart, "")
+    assert mixed.columns == docs.columns
+    assert mixed.where("doc_id IS NULL").count() > 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (quality_rules.apply_rules(none), exact_dedup.exact_duplicates(none),
                    jaccard_join.near_duplicates(none), substring_dedup.remove_repeats(none),
-                   mixing.mix(none)):
+                   mixing.mix(none), corpus_pipeline.numbered(none)):
         assert result.count() == 0
