@@ -107,10 +107,13 @@ def _feature_batches(batches):
 
 
 def fit(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> FactorisationMachine:
-    """A model from rows with ``text`` and a 0/1 ``label``."""
-    sample = (labelled.where("label IN (0, 1)")
+    """A model from rows with ``text`` and a 0/1 ``label``.
+
+    Rows are drawn by a hash of all their columns.  With a key among these,
+    copies of a text are drawn one by one, in proportion to their number.
+    """
+    sample = (labelled.where("label IN (0, 1)").orderBy(F.xxhash64(*labelled.columns)).limit(train_rows)
               .select(F.col("label").cast("int").alias("label"), F.col("text").cast("string").alias("text"))
-              .orderBy(F.xxhash64("text")).limit(train_rows)
               .mapInArrow(_feature_batches, "label int, row binary").toPandas())
     model, labels = FactorisationMachine(BUCKETS + STRUCTURE), sample.label.to_numpy(float)
     if len(set(labels)) < 2:
@@ -141,7 +144,7 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables}/labels.parquet").select(
         "doc_id", F.col("quality").alias("label"))
     hold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit(docs.join(labels.where(~hold), "doc_id").select("text", "label"))
+    model = fit(docs.join(labels.where(~hold), "doc_id").select("doc_id", "text", "label"))
     return quality_score(docs, model).select(
         "doc_id", hold.alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

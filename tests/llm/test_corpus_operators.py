@@ -221,6 +221,16 @@ def test_classifiers_learn_and_take_odd_rows(spark, docs, texts):
     assert toxicity.fit(labelled.limit(0))[0] == {}
 
 
+def test_quality_sample_draws_copies_one_by_one(spark):
+    texts = spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "1 AS label")
+    first = texts.orderBy(F.xxhash64("text")).first().text
+    copies = spark.range(1000, 2000).select(F.col("id").alias("doc_id"), F.lit(first).alias("text"),
+                                            F.lit(0).alias("label"))
+    others = texts.where(F.col("text") != first)
+    model = quality_model.fit(others.union(copies), train_rows=200)
+    assert model.values[1].any()                # all weights are zero when only one label is drawn
+
+
 def test_stages_keep_documents_without_a_key(spark):
     long = " ".join(f"w{i}" for i in range(60))
     rows = [(None, "a  b"), (1, "a b"), (None, "c"), (2, "d"), (2, "e"), (3, "e"), (None, long),
