@@ -28,7 +28,7 @@ import base64
 import math
 from typing import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, functions as F, types as T
 
 INF = float("inf")
 
@@ -154,27 +154,48 @@ def dense_cosine_cols(a, b, dim: int, unrolled: bool = False) -> Column:
 # ---------------------------------------------------------------------------
 # Binary vectors: binary, unsigned bytes
 # ---------------------------------------------------------------------------
-# A code is split into 32-bit words (8 hex digits each).  Each word fits a
+# A code is split into 32-bit words (8 hex digits each, the last may have fewer).  Each word fits a
 # bigint without sign trouble, so XOR / AND / OR plus bit_count give exact bit
 # counts.  Bytes of 0x80 and above are handled because hex() never sign-extends.
 
 def _words_of(b: Column, n_bytes: int) -> list:
     hx = F.hex(b)
     return [F.conv(F.substring(hx, 1 + 8 * i, 8), 16, 10).cast("bigint")
-            for i in range(n_bytes // 4)]
+            for i in range(-(-n_bytes // 4))]
 
 
 def _query_words(code: bytes) -> list:
-    return [int.from_bytes(code[4 * i:4 * i + 4], "big") for i in range(len(code) // 4)]
+    return [int.from_bytes(code[i:i + 4], "big") for i in range(0, len(code), 4)]
 
 
 def _check_code(code: bytes) -> bytes:
     code = bytes(code)
-    if not code or len(code) % 4:
-        raise ValueError("binary query codes must be a non-empty multiple of 4 bytes")
+    if not code:
+        raise ValueError("binary query codes must not be empty")
     return code
 
 
+def code_column(name: str, dtype: T.DataType) -> Column:
+    """A column of binary codes as bytes; codes may be stored as ``binary`` or
+    as arrays of signed bytes (null with a null element)."""
+    if isinstance(dtype, T.BinaryType):
+        return F.col(name)
+    digits = F.transform(name, lambda b: F.lpad(F.hex(b.cast("int").bitwiseAND(F.lit(255))), 2, "0"))
+    return F.when(~F.exists(name, F.isnull), F.unhex(F.array_join(digits, "")))
+
+
+def sign_code(v, n_bytes: int) -> Column:
+    """One bit for each of the first ``8 * n_bytes`` elements, set if the element
+    is above 0, as an array of signed bytes."""
+    v = _col(v)
+
+    def byte(start):
+        return F.aggregate(F.slice(v, start, F.lit(8)), F.lit(0),
+                           lambda bits, x: bits * 2 + F.when(x > 0, 1).otherwise(0))
+    signed = F.transform(F.sequence(F.lit(1), F.lit(8 * n_bytes), F.lit(8)), byte)
+    return F.transform(signed, lambda b: F.when(b > 127, b - 256).otherwise(b).cast("tinyint"))
+
+
 def binary_is_valid(b, n_bytes: int) -> Column:
     b = _col(b)
     return F.coalesce(b.isNotNull() & (F.octet_length(b) == n_bytes), F.lit(False))

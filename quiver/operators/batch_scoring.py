@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from ..functions.vectors import binary_is_valid, dense_is_valid
+from ..functions.vectors import binary_is_valid, code_column, code_to_bytes, dense_is_valid
 from . import search as S
 
 BLOCK = 1 << 21     # scores held at once
@@ -33,8 +33,10 @@ class RequestGroup:
         self.column = "_bin" if metric in ("HAMMING", "JACCARD") else "_dense"
         self.sign = -1.0 if S.HIGHER_IS_BETTER[metric] else 1.0
         if self.column == "_bin":
-            self.queries = np.unpackbits(
-                np.array([np.frombuffer(bytes(r.bits), np.uint8) for r in requests]), axis=1).astype(np.float32)
+            codes = np.unpackbits(np.array([np.frombuffer(code_to_bytes(r.bits), np.uint8) for r in requests]), axis=1)
+            # Bits that each request compares; all of them unless it names fewer bytes.
+            self.used = np.array([np.arange(codes.shape[1]) < 8 * (r.code_bytes or codes.shape[1]) for r in requests])
+            self.queries = (codes * self.used).astype(np.float32)
         else:
             self.queries = np.array([[float(x) for x in r.dense] for r in requests])
         if metric == "COSINE":
@@ -49,7 +51,8 @@ class RequestGroup:
         """Score of every row for every request; NaN where there is none."""
         if self.column == "_bin":
             both = rows @ self.queries.T
-            either = rows.sum(axis=1)[:, None] + self.queries.sum(axis=1) - both
+            bits = rows.sum(axis=1)[:, None] if self.used.all() else rows @ self.used.T.astype(np.float32)
+            either = bits + self.queries.sum(axis=1) - both
             if self.metric == "HAMMING":
                 return (either - both).astype(float)
             return np.where(either == 0, 0.0, 1.0 - both.astype(float) / np.maximum(either, 1))
@@ -145,24 +148,29 @@ def _best_rows(groups: list[RequestGroup], ids: list[str]):
     return run
 
 
-def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str = "embedding",
-                 binary_col: str = "bin_code", category_col: str = "category",
+def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str | None = "embedding",
+                 binary_col: str | None = "bin_code", category_col: str = "category",
                  id_cols: Sequence[str] = ("pk",), knn_distance_threshold: Optional[float] = None,
                  dim: int = 64, code_bytes: int = 16, score_col: str = "score", rank_col: str = "rank",
                  request_col: str = "probe_id") -> DataFrame:
     """Run every request over ``df`` in one scan; see the module notes.
 
     Dense requests (COSINE, IP, L2) score ``dense_col``; binary requests
-    (HAMMING, JACCARD) score ``binary_col``.  A request's ``category`` limits
-    it to rows whose ``category_col`` equals it exactly.  Returns
-    ``(request_col, rank_col, *id_cols, score_col)``.
+    (HAMMING, JACCARD) score ``binary_col``, of bytes or of signed bytes in an
+    array.  Rows without such a column are given as None.  A request's
+    ``category`` limits it to rows whose ``category_col`` equals it exactly.
+    Returns ``(request_col, rank_col, *id_cols, score_col)``; without requests
+    there are no rows.
     """
-    if not requests:
-        raise ValueError("no requests")
     ids = [f"_id{i}" for i in range(len(id_cols))]
+    dense, code = F.lit(None).cast("array<float>"), F.lit(None).cast("binary")
+    if dense_col is not None:
+        dense = F.when(dense_is_valid(dense_col, dim), F.col(dense_col))
+    if binary_col is not None:
+        code = code_column(binary_col, df.schema[binary_col].dataType)
+        code = F.when(binary_is_valid(code, code_bytes), code)
     slim = df.select(*[F.col(c).alias(i) for c, i in zip(id_cols, ids)], F.col(category_col).alias("_cat"),
-                     F.when(dense_is_valid(dense_col, dim), F.col(dense_col)).alias("_dense"),
-                     F.when(binary_is_valid(binary_col, code_bytes), F.col(binary_col)).alias("_bin"))
+                     dense.alias("_dense"), code.alias("_bin"))
     schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("_k", T.LongType()),
                            T.StructField("_key", T.DoubleType()), T.StructField("_score", T.DoubleType()),
                            *[T.StructField(i, df.schema[c].dataType) for c, i in zip(id_cols, ids)]])

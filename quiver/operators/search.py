@@ -52,7 +52,7 @@ def metric_family(metric: str, column_type: T.DataType) -> str:
     elif isinstance(column_type, T.MapType):
         family = "sparse"
     elif isinstance(column_type, T.ArrayType):
-        family = "dense"
+        family = "binary" if isinstance(column_type.elementType, T.ByteType) else "dense"
     else:
         raise TypeError(f"column type {column_type.simpleString()} is not a vector")
     if (family == "binary") != (metric in ("HAMMING", "JACCARD")):
@@ -129,7 +129,8 @@ def search(df: DataFrame, query, *, metric: str, search_type: str = "KNN",
         threshold = default_threshold(metric)
     base = df if keep_columns else df.select(*id_cols, vector_col)
     unrolled = family == "dense" and V.prefer_unrolled(df)
-    scored = base.withColumn(score_col, score_column(metric, family, vector_col, query, unrolled))
+    vector = V.code_column(vector_col, df.schema[vector_col].dataType) if family == "binary" else vector_col
+    scored = base.withColumn(score_col, score_column(metric, family, vector, query, unrolled))
     keep = passes(metric, search_type, F.col(score_col), threshold, radius)
     order = order_columns(metric, score_col, id_cols)
     if k is None:
@@ -167,6 +168,7 @@ class Request:
     bits: Optional[bytes] = None
     terms: Optional[Mapping[int, float]] = None
     threshold: Optional[float] = "default"
+    code_bytes: Optional[int] = None        # leading bytes of a binary code to compare; None = all
 
 
 def requests_from_rows(rows) -> list:

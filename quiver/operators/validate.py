@@ -1,61 +1,60 @@
-"""Check stored rows against declared limits; pull fields out of JSON meta.
+"""Check rows against declared limits; pull fields out of JSON meta.
 
-The collection's limits live in its field specs (``max_length`` in UTF-8
-bytes, ``dim``, ``max_capacity``).  The storage layer does not enforce them,
-so rows that break them can exist; :func:`violations` lists, per row, every
-breach as a code, in one projection over the table.
+The limits of a collection lie in its field specs: nullability, ``max_length`` in
+UTF-8 bytes, ``dim`` and ``max_capacity``.  They are compiled into one array of
+breach codes, whatever fields the collection declares, so a table of any schema
+is checked in one projection.  A limit that is not declared does not apply.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ..functions import json_fields as J
 from ..functions.vectors import dense_is_valid
-from ..schema import CollectionSchema
+from ..schema import CollectionSchema, FieldSpec
 
 
-def _limit(schema: CollectionSchema, name: str, attr: str, default=None):
-    try:
-        value = getattr(schema.by_name(name), attr)
-    except KeyError:
-        return default
-    return default if value is None else value
+def _singular(name: str) -> str:
+    return name[:-1] if name.endswith("s") else f"{name}_element"
 
 
-def violation_codes(schema: CollectionSchema):
-    """(code, condition) pairs for the declared limits of ``schema``."""
-    title_len = _limit(schema, "title", "max_length", 256)
-    cat_len = _limit(schema, "category", "max_length", 32)
-    dim = _limit(schema, "embedding", "dim", 64)
-    code_bytes = _limit(schema, "bin_code", "dim", 128) // 8
-    tags_cap = _limit(schema, "tags", "max_capacity", 5)
-    tag_len = _limit(schema, "tags", "max_length", 32)
-    refs_cap = _limit(schema, "ref_ids", "max_capacity", 5)
-    emb = F.col("embedding")
-    tags = F.col("tags")
-    return [
-        ("title_null", F.col("title").isNull()),
-        ("title_too_long", F.octet_length("title") > title_len),
-        ("category_too_long", F.octet_length("category") > cat_len),
-        ("embedding_null", emb.isNull()),
-        ("embedding_dim", emb.isNotNull() & (F.size(emb) != dim)),
-        ("embedding_not_finite", emb.isNotNull() & (F.size(emb) == dim) & ~dense_is_valid(emb, dim)),
-        ("bin_code_size", F.col("bin_code").isNotNull() & (F.octet_length("bin_code") != code_bytes)),
-        ("tags_capacity", F.size(tags) > tags_cap),
-        ("tag_too_long", F.exists(tags, lambda t: F.octet_length(t) > tag_len)),
-        ("ref_ids_capacity", F.size(F.col("ref_ids")) > refs_cap),
-        ("meta_not_json", F.col("meta").isNotNull() & F.try_parse_json(F.col("meta")).isNull()),
-    ]
+def _breaches(f: FieldSpec) -> list:
+    """(code, condition) pairs for the limits of one field."""
+    value, name = F.col(f.name), f.name
+    text = f.data_type == "VarChar"
+    text_elements = f.data_type == "Array" and f.element_type == "VarChar"
+    found = []
+    if not f.is_nullable:
+        found.append((f"{name}_null", value.isNull()))
+    if text and f.max_length is not None:
+        found.append((f"{name}_too_long", F.octet_length(value) > f.max_length))
+    if text_elements and f.max_length is not None:
+        found.append((f"{_singular(name)}_too_long", F.exists(value, lambda x: F.octet_length(x) > f.max_length)))
+    if f.data_type == "Array" and f.max_capacity is not None:
+        found.append((f"{name}_capacity", F.size(value) > f.max_capacity))
+    if f.data_type == "FloatVector":
+        dim = F.size(value) if f.dim is None else F.lit(f.dim)
+        found += [(f"{name}_dim", F.size(value) != dim),
+                  (f"{name}_not_finite", (F.size(value) == dim) & ~dense_is_valid(value, dim))]
+    if f.data_type == "BinaryVector" and f.dim is not None:
+        found.append((f"{name}_size", F.octet_length(value) != f.dim // 8))
+    if f.data_type == "JSON":
+        found.append((f"{name}_not_json", J.parse(value).isNull()))
+    return [(code, value.isNotNull() & broken if code != f"{name}_null" else broken) for code, broken in found]
+
+
+def breach_codes(schema: CollectionSchema) -> Column:
+    """Sorted codes of the limits that a row breaks, an empty array if none."""
+    codes = sorted((pair for f in schema.fields for pair in _breaches(f)), key=lambda pair: pair[0])
+    return F.filter(F.array(*[F.when(F.coalesce(broken, F.lit(False)), F.lit(code)) for code, broken in codes]),
+                    lambda c: c.isNotNull())
 
 
 def violations(rows: DataFrame, schema: CollectionSchema,
                keep=("pk", "timestamp", "segment_id")) -> DataFrame:
     """Rows breaking at least one limit with the sorted list of breach codes."""
-    codes = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in sorted(violation_codes(schema))]
-    found = F.array_sort(F.filter(F.array(*codes), lambda c: c.isNotNull()))
-    return (rows.select(*keep, found.alias("violations"))
-            .where(F.size("violations") > 0))
+    return rows.select(*keep, breach_codes(schema).alias("violations")).where(F.size("violations") > 0)
 
 
 def meta_fields(rows: DataFrame, meta: str = "meta") -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..functions import vectors as V
 from ..operators import search as S
 from ..operators.batch_scoring import batch_search
+from ..operators.hybrid import hybrid_search as fused_search
+from ..session import cut_lineage
 from .common import current_rows, request, tables
 
 OUT = ("rank", "pk", "timestamp")
@@ -211,3 +213,38 @@ def top_k_per_category(spark: SparkSession, folder: str, probe_id: int = 1, k: i
     return (rows.where(F.col("similarity").isNotNull())
             .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("category", "rank", "pk", "similarity"))
+
+
+def hybrid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Every KNN request by its dense vector and its terms together, over the
+    current rows, with a row's position in both rankings."""
+    t = tables(spark, folder)
+    requests = S.collect_requests(t.probes.where("search_type = 'KNN'"))
+    rows = cut_lineage(current_rows(t).select("pk", "category", "embedding", "terms"))
+    return fused_search(rows, requests)
+
+
+def binary_code_recall(spark: SparkSession, folder: str, max_bytes: int = 8) -> DataFrame:
+    """How many of each KNN request's true neighbours its one-bit codes find, for
+    every code length up to ``max_bytes``."""
+    t = tables(spark, folder)
+    probes = t.probes.where("search_type = 'KNN'")
+    asked = S.collect_requests(probes)
+    rows = cut_lineage(current_rows(t).where(V.dense_norm("embedding", DIM) > 0).select(
+        "pk", "category", "embedding", V.sign_code("embedding", max_bytes).alias("code")))
+    codes = {r.probe_id: r.code for r in probes.select("probe_id", V.sign_code("dense", max_bytes).alias("code")).collect()}
+    # Requests of all lengths share one scan; each compares its leading bytes.
+    lengths = range(1, max_bytes + 1)
+    coded = [S.Request(r.request_id * max_bytes + n - 1, "KNN", "HAMMING", r.k, bits=codes[r.request_id], code_bytes=n)
+             for r in asked for n in lengths]
+    exact = [S.Request(r.request_id, "KNN", "COSINE", r.k, dense=r.dense, threshold=None) for r in asked]
+    true = batch_search(rows, exact, binary_col=None).select("probe_id", "pk")
+    found = batch_search(rows, coded, dense_col=None, binary_col="code", code_bytes=max_bytes).select(
+        F.expr(f"probe_id div {max_bytes}").alias("probe_id"),
+        (F.col("probe_id") % max_bytes + 1).cast("int").alias("code_bytes"), "pk")
+    every = probes.select("probe_id", F.explode(F.array(*map(F.lit, lengths))).alias("code_bytes"))
+    both = found.join(true, ["probe_id", "pk"]).groupBy("probe_id", "code_bytes").agg(F.count("*").alias("hits"))
+    n_true = true.groupBy("probe_id").agg(F.count("*").alias("n_true"))
+    n_found = F.coalesce("hits", F.lit(0)).cast("bigint")
+    return (every.join(both, ["probe_id", "code_bytes"], "left").join(n_true, "probe_id", "left")
+            .select("probe_id", "code_bytes", n_found.alias("n_found"), (n_found / F.col("n_true")).alias("recall")))

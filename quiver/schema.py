@@ -9,7 +9,7 @@ tiny (one row per field), so it is read to the driver once and turned into a
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Optional
 
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -27,6 +27,7 @@ SCALAR_TYPES = {
 
 # System columns every stored row carries besides its user fields.
 SYSTEM_COLUMNS = ("timestamp", "partition_id", "segment_id")
+ARRIVAL = "written_at"      # when a row reached the log; kept by collections created with it
 
 # Column kinds that are not "simple" for profiling: vectors, maps and JSON text.
 VECTOR_TYPES = ("FloatVector", "BinaryVector", "SparseFloatVector")
@@ -100,7 +101,18 @@ class CollectionSchema:
             raise KeyError(f"collection {self.name!r} declares no field with id(s) {missing}")
         return [known[i] for i in field_ids]
 
-    def struct_type(self, with_system: bool = True) -> T.StructType:
+    def with_text_keys(self, references: tuple = (), max_length: int = 32) -> "CollectionSchema":
+        """The same fields with a VarChar primary key; ``references`` names array
+        fields whose elements are keys and become text as well."""
+        def changed(f: FieldSpec) -> FieldSpec:
+            if f.is_primary:
+                return replace(f, data_type="VarChar", max_length=max_length)
+            if f.name in references:
+                return replace(f, element_type="VarChar", max_length=max_length)
+            return f
+        return CollectionSchema(self.name, tuple(map(changed, self.fields)))
+
+    def struct_type(self, with_system: bool = True, with_arrival: bool = False) -> T.StructType:
         """Spark schema of stored rows: user fields, then the system columns."""
         cols = []
         for f in self.fields:
@@ -110,6 +122,8 @@ class CollectionSchema:
             for name in SYSTEM_COLUMNS:
                 cols.append(T.StructField(name, T.LongType(), True,
                                           metadata={"system": True}))
+        if with_arrival:
+            cols.append(T.StructField(ARRIVAL, T.TimestampType(), True, metadata={"system": True}))
         return T.StructType(cols)
 
 

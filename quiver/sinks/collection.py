@@ -6,7 +6,7 @@ Layout under ``<root>`` (any Hadoop URI):
   (field IDs, data types, limits, nullability), written once;
 * ``inserts/partition_id=<p>/segment_id=<s>/``  user fields plus the row
   version ``timestamp``, partitioned so segment reads prune folders;
-* ``deletes/``  ``(pk, timestamp, partition_id, written_at)``;
+* ``deletes/``  the primary key, ``timestamp``, ``partition_id``, ``written_at``;
 * ``ledger/``  ``(file_name, line_no, pk, timestamp)`` of loaded lines, so
   a reload of the same files appends nothing twice.
 
@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..functions.codecs import is_finite
-from ..schema import CollectionSchema, FieldSpec, SYSTEM_COLUMNS
+from ..schema import CollectionSchema, FieldSpec
+from ..sources.collection import delete_columns
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -37,12 +38,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def create_collection(spark: SparkSession, root: str, schema: CollectionSchema) -> DataFrame:
+def create_collection(spark: SparkSession, root: str, schema: CollectionSchema,
+                      with_arrival: bool = False) -> DataFrame:
     """Write the empty typed collection; fail if one exists at ``root``.
 
+    ``with_arrival`` adds the time each row reached the log (``written_at``).
     Returns the stored schema read back, one row per declared field.
     """
-    struct = schema.struct_type(with_system=True)
+    struct = schema.struct_type(with_system=True, with_arrival=with_arrival)
     if _exists(spark, _path(root, "schema")):
         raise FileExistsError(f"collection already exists at {root}")
     spark.createDataFrame([], struct).write.mode("errorifexists").parquet(_path(root, "schema"))
@@ -122,12 +125,12 @@ class LimitViolation(ValueError):
 
 def rejects(spark: SparkSession, root: str, rows: DataFrame, name: str = "collection") -> DataFrame:
     """Rows of ``rows`` (aligned to the stored schema) that break a declared
-    limit, with their breach codes."""
+    limit: their number, primary key and breach codes."""
     from ..operators.validate import violations
-    struct = stored_schema(spark, root)
-    aligned = align(rows, struct, strict_floats=False)
+    schema = schema_from_storage(spark, root, name)
+    aligned = align(rows, stored_schema(spark, root), strict_floats=False)
     return violations(aligned.withColumn("_row", F.monotonically_increasing_id()),
-                      schema_from_storage(spark, root, name), keep=("_row", "pk"))
+                      schema, keep=("_row", schema.primary.name))
 
 
 def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None = None,
@@ -147,7 +150,7 @@ def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None
         bad = rejects(spark, root, rows).limit(5).collect()
         if bad:
             raise LimitViolation("rows break declared limits: " +
-                                 "; ".join(f"pk={r.pk}: {','.join(r.violations)}" for r in bad))
+                                 "; ".join(f"{key}: {','.join(codes)}" for _, key, codes in bad))
     struct = stored_schema(spark, root)
     df = rows
     if "timestamp" not in df.columns:
@@ -168,5 +171,18 @@ def append(spark: SparkSession, root: str, rows: DataFrame, version: int | None
 
 
 def append_deletes(spark: SparkSession, root: str, deletes: DataFrame) -> None:
-    deletes.select("pk", "timestamp", "partition_id", "written_at").write.mode("append") \
+    """Append delete records; their key column is named like the primary key."""
+    struct = _delete_struct(spark, root)
+    deletes.select(*[F.col(f.name).cast(f.dataType) for f in struct.fields]).write.mode("append") \
         .parquet(_path(root, "deletes"))
+
+
+def read_deletes(spark: SparkSession, root: str) -> DataFrame:
+    """All delete records, with keys of the primary key's own type."""
+    struct, path = _delete_struct(spark, root), _path(root, "deletes")
+    return spark.read.schema(struct).parquet(path) if _exists(spark, path) else spark.createDataFrame([], struct)
+
+
+def _delete_struct(spark: SparkSession, root: str) -> T.StructType:
+    key = schema_from_storage(spark, root, "collection").primary
+    return delete_columns(key.name, T._parse_datatype_string(key.spark_type))

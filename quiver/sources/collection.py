@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from ..schema import CollectionSchema
 
-DELETE_COLUMNS = T.StructType([
-    T.StructField("pk", T.LongType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("partition_id", T.LongType()),
-    T.StructField("written_at", T.TimestampType()),
-])
+
+
+def delete_columns(key: str = "pk", key_type: T.DataType = T.LongType()) -> T.StructType:
+    """Columns of a delete log; its keys have the type of the primary key."""
+    return T.StructType([
+        T.StructField(key, key_type), T.StructField("timestamp", T.LongType()),
+        T.StructField("partition_id", T.LongType()), T.StructField("written_at", T.TimestampType())])
 
 
 def scan_collection(inserts: DataFrame) -> DataFrame:
@@ -74,16 +75,17 @@ def read_since(inserts: DataFrame, version: int) -> DataFrame:
     return inserts.where(F.col("timestamp") > F.lit(version).cast("bigint"))
 
 
-def scan_deletes(spark: SparkSession, deletes: DataFrame | str | None) -> DataFrame:
+def scan_deletes(spark: SparkSession, deletes: DataFrame | str | None,
+                 columns: T.StructType = delete_columns()) -> DataFrame:
     """All delete records, typed; an empty typed frame when there are none."""
     if deletes is None:
-        return spark.createDataFrame([], DELETE_COLUMNS)
+        return spark.createDataFrame([], columns)
     if isinstance(deletes, str):
         try:
-            return spark.read.schema(DELETE_COLUMNS).parquet(deletes)
+            return spark.read.schema(columns).parquet(deletes)
         except Exception as exc:  # a collection that never deleted has no folder
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return spark.createDataFrame([], DELETE_COLUMNS)
+                return spark.createDataFrame([], columns)
             raise
     return deletes.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                            for f in DELETE_COLUMNS.fields])
+                            for f in columns.fields])
