@@ -17,6 +17,7 @@ INTEGER_TYPES = f"^({_INT})$"
 NUMBER_TYPES = f"^({_NUM})$"
 # An array's type is the merge of its elements' types: one check covers all.
 NUMBER_ARRAY = f"^ARRAY<({_NUM})>$"
+NUMBER_OR_NULL_ARRAY = f"^ARRAY<({_NUM}|VOID)>$"
 INTEGER_ARRAY = f"^ARRAY<({_INT}|VOID)>$"
 STRING_ARRAY = "^ARRAY<(STRING|VOID)>$"
 # An object whose keys are all decimal integers and whose values are all numbers.

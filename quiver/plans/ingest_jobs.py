@@ -13,6 +13,7 @@ from ..operators import audit, ingest, validate
 from ..sinks import collection as C
 from ..sinks import export, loader
 from ..session import work_dir
+from ..sources.json_lines import typed_lines
 from .common import COLLECTION, current_rows, schema_of, tables
 
 EXPORT_COLUMNS = ("pk", "timestamp", "segment_id", "title", "category", "embedding",
@@ -43,6 +44,13 @@ def load_json_lines(spark: SparkSession, folder: str, root: str | None = None) -
     return loader.loaded_rows(spark, root).select(*ingest.OUTPUT)
 
 
+def read_json_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed line that is not blank as a typed row; values that do not fit
+    their field are null, and no limit is checked."""
+    t = tables(spark, folder)
+    return typed_lines(t.ingest_lines, schema_of(t))
+
+
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed line the loader rejects, with the first failing check."""
     t = tables(spark, folder)
