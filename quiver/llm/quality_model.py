@@ -106,15 +106,25 @@ def _feature_batches(batches):
                                              ["label", "row"])
 
 
-def fit(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> FactorisationMachine:
-    """A model from rows with ``text`` and a 0/1 ``label``.
+def drawn(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> DataFrame:
+    """At most ``train_rows`` rows with a 0/1 ``label``, by a hash of all columns.
 
-    Rows are drawn by a hash of all their columns.  With a key among these,
-    copies of a text are drawn one by one, in proportion to their number.
+    With a key among these, copies of a text are drawn one by one, in proportion
+    to their number.  Draw from the labels alone where texts lie elsewhere.
     """
-    sample = (labelled.where("label IN (0, 1)").orderBy(F.xxhash64(*labelled.columns)).limit(train_rows)
-              .select(F.col("label").cast("int").alias("label"), F.col("text").cast("string").alias("text"))
-              .mapInArrow(_feature_batches, "label int, row binary").toPandas())
+    return labelled.where("label IN (0, 1)").orderBy(F.xxhash64(*labelled.columns)).limit(train_rows)
+
+
+def fit(labelled: DataFrame, train_rows: int = TRAIN_ROWS) -> FactorisationMachine:
+    """A model from rows with ``text`` and a 0/1 ``label``; see :func:`drawn`."""
+    return fit_all(drawn(labelled, train_rows))
+
+
+def fit_all(labelled: DataFrame) -> FactorisationMachine:
+    """A model from all rows of a sample; their features reach the driver."""
+    sample = (labelled.select(F.col("label").cast("int").alias("label"), F.col("text").cast("string").alias("text"))
+              .mapInArrow(_feature_batches, "label int, row binary").toPandas()
+              .sort_values(["label", "row"], ignore_index=True))
     model, labels = FactorisationMachine(BUCKETS + STRUCTURE), sample.label.to_numpy(float)
     if len(set(labels)) < 2:
         share = np.clip(labels.mean() if len(labels) else 0.5, 1e-9, 1 - 1e-9)
@@ -144,7 +154,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables}/labels.parquet").select(
         "doc_id", F.col("quality").alias("label"))
     hold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    model = fit(docs.join(labels.where(~hold), "doc_id").select("doc_id", "text", "label"))
+    # The drawn labels are at most TRAIN_ROWS rows; texts stay where they are.
+    model = fit_all(docs.join(F.broadcast(drawn(labels.where(~hold))), "doc_id").select("text", "label"))
     return quality_score(docs, model).select(
         "doc_id", hold.alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -125,8 +125,14 @@ def summed_slopes(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
 
 def fit(labelled: DataFrame, vocabulary_size: int = VOCABULARY) -> tuple[dict[str, float], float]:
     """Word weights and intercept from rows with ``text`` and a 0/1 ``label``."""
-    labelled = labelled.where("label IN (0, 1)").select(
-        F.col("label").cast("int").alias("label"), distinct_words(F.col("text")).alias("words"))
+    return fit_words(labelled.select("label", distinct_words(F.col("text")).alias("words")), vocabulary_size)
+
+
+def fit_words(labelled: DataFrame, vocabulary_size: int = VOCABULARY) -> tuple[dict[str, float], float]:
+    """The same from the different ``words`` of each text, which are kept for all
+    passes, so texts are neither read nor joined to their labels again."""
+    labelled = stored(labelled.where("label IN (0, 1)").select(F.col("label").cast("int").alias("label"), "words"),
+                      "labelled-texts")
     terms = [t for group in IDENTITY_TERMS for t in group]
     words = [w for w in telling_words(labelled, vocabulary_size) if w not in terms] + terms
     places = F.transform(F.array_intersect("words", F.lit(words)),
@@ -163,7 +169,10 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables}/labels.parquet").select(
         "doc_id", F.col("toxic").alias("label"))
     hold = held_out(F.col("doc_id"), 3, 1)
-    weights, intercept = fit(docs.join(labels.where(~hold), "doc_id").select("text", "label"))
+    # Labels are about as many as documents, so they are never broadcast; only the
+    # different words of each text are dealt out to meet them.
+    words = docs.select("doc_id", distinct_words(F.col("text")).alias("words"))
+    weights, intercept = fit_words(words.join(labels.where(~hold).hint("merge"), "doc_id"))
     return docs.select("doc_id", hold.alias("held_out"),
                        toxicity_score(F.col("text"), weights, intercept).alias("score")
                        ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
