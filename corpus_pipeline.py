@@ -3,21 +3,27 @@
 Each stage takes the documents that the stage before it kept.  ``run`` writes
 every stage's result to the shared checkpoint folder and reads it again, so a
 lost executor repeats part of one stage only.
+
+Stages decide row by row, not by ``doc_id``: documents whose ``doc_id`` is null or
+repeated are documents like others.  Null texts count as empty ones.  Columns
+beyond ``doc_id``, ``text`` and ``source`` travel along under any name.  An empty
+table passes through every stage.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm import exact_dedup, jaccard_join, mixing, pieces, quality_rules
 from quiver.llm.storage import stored
 
+FILE_ROWS = 40          # bits of a row number that count rows within a file
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that pass all quality rules."""
+    """Documents that pass all quality rules; empty ones do not."""
     verdicts = quality_rules.apply_rules(docs.withColumn("row", F.struct(*docs.columns)), key="row")
     # A verdict that depends on the row's place, always true here, stays above
     # the measures; a filter pushed below them would compute each one again
@@ -27,47 +33,53 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row`` number each, in the order of ``doc_id``.
+    """Each document as ``doc``, with its text, its source and a ``row`` number.
 
-    Stages decide by this number, since a ``doc_id`` may be null or repeated.
-    The rows are stored with it, so it is the same wherever it is used, and it
-    does not depend on how many tasks there are.
+    The number is the place of the row in the files it was read from, so it costs
+    no sort and is the same in every task that reads it.  Rows that come from
+    elsewhere are stored first.
     """
-    docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
-                  .withColumn("row", F.monotonically_increasing_id()), "numbered")
-    task = F.shiftright("row", 33).cast("int")      # the bits below count the task's rows
-    sizes = dict(docs.groupBy(task.alias("task")).count().collect())
-    before = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0)))]
-    return docs.withColumn("row", F.get(F.lit(before), task)
-                           + F.col("row").bitwiseAND(F.lit((1 << 33) - 1)))
+    try:
+        files = docs.select("_metadata.file_path").distinct()
+    except AnalysisException:
+        docs = stored(docs, "documents")
+        files = docs.select("_metadata.file_path").distinct()
+    paths = sorted(r.file_path for r in files.collect())
+    places = docs.sparkSession.createDataFrame(list(enumerate(paths)), "file long, path string")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text", "source",
+                       F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("place"))
+    return rows.join(F.broadcast(places), "path").select(        # one row per file
+        (F.shiftleft("file", FILE_ROWS) + F.col("place")).alias("row"), "text", "source", "doc")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts: the longest as written, then
+    the first in the files."""
     rows = numbered(docs)
     kept = exact_dedup.exact_duplicates(rows, key="row").where("kept").select("row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group that shares most of its five-word runs."""
+    """One document, the first in the files, of each group that shares most of its
+    five-word runs; texts without words stay."""
     rows = numbered(docs)
     kept = jaccard_join.near_duplicates(rows, key="row").where("row = component_id").select("row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document as often as the mix takes it, or not at all."""
+    """Each document as often as the mix takes it, or not at all; documents
+    without a source are a source of their own."""
     rows = numbered(docs)
-    copies = (mixing.mix(rows, key="row").where("copies > 0")
-              .select("row", F.col("copies").cast("int").alias("copies")))
+    copies = mixing.mix(rows, key="row").where("copies > 0").select("row", F.col("copies").cast("int"))
     return (rows.join(copies, "row")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+            .select("doc", F.explode(F.array_repeat(F.lit(True), F.col("copies"))))
+            .select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids of each document of the mix."""
+    """Token ids of each document of the mix; a document without text has none."""
     return pieces.encode_documents(docs, pieces.model_path()).select("doc_id", "ids")
 
 
