@@ -18,12 +18,14 @@ surroundings are combined before they are shuffled, and the strings in those
 that differ are grouped by themselves, so no task holds a whole crowd.
 
 Texts are UTF-8 bytes; null texts are empty, and texts below ``length`` bytes
-lose nothing.  Keys should be unique; among rows with the same key nothing is
-removed.
+lose nothing.  Among rows with the same key nothing is removed on each other's
+account; ranges carry a checksum of their text, so each row loses only its own.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -113,11 +115,11 @@ def _context_batches(batches):
     unpack = zstandard.ZstdDecompressor().decompress
 
     def joined(rows):
-        anchor, doc, start, context = zip(*rows, strict=True)
+        *numbers, context = zip(*rows, strict=True)
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(column)) for column in (anchor, doc, start)]
-            + [pa.array(list(chain.from_iterable(context)), pa.binary())],
-            ["anchor", "doc_id", "start", "context"])
+            [*(pa.array(np.concatenate(column)) for column in numbers),
+             pa.array(list(chain.from_iterable(context)), pa.binary())],
+            ["anchor", "doc_id", "sum", "start", "context"])
 
     for batch in batches:
         rows, size = [], 0
@@ -126,7 +128,8 @@ def _context_batches(batches):
             hashes, first, last = anchors(body)
             keep = np.isin(hashes, shared.values.to_numpy())
             first, last = first[keep], last[keep]
-            rows.append((hashes[keep], np.full(len(first), doc.as_py(), np.int64), first,
+            rows.append((hashes[keep], np.full(len(first), doc.as_py(), np.int64),
+                         np.full(len(first), zlib.crc32(body), np.int64), first,
                          [body[a:b + LENGTH] for a, b in zip(first.tolist(), last.tolist(), strict=True)]))
             size += len(body)
             if size >= BLOCK // 4:
@@ -152,19 +155,37 @@ def earlier_strings(contexts: list[bytes], keys: np.ndarray) -> tuple[np.ndarray
     return source[order[found]], offset[order[found]], least[group[found]]
 
 
+def whole_anchors(batches, size: int = BLOCK) -> Iterator[pa.Table]:
+    """Rows in order of their anchors, in tables of about ``size`` bytes that hold
+    each anchor whole."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.nbytes >= size:
+            anchor = held.column(0).to_numpy()
+            cut = int(np.searchsorted(anchor, anchor[-1]))
+            if cut:
+                yield held[:cut]
+                held = held[cut:]
+    if held is not None and len(held):
+        yield held
+
+
 def _span_batches(batches):
-    """Byte ranges that an earlier document has, from all contexts of a task."""
-    batches = [batch for batch in batches if batch.num_rows]
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    anchor, docs, starts = (table.column(i).to_numpy() for i in range(3))
-    context = table.column(3).combine_chunks().dictionary_encode()
+    """Byte ranges that an earlier document has, from contexts sorted by anchor."""
+    for table in whole_anchors(batches):
+        yield from _spans(table)
+
+
+def _spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    anchor, docs, sums, starts = (table.column(i).to_numpy() for i in range(4))
+    context = table.column(4).combine_chunks().dictionary_encode()
     code, sizes = context.indices.to_numpy(), pc.binary_length(context.dictionary).to_numpy()
     owner = np.full(len(sizes), np.iinfo(np.int64).max)
     np.minimum.at(owner, code, docs)
     later = owner[code] < docs
-    spans = [(docs[later], starts[later], starts[later] + sizes[code[later]])]
+    spans = [(docs[later], sums[later], starts[later], starts[later] + sizes[code[later]])]
 
     anchor_of = np.empty(len(sizes), np.int64)
     anchor_of[code] = anchor
@@ -183,18 +204,18 @@ def _span_batches(batches):
         counts = np.searchsorted(source, place[code[rows]], "right") - low
         each = np.repeat(rows, counts)
         at = starts[each] + offset[np.arange(len(each)) + np.repeat(low - np.cumsum(counts) + counts, counts)]
-        spans.append((docs[each], at, at + LENGTH))
-    doc, start, end = (np.concatenate(column) for column in zip(*spans, strict=True))
-    by = np.lexsort((start, doc))
-    doc, start, end = doc[by], start[by], end[by]
+        spans.append((docs[each], sums[each], at, at + LENGTH))
+    doc, total, start, end = (np.concatenate(column) for column in zip(*spans, strict=True))
+    by = np.lexsort((start, total, doc))
+    doc, total, start, end = doc[by], total[by], start[by], end[by]
     # A string that begins inside the one before it extends it.
     new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > end[:-1])
+    new[1:] = (doc[1:] != doc[:-1]) | (total[1:] != total[:-1]) | (start[1:] > end[:-1])
     first = np.flatnonzero(new)
     if len(first):
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc[first]), pa.array(start[first]), pa.array(np.maximum.reduceat(end, first))],
-            ["doc_id", "start", "end"])
+            [*map(pa.array, (doc[first], total[first], start[first], np.maximum.reduceat(end, first)))],
+            ["doc_id", "sum", "start", "end"])
 
 
 def merged(spans: np.ndarray) -> list[tuple[int, int]]:
@@ -214,7 +235,8 @@ def _cut_batches(batches):
         rows = []
         for doc, body, spans in zip(*batch.columns, strict=True):
             body, kept, at = unpack(body.as_py()), [], 0
-            ranges = merged(np.array([[s["start"], s["end"]] for s in spans.as_py() or []], np.int64))
+            own = [s for s in spans.as_py() or [] if s["sum"] == zlib.crc32(body)]
+            ranges = merged(np.array([[s["start"], s["end"]] for s in own], np.int64))
             for start, end in ranges:
                 kept.append(body[at:start])
                 at = end
@@ -243,8 +265,8 @@ def crowded_spans(contexts: DataFrame) -> DataFrame:
     some = F.transform("offsets", lambda at: F.struct(
         (F.col("start") + at).alias("start"), (F.col("start") + at + LENGTH).alias("end")))
     return (contexts.join(owners.join(earlier, same, "left"), same)
-            .select("doc_id", F.explode(F.when(F.col("owner") < F.col("doc_id"), whole).otherwise(some))
-                    .alias("span")).select("doc_id", "span.*"))
+            .select("doc_id", "sum", F.explode(F.when(F.col("owner") < F.col("doc_id"), whole).otherwise(some))
+                    .alias("span")).select("doc_id", "sum", "span.*"))
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -262,14 +284,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def contexts(anchors_of: DataFrame) -> DataFrame:
         return packed.join(anchors_of, "doc_id").select("doc_id", "body", "anchors").mapInArrow(
-            _context_batches, "anchor long, doc_id long, start long, context binary")
+            _context_batches, "anchor long, doc_id long, sum long, start long, context binary")
 
-    spans = (contexts(shared.where("not crowded")).repartition("anchor")
-             .mapInArrow(_span_batches, "doc_id long, start long, end long"))
+    spans = (contexts(shared.where("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_span_batches, "doc_id long, sum long, start long, end long"))
     crowds = shared.where("crowded")
     if not crowds.isEmpty():
         spans = spans.union(stored(crowded_spans(contexts(crowds)), "crowd-spans"))
-    spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans")),
+    spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("sum", "start", "end")).alias("spans")),
                    "spans")
     return (packed.join(spans, "doc_id", "left").select("doc_id", "body", "spans")
             .mapInArrow(_cut_batches, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,3 +253,21 @@ def test_empty_tables(docs):
                    jaccard_join.near_duplicates(none), substring_dedup.remove_repeats(none),
                    mixing.mix(none), corpus_pipeline.numbered(none)):
         assert result.count() == 0
+
+
+def test_rows_with_one_key_lose_only_their_own_bytes(spark):
+    r = random.Random(8)
+    shared, first, second = (bytes(r.choices(range(97, 123), k=200)).decode() for _ in range(3))
+    docs = spark.createDataFrame([(1, shared), (2, first + shared), (2, shared[:120] + second), (2, second)],
+                                 "doc_id long, text string")
+    for crowd in (substring_dedup.CROWD, 0):
+        kept = sorted(bytes(r.kept).decode() for r in substring_dedup.remove_repeats(docs, crowd=crowd).collect())
+        assert kept == sorted([shared, first, second, second])
+
+
+def test_anchors_are_never_parted():
+    anchors = np.sort(np.random.default_rng(1).integers(-20, 20, 500))
+    batches = [pa.record_batch({"anchor": anchors[i:i + 7]}) for i in range(0, 500, 7)]
+    parts = [t.column(0).to_pylist() for t in substring_dedup.whole_anchors(batches, size=300)]
+    assert sum(parts, []) == anchors.tolist() and len(parts) > 5
+    assert all(a[-1] < b[0] for a, b in zip(parts, parts[1:]))
