@@ -7,6 +7,7 @@ map-side partial aggregation); per-column results are unpivoted with
 
 from __future__ import annotations
 
+from math import isfinite
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F, types as T
@@ -43,28 +44,28 @@ def late_flag(ts="timestamp", written_at="written_at", tolerance_micros: int = 3
 
 
 def _shifts(df: DataFrame, cols: Sequence[str]) -> dict:
-    """Per column a finite value near the data (its minimum as a double).
+    """Per column a finite value near the data, in its own type: its minimum.
 
-    Variance is computed on ``x - shift``: for 18-digit keys stored as
-    doubles (spacing 64 near 4.6e17) the one-pass formula on raw values
-    loses most digits, while the shifted values are small and exact
-    (Sterbenz).  One cheap aggregation finds the shifts."""
+    Variance is computed on ``x - shift``.  64-bit integers are subtracted as
+    integers, so 18-digit keys that differ by 1 stay apart, which they would not
+    as doubles.  One cheap aggregation finds the shifts."""
     if not cols:
         return {}
-    row = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in cols]).collect()[0]
-    out = {}
-    for c in cols:
-        v = row[c]
-        out[c] = 0.0 if v is None or v != v or v in (float("inf"), float("-inf")) else float(v)
-    return out
+    row = df.agg(*[F.min(c).alias(c) for c in cols]).collect()[0]
+    return {c: 0 if row[c] is None or not isfinite(row[c]) else row[c] for c in cols}
 
 
-def _stats_struct(c: str, shift: float = 0.0):
-    x = F.col(c).cast("double")
-    d = x - F.lit(shift)
-    return [F.count(x).alias(f"{c}__count"), (F.avg(d) + F.lit(shift)).alias(f"{c}__mean"),
-            F.stddev_samp(d).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
-            F.max(x).alias(f"{c}__max")]
+def _stats_struct(c: str, dtype: T.DataType, shift=0):
+    x, low = F.col(c), F.lit(shift).cast(dtype)
+    # Integers more than 64 bits apart are far enough for doubles.
+    d = F.coalesce(F.try_subtract(x, low).cast("double"), x.cast("double") - low.cast("double"))
+    mean = F.avg(d) + low.cast("double")
+    if isinstance(dtype, T.IntegralType):
+        exact = T.DecimalType(38, 15)
+        mean = (F.avg(d).cast(exact) + low.cast(exact)).cast("double")
+    return [F.count(x).alias(f"{c}__count"), mean.alias(f"{c}__mean"),
+            F.stddev_samp(d).alias(f"{c}__stddev"), F.min(x).cast("double").alias(f"{c}__min"),
+            F.max(x).cast("double").alias(f"{c}__max")]
 
 
 def numeric_columns(df: DataFrame) -> list:
@@ -79,7 +80,7 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
     """
     cols = list(cols or numeric_columns(df))
     shifts = _shifts(df, cols)
-    aggs = [a for c in cols for a in _stats_struct(c, shifts[c])]
+    aggs = [a for c in cols for a in _stats_struct(c, df.schema[c].dataType, shifts[c])]
     one = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
                               F.col(f"{c}__count").cast("bigint").alias("count"),
@@ -110,7 +111,7 @@ def profile(df: DataFrame, n_distinct: int = 3) -> DataFrame:
         aggs.append(F.count_distinct(F.struct(F.col(c))).alias(f"{c}__distinct"))
     shifts = _shifts(df, stat_cols)
     for c in stat_cols:
-        aggs += _stats_struct(c, shifts[c])
+        aggs += _stats_struct(c, df.schema[c].dataType, shifts[c])
     one = df.agg(*aggs)
     null_d = F.lit(None).cast("double")
     entries = []

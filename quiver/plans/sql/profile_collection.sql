@@ -1,12 +1,12 @@
 -- Per column of the stored rows: type, counts, leading distinct counts, numeric statistics.
 SELECT * FROM (
-SELECT 'pk', 'bigint', count(*), count("pk"), (SELECT count(*) FROM (SELECT DISTINCT "pk" FROM insert_log)), avg("pk"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("pk"::DOUBLE) AND NOT isinf("pk"::DOUBLE) THEN "pk"::DOUBLE END), 0.0) FROM insert_log)) + (SELECT coalesce(min(CASE WHEN NOT isnan("pk"::DOUBLE) AND NOT isinf("pk"::DOUBLE) THEN "pk"::DOUBLE END), 0.0) FROM insert_log), stddev_samp("pk"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("pk"::DOUBLE) AND NOT isinf("pk"::DOUBLE) THEN "pk"::DOUBLE END), 0.0) FROM insert_log)), min("pk"::DOUBLE), max("pk"::DOUBLE) FROM insert_log
+SELECT 'pk', 'bigint', count(*), count("pk"), (SELECT count(*) FROM (SELECT DISTINCT "pk" FROM insert_log)), avg("pk" - (SELECT min("pk") FROM insert_log)) + (SELECT min("pk") FROM insert_log), stddev_samp("pk" - (SELECT min("pk") FROM insert_log)), min("pk"::DOUBLE), max("pk"::DOUBLE) FROM insert_log
 UNION ALL
-SELECT 'timestamp', 'bigint', count(*), count("timestamp"), (SELECT count(*) FROM (SELECT DISTINCT "timestamp" FROM insert_log)), avg("timestamp"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("timestamp"::DOUBLE) AND NOT isinf("timestamp"::DOUBLE) THEN "timestamp"::DOUBLE END), 0.0) FROM insert_log)) + (SELECT coalesce(min(CASE WHEN NOT isnan("timestamp"::DOUBLE) AND NOT isinf("timestamp"::DOUBLE) THEN "timestamp"::DOUBLE END), 0.0) FROM insert_log), stddev_samp("timestamp"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("timestamp"::DOUBLE) AND NOT isinf("timestamp"::DOUBLE) THEN "timestamp"::DOUBLE END), 0.0) FROM insert_log)), min("timestamp"::DOUBLE), max("timestamp"::DOUBLE) FROM insert_log
+SELECT 'timestamp', 'bigint', count(*), count("timestamp"), (SELECT count(*) FROM (SELECT DISTINCT "timestamp" FROM insert_log)), avg("timestamp" - (SELECT min("timestamp") FROM insert_log)) + (SELECT min("timestamp") FROM insert_log), stddev_samp("timestamp" - (SELECT min("timestamp") FROM insert_log)), min("timestamp"::DOUBLE), max("timestamp"::DOUBLE) FROM insert_log
 UNION ALL
-SELECT 'partition_id', 'bigint', count(*), count("partition_id"), (SELECT count(*) FROM (SELECT DISTINCT "partition_id" FROM insert_log)), avg("partition_id"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("partition_id"::DOUBLE) AND NOT isinf("partition_id"::DOUBLE) THEN "partition_id"::DOUBLE END), 0.0) FROM insert_log)) + (SELECT coalesce(min(CASE WHEN NOT isnan("partition_id"::DOUBLE) AND NOT isinf("partition_id"::DOUBLE) THEN "partition_id"::DOUBLE END), 0.0) FROM insert_log), stddev_samp("partition_id"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("partition_id"::DOUBLE) AND NOT isinf("partition_id"::DOUBLE) THEN "partition_id"::DOUBLE END), 0.0) FROM insert_log)), min("partition_id"::DOUBLE), max("partition_id"::DOUBLE) FROM insert_log
+SELECT 'partition_id', 'bigint', count(*), count("partition_id"), (SELECT count(*) FROM (SELECT DISTINCT "partition_id" FROM insert_log)), avg("partition_id" - (SELECT min("partition_id") FROM insert_log)) + (SELECT min("partition_id") FROM insert_log), stddev_samp("partition_id" - (SELECT min("partition_id") FROM insert_log)), min("partition_id"::DOUBLE), max("partition_id"::DOUBLE) FROM insert_log
 UNION ALL
-SELECT 'segment_id', 'bigint', count(*), count("segment_id"), NULL::BIGINT, avg("segment_id"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("segment_id"::DOUBLE) AND NOT isinf("segment_id"::DOUBLE) THEN "segment_id"::DOUBLE END), 0.0) FROM insert_log)) + (SELECT coalesce(min(CASE WHEN NOT isnan("segment_id"::DOUBLE) AND NOT isinf("segment_id"::DOUBLE) THEN "segment_id"::DOUBLE END), 0.0) FROM insert_log), stddev_samp("segment_id"::DOUBLE - (SELECT coalesce(min(CASE WHEN NOT isnan("segment_id"::DOUBLE) AND NOT isinf("segment_id"::DOUBLE) THEN "segment_id"::DOUBLE END), 0.0) FROM insert_log)), min("segment_id"::DOUBLE), max("segment_id"::DOUBLE) FROM insert_log
+SELECT 'segment_id', 'bigint', count(*), count("segment_id"), NULL::BIGINT, avg("segment_id" - (SELECT min("segment_id") FROM insert_log)) + (SELECT min("segment_id") FROM insert_log), stddev_samp("segment_id" - (SELECT min("segment_id") FROM insert_log)), min("segment_id"::DOUBLE), max("segment_id"::DOUBLE) FROM insert_log
 UNION ALL
 SELECT 'written_at', 'timestamp', count(*), count("written_at"), NULL::BIGINT, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE FROM insert_log
 UNION ALL

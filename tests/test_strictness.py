@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from quiver.functions.json_fields import is_number_by_index, is_object_text, parse
+from quiver.operators.profile import describe_columns
 from quiver.operators.ranking import global_rank
 from quiver.operators.skew import row_digest
 from quiver.sinks.loader import versioned
@@ -45,3 +47,15 @@ def test_lines_of_very_long_files_keep_their_own_versions(spark):
     rows = versioned(lines, base=100).orderBy("file_name", "line_no").collect()
     versions = [r.timestamp for r in rows]
     assert versions == sorted(set(versions)) and versions[0] > 100
+
+
+def test_statistics_tell_neighbouring_keys_apart(spark):
+    ends = [(-(1 << 63), 0.5), ((1 << 63) - 1, None)]
+    for first in (0, 460_000_000_000_000_001):
+        rows = spark.createDataFrame([(first + i, float(i)) for i in range(5)], "pk long, score double")
+        pk, score = (r.asDict() for r in describe_columns(rows).collect())
+        assert pk["stddev"] == score["stddev"] == 2.5 ** 0.5
+        assert pk["mean"] == float(first + 2) and score["mean"] == 2.0
+    wide = describe_columns(spark.createDataFrame(ends, "pk long, score double")).collect()
+    assert wide[0].stddev == pytest.approx(2 ** 63.5) and wide[0]["count"] == 2
+    assert wide[1].stddev is None and wide[1].mean == 0.5
