@@ -56,6 +56,9 @@ def search(index: IvfIndex, queries: Sequence[tuple], *, vec: str = "embedding",
     ``queries`` is a bounded list of ``(query_id, vector, k)``.  Returns
     ``(probe_id, rank, pk, similarity)``.
     """
+    if not queries:
+        return index.rows.sparkSession.createDataFrame(
+            [], f"probe_id long, rank int, {id_col} {index.rows.schema[id_col].dataType.simpleString()}, similarity double")
     entries = []
     sizes = np.zeros(len(index.centroids), np.int64)
     for row in index.rows.groupBy("_list").count().collect():      # one row per list
