@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..functions import vectors as V
+from ..operators import ingest
 from ..operators import search as S
 from ..operators.batch_scoring import batch_search
 from ..operators.hybrid import hybrid_search as fused_search
+from ..operators.sparse_links import most_similar_terms
 from ..session import cut_lineage
-from .common import current_rows, request, tables
+from .common import current_rows, request, schema_of, tables
 
 OUT = ("rank", "pk", "timestamp")
 DIM = 64
@@ -248,3 +250,11 @@ def binary_code_recall(spark: SparkSession, folder: str, max_bytes: int = 8) ->
     n_found = F.coalesce("hits", F.lit(0)).cast("bigint")
     return (every.join(both, ["probe_id", "code_bytes"], "left").join(n_true, "probe_id", "left")
             .select("probe_id", "code_bytes", n_found.alias("n_found"), (n_found / F.col("n_true")).alias("recall")))
+
+
+def link_new_rows(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every accepted landed line, the k other current rows whose sparse terms
+    are most similar to its own."""
+    t = tables(spark, folder)
+    landed = ingest.accepted_lines(ingest.checked_once(t.ingest_lines, ingest.Limits.from_schema(schema_of(t))))
+    return most_similar_terms(landed, current_rows(t), k, id_cols=("file_name", "line_no"))
