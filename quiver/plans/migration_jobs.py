@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ..operators import reconcile, rekey
+from ..operators import compact, reconcile, rekey
 from ..operators import search as S
 from ..operators.batch_scoring import batch_search
 from ..operators.snapshot import live_snapshot, newest_rows
 from ..session import cut_lineage, work_dir
 from ..sinks import collection as C
-from ..sinks import keyed_copy, migration
+from ..sinks import added_fields, keyed_copy, migration
 from .common import COLLECTION, MIGRATED, current_rows, schema_of, tables
 
 COPIED = ("title", "category", "score", "embedding", "tags", "ref_ids", "meta")
@@ -73,3 +75,34 @@ def migration_search_check(spark: SparkSession, folder: str, max_distance: float
         keys("source", "copy").alias("lost"), keys("copy", "source").alias("gained"))
     return result.select("probe_id", "n_source", "n_copy", "n_common",
                          F.try_divide("n_common", "n_source").alias("overlap"), "lost", "gained")
+
+
+def compact_collection(spark: SparkSession, folder: str, root: str | None = None,
+                       horizon: int = 465985496678400000, segment_rows: int = 5000) -> DataFrame:
+    """The logs rewritten without what no reading from version ``horizon`` on can
+    show; returns the new insert log.  The default horizon is 1 May 2026."""
+    t = tables(spark, folder)
+    root = root or work_dir(spark, "compacted")
+    C.create_collection(spark, root, schema_of(t), with_arrival=True)
+    kept = compact.needed_rows(t.insert_log, t.delete_log, horizon)
+    # Versions move as they are, also those that break a limit.
+    C.append(spark, root, compact.in_full_segments(kept, segment_rows), check_limits=False)
+    C.append_deletes(spark, root, t.delete_log.where(F.col("timestamp") > horizon))
+    return C.read_inserts(spark, root).select(*t.insert_log.columns)
+
+
+def backfill_copy_fields(spark: SparkSession, folder: str, root: str | None = None,
+                         names: tuple = ("bin_code", "terms")) -> DataFrame:
+    """The source's fields ``names`` added to the migrated copy stored at ``root``,
+    by key; returns all rows of the extended copy."""
+    t = tables(spark, folder)
+    if root is None:
+        root = work_dir(spark, "extended")
+        C.create_collection(spark, root, schema_of(t, MIGRATED))
+        C.append(spark, root, t.target_log, check_limits=False)
+    source, copy = schema_of(t), added_fields.declared_fields(spark, root)
+    fields = [replace(source.by_name(name), field_id=i, is_nullable=True)
+              for name, i in zip(names, added_fields.next_ids(copy, len(names)))]
+    keys = C.read_inserts(spark, root).select("pk").distinct()
+    added_fields.add_fields(spark, root, fields, current_rows(t).select("pk", *names).join(keys, "pk", "left_semi"))
+    return added_fields.read_with_added(spark, root).select(*t.target_log.columns, *names)
