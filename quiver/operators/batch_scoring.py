@@ -148,6 +148,18 @@ def _best_rows(groups: list[RequestGroup], ids: list[str]):
     return run
 
 
+def _scored_columns(df: DataFrame, id_cols, ids, dense_col, binary_col, category_col, dim, code_bytes) -> DataFrame:
+    """Only what scoring reads: ids, category and valid vectors."""
+    dense, code = F.lit(None).cast("array<float>"), F.lit(None).cast("binary")
+    if dense_col is not None:
+        dense = F.when(dense_is_valid(dense_col, dim), F.col(dense_col))
+    if binary_col is not None:
+        code = code_column(binary_col, df.schema[binary_col].dataType)
+        code = F.when(binary_is_valid(code, code_bytes), code)
+    return df.select(*[F.col(c).alias(i) for c, i in zip(id_cols, ids)], F.col(category_col).alias("_cat"),
+                     dense.alias("_dense"), code.alias("_bin"))
+
+
 def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str | None = "embedding",
                  binary_col: str | None = "bin_code", category_col: str = "category",
                  id_cols: Sequence[str] = ("pk",), knn_distance_threshold: Optional[float] = None,
@@ -163,14 +175,7 @@ def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str
     there are no rows.
     """
     ids = [f"_id{i}" for i in range(len(id_cols))]
-    dense, code = F.lit(None).cast("array<float>"), F.lit(None).cast("binary")
-    if dense_col is not None:
-        dense = F.when(dense_is_valid(dense_col, dim), F.col(dense_col))
-    if binary_col is not None:
-        code = code_column(binary_col, df.schema[binary_col].dataType)
-        code = F.when(binary_is_valid(code, code_bytes), code)
-    slim = df.select(*[F.col(c).alias(i) for c, i in zip(id_cols, ids)], F.col(category_col).alias("_cat"),
-                     dense.alias("_dense"), code.alias("_bin"))
+    slim = _scored_columns(df, id_cols, ids, dense_col, binary_col, category_col, dim, code_bytes)
     schema = T.StructType([T.StructField("_rid", T.LongType()), T.StructField("_k", T.LongType()),
                            T.StructField("_key", T.DoubleType()), T.StructField("_score", T.DoubleType()),
                            *[T.StructField(i, df.schema[c].dataType) for c, i in zip(id_cols, ids)]])
@@ -181,6 +186,31 @@ def batch_search(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str
                     *[F.col(i).alias(c) for c, i in zip(id_cols, ids)], F.col("_score").alias(score_col)))
 
 
+def all_matches(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str = "embedding",
+                binary_col: str = "bin_code", category_col: str = "category", id_cols: Sequence[str] = ("pk",),
+                dim: int = 64, code_bytes: int = 16) -> DataFrame:
+    """Every (request, row) within the request's bounds, whatever its ``k``:
+    ``(probe_id, *id_cols, score, badness)``, where a lower ``badness`` is a better
+    score.  Row by row, so ``df`` may be a stream."""
+    ids = [f"_id{i}" for i in range(len(id_cols))]
+    groups = _groups(requests, None)
+
+    def run(batches):
+        for batch in batches:
+            for group in groups:
+                numbers = np.array([int(r.request_id) for r in group.requests])
+                for places, scores, hit in group.blocks(batch):
+                    row, j = np.nonzero(hit)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(numbers[j]), *[batch.column(i).take(pa.array(places[row])) for i in range(len(ids))],
+                         pa.array(scores[row, j]), pa.array(group.sign * scores[row, j])],
+                        ["probe_id", *id_cols, "score", "badness"])
+
+    schema = T.StructType([T.StructField("probe_id", T.LongType()), *[df.schema[c] for c in id_cols],
+                           T.StructField("score", T.DoubleType()), T.StructField("badness", T.DoubleType())])
+    return _scored_columns(df, id_cols, ids, dense_col, binary_col, category_col, dim, code_bytes).mapInArrow(run, schema)
+
+
 def count_range_hits(df: DataFrame, requests: Sequence[S.Request], *, dense_col: str = "embedding",
                      dim: int = 64) -> DataFrame:
     """Exact uncapped hit count of each dense RANGE request, in one scan:

@@ -9,7 +9,8 @@ input:
 * :func:`category_stats` - running per-category counts, mean score, latest version;
 * :func:`dedup_inserts`   - insert-log rows with verbatim repeats dropped;
 * :func:`hourly_counts`   - row versions per partition and hour of version time;
-* :func:`json_ingest`     - landed JSON lines loaded into a collection.
+* :func:`json_ingest`     - landed JSON lines loaded into a collection;
+* :func:`saved_search_alerts` - inserted row versions that match saved range searches.
 
 ``run_until_consumed`` processes everything that has landed, in as many
 micro-batches as ``max_files_per_trigger`` gives, then stops.
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from ..operators.batch_scoring import all_matches
 from ..operators.ingest import Limits
 from ..operators.profile import late_flag, version_hour
 from ..operators.skew import restore_row, row_digest
@@ -181,3 +183,22 @@ def json_ingest(spark: SparkSession, landing_dir: str, root: str, checkpoint: st
 
     run_until_consumed(_start(lines.writeStream.foreachBatch(load), checkpoint))
     return loader.loaded_rows(spark, root)
+
+
+# --- saved searches ------------------------------------------------------------------------------
+
+def saved_search_alerts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
+                        insert_schema: T.StructType, requests, max_files_per_trigger: int = 1) -> DataFrame:
+    """Row versions that match one of the range searches ``requests``, once per
+    search and version: ``(probe_id, pk, timestamp, score)``.
+
+    Each micro-batch writes its matches to a folder of its own, replaced when the
+    batch is replayed, and no state is kept.  Repeats across batches are folded on
+    reading; of rows that share key and version the best score stands.
+    """
+    rows = landed(spark, inserts_dir, insert_schema, max_files_per_trigger)
+    log = KeyedChangelog(out, ["probe_id", "pk", "timestamp"])
+    matches = all_matches(rows, requests, id_cols=("pk", "timestamp"))
+    run_until_consumed(_start(matches.writeStream.foreachBatch(log.write_batch), checkpoint))
+    return (spark.read.schema(matches.schema).parquet(out).groupBy(*log.keys)
+            .agg(F.min_by("score", "badness").alias("score")))
