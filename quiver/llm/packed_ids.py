@@ -9,6 +9,8 @@ Documents are range-partitioned by key, so files follow each other in key order
 and each task holds one block and its footer in memory.  A retried task writes
 a new file; only files named in the committed table of shards are read.  Null
 texts are empty; every document ends with the end id, so none is without ids.
+Documents without a key come first and stay without one; rows that share a key
+are documents of their own.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from quiver.session import work_dir
 
 BLOCK = 1 << 16
 HEADER = struct.Struct("<4sII")             # magic, bits per id, ids per block
-TAIL = struct.Struct("<QQQ")                # ids, blocks, documents
+TAIL = struct.Struct("<QQQQ")               # ids, blocks, documents, those without a key
 MAGIC = b"QIDS"
 END_ID = 1
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -67,14 +69,18 @@ class PackedWriter:
     def __init__(self, stream, vocabulary: int):
         self.stream, self.bits = stream, bits_for(vocabulary)
         self.waiting: list[np.ndarray] = []
-        self.n_waiting = self.n_ids = 0
+        self.n_waiting = self.n_ids = self.n_keyless = 0
         self.offsets: list[int] = []
         self.keys: list[int] = []
         self.starts: list[int] = []
         self.position = stream.write(HEADER.pack(MAGIC, self.bits, BLOCK))
 
-    def add(self, key: int, ids: np.ndarray) -> None:
-        self.keys.append(key)
+    def add(self, key: int | None, ids: np.ndarray) -> None:
+        if key is None:
+            if self.n_keyless < len(self.keys):
+                raise ValueError("documents without a key come first")
+            self.n_keyless += 1
+        self.keys.append(key or 0)
         self.starts.append(self.n_ids)
         self.n_ids += len(ids)
         self.waiting.append(ids)
@@ -94,7 +100,7 @@ class PackedWriter:
             self._write(np.concatenate(self.waiting), rest=True)
         for column in (self.offsets, self.keys, self.starts):
             self.stream.write(np.array(column, "<i8").tobytes())
-        self.stream.write(TAIL.pack(self.n_ids, len(self.offsets), len(self.keys)))
+        self.stream.write(TAIL.pack(self.n_ids, len(self.offsets), len(self.keys), self.n_keyless))
 
 
 class PackedReader:
@@ -105,7 +111,7 @@ class PackedReader:
         magic, self.bits, self.block = HEADER.unpack(source.read_at(HEADER.size, 0))
         if magic != MAGIC:
             raise ValueError("not a packed id file")
-        self.n_ids, n_blocks, n_docs = TAIL.unpack(source.read_at(TAIL.size, size - TAIL.size))
+        self.n_ids, n_blocks, n_docs, self.n_keyless = TAIL.unpack(source.read_at(TAIL.size, size - TAIL.size))
         n_bytes = 8 * (n_blocks + 2 * n_docs)
         table = np.frombuffer(source.read_at(n_bytes, size - TAIL.size - n_bytes), "<i8")
         self.offsets, self.keys, starts = np.split(table, [n_blocks, n_blocks + n_docs])
@@ -209,7 +215,7 @@ def read_ids(shards: DataFrame) -> DataFrame:
                     sums = [zlib.crc32(reader.ids(i).astype("<u4").tobytes())
                             for i in range(len(reader.keys))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(reader.keys), pa.array(reader.starts[:-1] + shard["first_id"]),
+                    [pa.array(reader.keys, mask=np.arange(len(sums)) < reader.n_keyless), pa.array(reader.starts[:-1] + shard["first_id"]),
                      pa.array(np.diff(reader.starts)), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 

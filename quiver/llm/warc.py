@@ -11,8 +11,10 @@ of each range, and records are read from the entries on; quoted headers are
 never reached.
 
 Null pages have an empty payload, null addresses no target field.  Payloads
-below ``LEAST_SHARED`` bytes are always stored.  Archives of an empty table are
-an empty set of files.
+below ``LEAST_SHARED`` bytes are always stored, and so are those of pages without
+a key.  Rows that share a key are written one by one, each by its own payload; if
+that key is a payload's smallest, all of its rows with that payload store it.
+Archives of an empty table are an empty set of files.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ def record(page: dict, payload: bytes, date: str) -> bytes:
     block = HTTP if revisit else HTTP + payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page['page_id']}>",
+        "WARC-Record-ID": f"<urn:page:{'' if page['page_id'] is None else page['page_id']}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"\s+", "%20", page["url"] or ""),
         "WARC-Refers-To": f"<urn:page:{page['refers_to']}>" if revisit else "",
@@ -75,12 +77,12 @@ def read_head(source, at: int, size: int) -> tuple[dict[str, str], int, int] | N
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
-    """page_id and refers_to of pages whose payload has a smaller page_id."""
+    """page_id, digest and refers_to of pages whose payload has a smaller page_id."""
     marks = pages.select("page_id", F.sha2("html", 256).alias("digest"),
                          F.octet_length("html").alias("n")).where(f"n >= {LEAST_SHARED}")
     first = (marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
              .where("copies > 1").drop("copies"))
-    return marks.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return marks.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z") -> DataFrame:
@@ -110,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
         yield pa.RecordBatch.from_pylist([{"path": f"{folder}/{name}", "size": size}])
 
     packed = pages.mapInArrow(shrink, "page_id long, url string, digest string, body binary")
-    return stored(packed.join(_revisits(pages), "page_id", "left")
+    return stored(packed.join(_revisits(pages), ["page_id", "digest"], "left")
                   .mapInArrow(write, "path string, size long").where("size > 0"), "archives")
 
 
@@ -165,7 +167,7 @@ def _records(batches):
                     payload = block[block.index(b"\r\n\r\n") + 4:]
                     revisit = fields["WARC-Type"] == "revisit"
                     rows.append({
-                        "page_id": int(fields["WARC-Record-ID"][10:-1]),
+                        "page_id": int(key) if (key := fields["WARC-Record-ID"][10:-1]) else None,
                         "payload_bytes": int(fields["Payload-Length"]) if revisit else len(payload),
                         "payload_digest": fields["WARC-Payload-Digest"][7:] if revisit
                         else hashlib.sha256(payload).hexdigest(),

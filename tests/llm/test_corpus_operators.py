@@ -178,6 +178,36 @@ def test_archives_reject_quoted_records(spark):
         assert found[i].refers_to == (original if original != i else None)
 
 
+def test_archives_of_pages_with_odd_keys(spark):
+    """Made-up pages: without a key, with one key for two payloads, and none at all."""
+    a, b = "a" * 200, "b" * 200
+    pages = [(None, a), (None, None), (1, a), (2, a), (2, b), (3, b), (3, b), (1, a)]
+    rows = spark.createDataFrame([(i, None, html) for i, html in pages], "page_id long, url string, html string")
+    found = warc.read_archives(warc.write_archives(rows, work_dir(spark, "warc"))).collect()
+    first = {a: 1, b: 2}
+    want = [(i, hashlib.sha256((html or "").encode()).hexdigest(),
+             None if i is None or first[html] == i else first[html]) for i, html in pages]
+    assert sorted(map(str, want)) == sorted(str((r.page_id, r.payload_digest, r.refers_to)) for r in found)
+    none = warc.write_archives(rows.limit(0), work_dir(spark, "warc"))
+    assert warc.read_archives(none).collect() == []
+
+
+def test_packed_ids_of_odd_keys_over_several_blocks(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packed_ids.VOCABULARY)
+    tokenizer = packed_ids.Tokenizer.from_file(vocabulary)
+    docs = [(None, "no key"), (None, None), (4, "one"), (4, "two words"), (0, "zero"), (9, "many words " * 40_000)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    found = packed_ids.read_ids(packed_ids.write_ids(rows, work_dir(spark, "ids"), vocabulary)).orderBy("start").collect()
+    ids = [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4") for _, text in docs]
+    assert len(ids[-1]) > packed_ids.BLOCK
+    assert sorted((str(i), len(x), zlib.crc32(x.tobytes())) for (i, _), x in zip(docs, ids, strict=True)) == sorted(
+        (str(r.doc_id), r.n_tokens, r.ids_crc32) for r in found)
+    assert [r.doc_id for r in found] == [None, None, 0, 4, 4, 9]
+    assert [r.start for r in found] == [0, *np.cumsum([r.n_tokens for r in found])[:-1].tolist()]
+    none = packed_ids.write_ids(rows.limit(0), work_dir(spark, "ids"), vocabulary)
+    assert packed_ids.read_ids(none).collect() == []
+
+
 def test_swap_penalty_lowers_weight_of_group_terms():
     terms = [t for group in toxicity.IDENTITY_TERMS for t in group]
     words, r = ["rude", *terms], np.random.default_rng(3)
