@@ -97,7 +97,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1),
                  pa.array([hashlib.sha256(b).hexdigest() for b in bodies], pa.string()),
-                 pa.array([zlib.compress(b, 1) for b in bodies], pa.binary())],
+                 pa.array([zlib.compress(b, 6) for b in bodies], pa.binary())],
                 ["page_id", "url", "digest", "body"])
 
     def write(batches):
