@@ -2,15 +2,15 @@
 
 Counting is one ``groupBy(pk).count()`` (map-side combined, so a hot key
 costs nothing extra).  Returning the *rows* of repeated keys needs a join back
-to the table; that join is salted so a key holding a large share of the rows
-is spread over several tasks.
+to the table; the rows of the most frequent keys stay where they are in it, so
+a key holding a large share of the rows never fills one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from .skew import salted_join
+from .skew import join_counted
 
 PK = "pk"
 
@@ -27,8 +27,7 @@ def duplicate_keys(rows: DataFrame, pk: str = PK) -> DataFrame:
 
 def duplicate_key_rows(rows: DataFrame, pk: str = PK) -> DataFrame:
     """Every row whose non-NULL key occurs in two or more rows (repeats kept)."""
-    keys = duplicate_keys(rows, pk).select(pk)
-    return salted_join(rows, keys, [pk], "left_semi", salt_cols=rows.columns)
+    return join_counted(rows, duplicate_keys(rows, pk), [pk], "n_rows", "left_semi")
 
 
 def unique_key_rows(rows: DataFrame, pk: str = PK) -> DataFrame:

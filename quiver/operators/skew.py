@@ -1,4 +1,4 @@
-"""Skew-safe building blocks: salted joins, row replication, comparable rows.
+"""Skew-safe building blocks: joins with hot keys, row replication, comparable rows.
 
 A single key may own a third of a table (a constantly upserted row, a replayed
 flush).  Aggregations are safe because Spark combines map-side before the
@@ -12,31 +12,26 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-DEFAULT_SALT_BUCKETS = 16
+# Keys whose rows stay where they are in a join.  Any other key holds less than
+# one row in HOT_KEYS.
+HOT_KEYS = 1000
 
 # Largest number of copies one generated row may expand to in a single task.
 REPLICATE_CHUNK = 1 << 16
 
 
-def salt_buckets(df: DataFrame) -> int:
-    conf = df.sparkSession.conf.get("spark.quiver.saltBuckets", None)
-    return int(conf) if conf else DEFAULT_SALT_BUCKETS
+def join_counted(rows: DataFrame, keys: DataFrame, on: Sequence[str], count: str,
+                 how: str = "inner") -> DataFrame:
+    """Join (``inner`` or ``left_semi``) of ``rows`` with ``keys``, which has one
+    row per key and the key's number of rows as ``count``.
 
-
-def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                salt_cols: Sequence[str] | None = None, buckets: int | None = None) -> DataFrame:
-    """Equi-join where ``big`` may hold hot keys and ``small`` has few rows per key.
-
-    ``big`` rows get a deterministic salt from a hash of ``salt_cols`` (so a
-    retried task sees the same salt); ``small`` is replicated once per salt
-    value.  Each hot key is then split over ``buckets`` tasks.
+    The ``HOT_KEYS`` keys with most rows are broadcast, so their rows are never
+    shuffled, not even a million copies of one row.  The others meet in an
+    ordinary join.  NULL keys match nothing.
     """
-    buckets = buckets or salt_buckets(big)
-    hashable = [f.name for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
-    salt_cols = [c for c in (salt_cols or big.columns) if c in hashable]
-    b = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(buckets)))
-    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))))
-    return b.join(s, list(on) + ["_salt"], how).drop("_salt")
+    hot = F.broadcast(keys.orderBy(F.desc(count), *on).limit(HOT_KEYS))
+    return rows.join(hot, list(on), how).unionByName(
+        rows.join(hot.select(*on), list(on), "left_anti").join(keys, list(on), how))
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:

@@ -14,6 +14,10 @@ Rules shared by every function here:
 Plans are aggregations, not windows over the key: Spark combines each key's
 rows map-side before the shuffle, so a key that owns a third of the log costs
 one row per map task instead of one giant window partition.
+
+Rows read from Parquet files are judged by a few narrow columns (key, version,
+partition, digest, place in the files); only then are the columns that the
+caller uses fetched for the live ones, without sorting them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Optional, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, functions as F
 
 from .skew import comparable_row, restore_row, row_digest
@@ -70,6 +75,38 @@ def newest_aggregates(inserts: DataFrame, cols) -> list:
             F.min(F.struct((-F.col(TS)).alias("neg_ts"), digest.alias("d"))).alias("_dlo")]
 
 
+def placed_rows(inserts: DataFrame) -> Optional[DataFrame]:
+    """``inserts`` with ``_place``, a hash of each row's file and its number in
+    it, or None if the rows do not come from Parquet files."""
+    place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    try:
+        return inserts.select("*", place.alias("_place"))
+    except AnalysisException:
+        return None
+
+
+def newest_places(placed: DataFrame, pk: str = PK) -> DataFrame:
+    """One narrow row per key: version, partition and ``_place`` of a newest
+    row, and ``_conflict`` as in :func:`newest_rows`."""
+    digest = row_digest(placed, [c for c in placed.columns if c not in (pk, "_place")])
+    narrow = placed.select(pk, TS, PART, "_place", digest.alias("_digest"))
+    return narrow.groupBy(pk).agg(
+        F.max(F.struct(F.col(TS).alias("ts"), F.col("_digest").alias("d"), "_place", PART)).alias("_dhi"),
+        F.min(F.struct((-F.col(TS)).alias("neg_ts"), F.col("_digest").alias("d"))).alias("_dlo"),
+    ).select(pk, F.col("_dhi.ts").alias(TS), F.col("_dhi")[PART].alias(PART), "_dhi._place",
+             conflict_flag().alias("_conflict"))
+
+
+def rows_at(placed: DataFrame, chosen: DataFrame, pk: str = PK) -> DataFrame:
+    """The rows of ``placed`` that ``chosen`` names by key, version and place.
+    The narrow side is hashed, so whole rows are shuffled but never sorted, and
+    a key with many rows is spread by their places."""
+    names = chosen.select(F.col(pk).alias("_key"), F.col(TS).alias("_version"), F.col("_place").alias("_at"))
+    same = (F.col("_place") == F.col("_at")) & F.col(pk).eqNullSafe(F.col("_key")) \
+        & F.col(TS).eqNullSafe(F.col("_version"))
+    return placed.join(names.hint("shuffle_hash"), same, "left_semi").drop("_place")
+
+
 def conflict_flag():
     return ~F.coalesce(F.col("_dhi.d") == F.col("_dlo.d"), F.lit(False))
 
@@ -94,12 +131,17 @@ def live_snapshot(inserts: DataFrame, deletes: DataFrame, as_of: Optional[int] =
 
     Returns a :class:`Snapshot`: ``rows`` has one row per live key with the
     insert log's columns unchanged; ``conflicts`` lists ``(pk, timestamp)`` of
-    keys left out because their newest version is ambiguous.
+    keys left out because their newest version is ambiguous.  ``inserts`` may be
+    filtered and projected after reading, but not exploded: a row of a file
+    stands for one insert.
     """
     ins, dels = _cut(inserts, as_of), _cut(deletes, as_of)
-    newest = newest_rows(ins, pk)
-    clean = newest.where(~F.col("_conflict")).drop("_conflict")
-    live = apply_deletes(clean, dels, pk).select(*inserts.columns)
+    placed = placed_rows(ins)
+    newest = newest_rows(ins, pk) if placed is None else newest_places(placed, pk)
+    live = apply_deletes(newest.where(~F.col("_conflict")).drop("_conflict"), dels, pk)
+    if placed is not None:
+        live = rows_at(placed, live, pk)
+    live = live.select(*inserts.columns)
     conflicts = newest.where(F.col("_conflict")).select(pk, TS)
     return Snapshot(live, conflicts)
 

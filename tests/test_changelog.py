@@ -18,7 +18,8 @@ def _del(spark, rows):
     return spark.createDataFrame(rows, DEL)
 
 
-def test_snapshot_rules(spark):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_snapshot_rules(spark, tmp_path, from_files):
     ins = _ins(spark, [
         (1, 10, 0, 1, "a", 1.0, {1: 1.0}), (1, 20, 0, 2, "b", 2.0, {1: 1.0}),    # newer version wins
         (2, 10, 0, 1, "x", float("nan"), None), (2, 10, 0, 1, "x", float("nan"), None),  # verbatim repeat
@@ -31,6 +32,9 @@ def test_snapshot_rules(spark):
         (8, 30, 0, 2, "h2", 1.0, None),
     ])
     dels = _del(spark, [(4, 11, None), (5, 10, None), (6, 11, 0), (8, 20, 0), (99, 5, None)])
+    if from_files:
+        ins.repartition(3).write.parquet(f"{tmp_path}/inserts")
+        ins = spark.read.parquet(f"{tmp_path}/inserts")
     snap = snapshot.live_snapshot(ins, dels)
     live = {r.pk: r for r in snap.rows.collect()}
     assert sorted(live) == [1, 2, 5, 6, 7, 8]
@@ -84,6 +88,28 @@ def test_multiset_diff_laws(spark):
     assert sorted((r.pk is None, r.pk) for r in rep.only_b.collect()) == [(False, 3), (True, None)]
 
 
+def test_snapshot_fetches_only_the_columns_asked_for(spark, sf001, capsys):
+    rows = snapshot.live_snapshot(spark.read.parquet(f"{sf001}/insert_log.parquet"),
+                                  spark.read.parquet(f"{sf001}/delete_log.parquet")).rows
+    rows.select("category").explain()
+    whole, narrow = capsys.readouterr().out.split("ShuffledHashJoin")[1].split("Exchange", 2)[1:]
+    assert "category" in whole and "embedding" not in whole and "Sort" not in whole
+    assert "SortAggregate" in narrow
+
+
+@pytest.mark.parametrize("hot", [1, 1000])
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_join_with_counted_keys(spark, monkeypatch, hot, how):
+    from quiver.operators import skew
+    monkeypatch.setattr(skew, "HOT_KEYS", hot)
+    held = [1] * 50 + [2, 2, 3, 4, None, None]
+    rows = spark.createDataFrame([(k, "same") for k in held], "k long, v string")
+    keys = rows.where("k is not null").groupBy("k").agg(F.count("*").alias("n")).where("n > 1")
+    out = [tuple(r) for r in skew.join_counted(rows, keys, ["k"], "n", how).collect()]
+    count = {1: (50,), 2: (2,)} if how == "inner" else {1: (), 2: ()}
+    assert sorted(out) == sorted((k, "same", *count[k]) for k in held if k in (1, 2))
+
+
 def test_replicate_rows_splits_large_counts(spark):
     from quiver.operators.skew import replicate_rows
     df = spark.createDataFrame([("x", 10), ("y", 0), ("z", 3)], "v string, n bigint")
