@@ -2,9 +2,10 @@
 
 Two texts are equal when they match after all white space is taken out.  Each
 normalised text is cut into chunks whose polynomial hashes are computed alone
-and combined by length-shifted arithmetic, so a text of any length needs the
-memory of one chunk.  Texts with equal fingerprints are then compared chunk by
-chunk: an aggregation keeps the least and the greatest chunk at each position,
+and combined by length-shifted arithmetic.  A text above ``LONG`` bytes sends its
+chunks out as rows, so that many tasks hash them, and a sum brings the parts of
+its fingerprint together.  Texts with equal fingerprints are then compared chunk
+by chunk: an aggregation keeps the least and the greatest chunk at each position,
 and a group where they differ is split by content digest.
 
 Null and empty texts, and texts of white space alone, are equal to each other.
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiver.llm.storage import stored
+from quiver.operators.skew import join_counted
 
 CHUNK = 1 << 16
+LONG = 1 << 20          # bytes above which the chunks of a text are rows of their own
 PRIMES = (2147483647, 2147483629)
 BASE = 1000003
 SPACE_BYTES = b" \t\n\x0b\f\r"
@@ -61,24 +64,80 @@ def chunks_of(text: str | None) -> Iterator[bytes]:
         yield body[start:start + CHUNK]
 
 
-def fingerprint(text: str | None) -> tuple[int, int, str]:
-    """(fingerprint, normalised bytes, SHA-256) of a text."""
-    total, n_bytes, digest = (0, 0), 0, hashlib.sha256()
-    for chunk in chunks_of(text):
-        total = combine(total, chunk_hash(chunk), len(chunk))
+def packed(total: tuple[int, int]) -> int:
+    return total[0] << 31 | total[1]
+
+
+PARTS = pa.schema([("doc_id", pa.int64()), ("n_points", pa.int64()), ("n_bytes", pa.int64()),
+                   ("text_sha256", pa.string()), ("fingerprint", pa.int64()), ("chunk", pa.int64()),
+                   ("after", pa.int64()), ("content", pa.binary())])
+
+
+def _text_parts(doc: int | None, text: str | None) -> Iterator[tuple]:
+    """Rows of PARTS: one with the fingerprint of a text, or one for each chunk of
+    a long text, with the number of bytes ``after`` it."""
+    total, n_bytes, digest, chunks = (0, 0), 0, hashlib.sha256(), list(chunks_of(text))
+    for chunk in chunks:
         n_bytes += len(chunk)
         digest.update(chunk)
-    return total[0] << 31 | total[1], n_bytes, digest.hexdigest()
+    same = (doc, len(text or ""), n_bytes, digest.hexdigest())
+    if n_bytes > LONG:
+        for i, chunk in enumerate(chunks):
+            yield *same, None, i, max(0, n_bytes - (i + 1) * CHUNK), chunk
+    else:
+        for chunk in chunks:
+            total = combine(total, chunk_hash(chunk), len(chunk))
+        yield *same, packed(total), None, None, None
 
 
-def _print_batches(batches):
+def _part_batches(batches):
+    for batch in batches:
+        rows, size = [], 0
+        for doc, text in zip(*batch.columns, strict=True):
+            for row in _text_parts(doc.as_py(), text.as_py()):
+                rows.append(row)
+                size += len(row[-1] or b"")
+                if size > LONG:
+                    yield _batch(rows)
+                    rows, size = [], 0
+        if rows:
+            yield _batch(rows)
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), PARTS, strict=True)],
+        schema=PARTS)
+
+
+def _shifted_batches(batches):
+    """The hash of each chunk, shifted by the bytes after it: its part of the sum."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        prints, n_bytes, digests = zip(*map(fingerprint, texts), strict=True) if texts else ((),) * 3
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(prints, pa.int64()), pa.array(n_bytes, pa.int64()),
-             pa.array([len(t or "") for t in texts], pa.int64()), pa.array(digests, pa.string())],
-            ["doc_id", "fingerprint", "n_bytes", "n_points", "text_sha256"])
+        sums = [combine(chunk_hash(content.as_py()), (0, 0), after.as_py())
+                for after, content in zip(*batch.columns[-2:], strict=True)]
+        high, low = zip(*sums, strict=True) if sums else ((), ())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], pa.array(high, pa.int64()), pa.array(low, pa.int64())],
+                                         [*batch.schema.names[:-2], "high", "low"])
+
+
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``fingerprint``, size and digest of each text (doc_id, text)."""
+    parts = stored(docs.mapInArrow(
+        _part_batches, "doc_id long, n_points long, n_bytes long, text_sha256 string, fingerprint long, "
+                       "chunk long, after long, content binary"), "text-parts")
+    same = ["doc_id", "n_points", "n_bytes", "text_sha256"]
+    sums = (parts.where("content is not null").repartition("text_sha256", "chunk")
+            .select(*same, "chunk", "after", "content")
+            .mapInArrow(_shifted_batches, "doc_id long, n_points long, n_bytes long, text_sha256 string, "
+                                          "chunk long, high long, low long")
+            # Rows that repeat key and text add equal sums; each gets its share back.
+            .groupBy(same).agg(F.sum("high").alias("high"), F.sum("low").alias("low"),
+                               F.count_if(F.col("chunk") == 0).alias("copies")))
+    high, low = (F.expr(f"{name} div copies % {prime}") for name, prime in zip(("high", "low"), PRIMES, strict=True))
+    long = stored(sums.select(*same, F.shiftleft(high, 31).bitwiseOR(low).alias("fingerprint"),
+                              F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
+                  .drop("col"), "long-fingerprints")
+    return parts.where("content is null").select(long.columns).union(long)
 
 
 def _chunk_batches(batches):
@@ -95,8 +154,8 @@ def _chunk_batches(batches):
 def _mixed_groups(docs: DataFrame, prints: DataFrame) -> DataFrame:
     """Fingerprints under which texts differ in some chunk."""
     group = ["fingerprint", "n_bytes"]
-    shared = prints.groupBy(group).count().where("count > 1").drop("count")
-    members = prints.join(shared, group).select("doc_id", *group).distinct()
+    shared = prints.groupBy(group).count().where("count > 1")
+    members = join_counted(prints, shared, group, "count", "left_semi").select("doc_id", *group).distinct()
     return (docs.join(members, "doc_id").select("text", *group)
             .mapInArrow(_chunk_batches,
                         "fingerprint long, n_bytes long, chunk long, content binary")
@@ -108,16 +167,15 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     """Per document: ``keep_id`` of its group's longest original (the smallest
     key among equals), ``group_size``, ``kept`` and the digest of its text."""
     docs = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    prints = stored(docs.mapInArrow(
-        _print_batches, "doc_id long, fingerprint long, n_bytes long, n_points long, "
-                        "text_sha256 string"), "fingerprints")
-    prints = (prints.join(_mixed_groups(docs, prints), ["fingerprint", "n_bytes"], "left")
+    prints = fingerprints(docs)
+    mixed = stored(_mixed_groups(docs, prints), "mixed-fingerprints")
+    prints = (prints.join(mixed, ["fingerprint", "n_bytes"], "left")
               .withColumn("content", F.when(F.col("mixed"), F.col("text_sha256")).otherwise("")))
     group = ["fingerprint", "n_bytes", "content"]
     best = F.max(F.struct("n_points", (-F.col("doc_id")).alias("rank")))
     groups = prints.groupBy(group).agg((-best["rank"]).alias("keep_id"),
                                        F.count("*").alias("group_size"))
-    return prints.join(groups, group).select(
+    return join_counted(prints, groups, group, "group_size").select(
         F.col("doc_id").alias(key), "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 

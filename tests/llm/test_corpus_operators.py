@@ -76,6 +76,44 @@ def test_exact_duplicates(docs, texts):
         assert row.text_sha256 == hashlib.sha256(plain.encode()).hexdigest()
 
 
+def copies_of(spark, texts):
+    """(kept key, group size) that each row of ``texts`` gets, in order of keys."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = sorted(exact_dedup.exact_duplicates(docs).collect(), key=lambda r: r.doc_id)
+    assert [r.text_sha256 for r in rows] == [
+        hashlib.sha256(re.sub(r"[\x20\x09-\x0D]", "", t or "").encode()).hexdigest() for t in texts]
+    return [(r.keep_id, r.group_size) for r in rows]
+
+
+@pytest.mark.parametrize("long", [exact_dedup.LONG, 100_000])
+def test_long_texts_are_hashed_in_parts(spark, monkeypatch, long):
+    monkeypatch.setattr(exact_dedup, "LONG", long)
+    text = "".join(random.Random(2).choices("abcdefgh é", k=300_000)) * (long // 150_000 + 1)
+    other = text[:-1] + "x"
+    assert copies_of(spark, [text, other, " " + text, "a", None, other]) == [
+        (2, 2), (1, 2), (2, 2), (3, 1), (4, 1), (1, 2)]
+    docs = spark.createDataFrame([(1, text), (1, text), (None, other)], "doc_id long, text string")
+    parts = sorted((r.doc_id or 0, r.fingerprint) for r in exact_dedup.fingerprints(docs).collect())
+    whole = []
+    for body in (other, text, text):
+        total = (0, 0)
+        for chunk in exact_dedup.chunks_of(body):
+            total = exact_dedup.combine(total, exact_dedup.chunk_hash(chunk), len(chunk))
+        whole.append(exact_dedup.packed(total))
+    assert parts == list(zip((0, 1, 1), whole, strict=True))
+
+
+def test_texts_that_share_a_fingerprint_are_told_apart(spark):
+    # Two byte strings with one polynomial hash cannot be written down easily, so
+    # the fingerprints of all texts are set equal instead.
+    texts = ["ab", "ba", "a b", "bb"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    prints = exact_dedup.fingerprints(docs).withColumn("fingerprint", F.lit(7).cast("long"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(exact_dedup, "fingerprints", lambda _: prints)
+        assert copies_of(spark, texts) == [(2, 2), (1, 1), (2, 2), (3, 1)]
+
+
 def test_fingerprints_compose():
     left, right = os.urandom(1000), os.urandom(77)
     assert exact_dedup.combine(exact_dedup.chunk_hash(left), exact_dedup.chunk_hash(right), 77) == \
