@@ -118,12 +118,11 @@ def _local_group_sums(n_group: int, weight: str, out: str):
             same = np.all(prev == keys, axis=1)
             if last_key is None:
                 same[0] = False
-            before = np.empty(n, dtype=np.int64)
-            for i in range(n):
-                if not same[i]:
-                    running = 0
-                before[i] = running
-                running += w[i]
+            # Sums start anew with each group; the first may go on from the last batch.
+            total = np.cumsum(w) - w
+            begins = np.concatenate([[-running], total[~same]])
+            before = total - begins[np.cumsum(~same)]
+            running = before[-1] + w[-1]
             out_df = pdf.copy()
             out_df[out] = before
             out_df["_pid"] = np.int32(pid)

@@ -3,11 +3,11 @@
 Two joins are provided, both exact and both bounded per task:
 
 * :func:`knn_join` - for each query vector, its ``k`` most cosine-similar
-  candidates.  Queries and candidates are split into blocks of at most
-  ``block`` rows; each (query block, candidate block) pair is one task that
-  multiplies the two blocks with NumPy and keeps each query's local best
-  ``k`` (plus slack).  Only those survivors are shuffled; a per-query
-  ``row_number() <= k`` (pre-limited map-side) picks the final ``k``.
+  candidates.  Candidates lie in the cell of their nearest pivot.  The ``k``
+  candidates nearest to each pivot bound how far a query's ``k``-th neighbour can
+  be, and the query is sent only to cells that reach into that distance.  Cells
+  are split into blocks of at most about ``block`` rows; a task compares one block of
+  queries with one of candidates and keeps each query's best ``k``.
 
 * :func:`similar_pairs` - every pair of vectors with cosine similarity at or
   above a threshold.  Vectors are unit-normalised and assigned to the cell of
@@ -19,8 +19,8 @@ Two joins are provided, both exact and both bounded per task:
   A pair is reported once, in the cell of the lower home (or, for two homes
   of one cell, with the smaller key first).
 
-Scores that leave a task are recomputed with the same Spark expression the
-search operators use, so every reported similarity is the canonical one.
+Reported similarities are summed in the order of the search operators'
+expressions, so they are the same to the last digit.
 """
 
 from __future__ import annotations
@@ -35,7 +35,9 @@ from ..functions.vectors import dense_cosine_cols
 from ..session import cut_lineage
 
 DEFAULT_BLOCK = 2048
-SLACK = 8
+MIN_PIVOTS, MAX_PIVOTS = 64, 4096
+NEAREST = 1 << 20       # distances to pivots that bound a search, at most
+ROUNDING = 1e-6         # more than the error of a distance between unit vectors
 
 
 def _kernels():
@@ -56,91 +58,132 @@ def _kernels():
 _unit, _stack = _kernels()
 
 
-def _filler(dtype: T.DataType):
-    """A non-NULL placeholder of ``dtype``: NULLs would turn 64-bit ids into
-    floats on the way to pandas and lose their low digits."""
-    if isinstance(dtype, T.StringType):
-        return F.lit("").cast(dtype)
-    return F.lit(0).cast(dtype)
-
-
 def _blocks(n: int, block: int) -> int:
     return max(1, int(math.ceil(n / float(block))))
 
 
+def _pivots(vectors: DataFrame, key: str, count: int, seed: int = 42) -> np.ndarray:
+    """Unit vectors of a repeatable sample of ``count`` rows (key, _v)."""
+    rows = vectors.orderBy(F.xxhash64(F.col(key), F.lit(seed)), key).limit(count).select("_v").collect()
+    return _unit(np.array([r["_v"] for r in rows], dtype=np.float64)) if rows else np.zeros((0, 0))
+
+
+def _homes(pivots: np.ndarray, dim: int):
+    """The task that finds the nearest pivot of each candidate."""
+    unit, stack = _kernels()
+
+    def run(batches):
+        for pdf in batches:
+            far = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (unit(stack(pdf["_v"], dim)) @ pivots.T)))
+            yield pdf.assign(_cell=far.argmin(axis=1).astype(np.int32), _far=far.min(axis=1))
+    return run
+
+
+def _visits(pivots: np.ndarray, near: pd.DataFrame, radius: np.ndarray, k: int, dim: int):
+    """The task that lists the cells that may hold one of a query's ``k`` nearest.
+
+    ``near`` has the distances (_cell, _far) of candidates from their pivots: none
+    of them is farther from a query than the way through its pivot.
+    """
+    unit, stack = _kernels()
+    cell, way = near["_cell"].to_numpy(), near["_far"].to_numpy()
+    step = max(1, (1 << 22) // len(near))
+
+    def run(batches):
+        for pdf in batches:
+            far = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (unit(stack(pdf["_v"], dim)) @ pivots.T)))
+            cells = []
+            for start in range(0, len(far), step):
+                some = far[start:start + step]
+                bound = (np.partition(some[:, cell] + way, k - 1, axis=1)[:, k - 1] if len(way) >= k
+                         else np.full(len(some), np.inf))
+                cells += [np.flatnonzero(row).tolist() 
+                          for row in (some - radius <= bound[:, None] + ROUNDING) & (radius >= 0)]
+            yield pdf.assign(_cells=cells)
+    return run
+
+
+def _nearest(k: int, dim: int, carry: tuple):
+    """The task that finds the ``k`` best candidates of one block for each query of
+    another."""
+    unit, stack = _kernels()
+
+    def norms(rows):
+        total = np.zeros(len(rows))
+        for x in rows.T:
+            total += x * x
+        return np.sqrt(total)
+
+    def run(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        candidates = candidates.sort_values("_c")       # equal scores rank by key
+        q, c = stack(queries["_v"], dim), stack(candidates["_v"], dim)
+        if len(q) == 0 or len(c) == 0:
+            i = j = np.zeros(0, int)
+        else:
+            rough = unit(q) @ unit(c).T
+            last = max(0, len(c) - k)
+            i, j = np.nonzero(rough >= np.partition(rough, last, axis=1)[:, last, None] - ROUNDING)
+        similarity = np.zeros(len(i))
+        for x, y in zip(q.T, c.T):
+            similarity += x[i] * y[j]
+        similarity /= norms(c)[j] * norms(q)[i]
+        order = np.lexsort((j, -similarity, i))
+        i, j, similarity = i[order], j[order], similarity[order]
+        best = np.arange(len(i)) - np.searchsorted(i, i) < k
+        found = candidates[["_c", *carry]].iloc[j[best]].reset_index(drop=True)
+        return found.assign(_q=queries["_q"].to_numpy()[i[best]], similarity=similarity[best])
+    return run
+
+
 def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, dim: int,
              qid: str = "qid", cid: str = "cid", vec: str = "vec",
-             carry: tuple = (), block: int = DEFAULT_BLOCK, exclude_self: bool = False) -> DataFrame:
+             carry: tuple = (), block: int = DEFAULT_BLOCK) -> DataFrame:
     """Exact cosine top-``k`` candidates per query.
 
     ``queries`` has ``(qid, vec)``, ``candidates`` ``(cid, vec, *carry)``;
-    vectors must be valid (finite, ``dim`` long, nonzero norm).  Returns
-    ``(qid, rank, cid, similarity, *carry)``, ties broken by smaller ``cid``.
+    vectors must be valid (finite, ``dim`` long, nonzero norm), keys unique and
+    not NULL.  Returns ``(qid, rank, cid, similarity, *carry)``, ties broken by
+    smaller ``cid``.
     """
-    q = cut_lineage(queries.select(F.col(qid).alias("_q"), F.col(vec).alias("_v")))
-    c = cut_lineage(candidates.select(F.col(cid).alias("_c"), F.col(vec).alias("_v"),
-                                      *[F.col(x) for x in carry]))
-    nq, nc = q.count(), c.count()
-    if nq == 0 or nc == 0:
-        schema = T.StructType([T.StructField(qid, queries.schema[qid].dataType),
-                               T.StructField("rank", T.IntegerType()),
-                               T.StructField(cid, candidates.schema[cid].dataType),
-                               T.StructField("similarity", T.DoubleType())]
-                              + [candidates.schema[x] for x in carry])
-        return queries.sparkSession.createDataFrame([], schema)
-    qb, cb = _blocks(nq, block), _blocks(nc, block)
-    qrows = q.select(F.lit(True).alias("_is_q"), "_q", _filler(c.schema["_c"].dataType).alias("_c"), "_v",
-                     *[F.lit(None).cast(candidates.schema[x].dataType).alias(x) for x in carry],
-                     F.pmod(F.xxhash64("_q"), F.lit(qb)).alias("_qb"),
-                     F.explode(F.sequence(F.lit(0), F.lit(cb - 1))).alias("_cb"))
-    crows = c.select(F.lit(False).alias("_is_q"), _filler(q.schema["_q"].dataType).alias("_q"), "_c", "_v",
-                     *carry, F.explode(F.sequence(F.lit(0), F.lit(qb - 1))).alias("_qb"),
-                     F.pmod(F.xxhash64("_c"), F.lit(cb)).cast("int").alias("_cb"))
-    both = qrows.withColumn("_qb", F.col("_qb").cast("int")).unionByName(crows)
-    keep = k + SLACK
-    unit, stack = _kernels()
-    out_schema = T.StructType([
-        T.StructField("_q", q.schema["_q"].dataType), T.StructField("_c", c.schema["_c"].dataType),
-        T.StructField("_approx", T.DoubleType())] + [candidates.schema[x] for x in carry])
-
-    def local_top(pdf: pd.DataFrame) -> pd.DataFrame:
-        qs = pdf[pdf["_is_q"]]
-        cs = pdf[~pdf["_is_q"]].sort_values("_c")
-        if len(qs) == 0 or len(cs) == 0:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        Q = unit(stack(qs["_v"], dim))
-        C = unit(stack(cs["_v"], dim))
-        S = np.round(Q @ C.T, 12)       # equal vectors tie, whatever their place
-        cids = cs["_c"].to_numpy()
-        if exclude_self:
-            S[qs["_q"].to_numpy()[:, None] == cids[None, :]] = -np.inf
-        m = min(keep, S.shape[1])
-        # Candidates are in key order, so a stable sort settles ties by key.
-        idx = np.argsort(-S, axis=1, kind="stable")[:, :m]
-        rows_q = np.repeat(qs["_q"].to_numpy(), idx.shape[1])
-        flat = idx.ravel()
-        data = {"_q": rows_q, "_c": cids[flat], "_approx": S[np.arange(S.shape[0])[:, None], idx].ravel()}
-        for x in carry:
-            data[x] = cs[x].to_numpy()[flat]
-        res = pd.DataFrame(data)
-        return res[np.isfinite(res["_approx"])]
-
-    survivors = both.groupBy("_qb", "_cb").applyInPandas(local_top, out_schema)
-    w = Window.partitionBy("_q").orderBy(F.col("_approx").desc(), F.col("_c").asc())
-    short = survivors.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep)
-    # Canonical scores for the few survivors, then the exact final order.
-    qv = q.select(F.col("_q"), F.col("_v").alias("_qv"))
-    cv = c.select(F.col("_c"), F.col("_v").alias("_cv"))
-    scored = (short.join(qv, "_q").join(cv, "_c")
-              .withColumn("similarity", dense_cosine_cols("_cv", "_qv", dim)))
-    w2 = Window.partitionBy("_q").orderBy(F.col("similarity").desc(), F.col("_c").asc())
-    return (scored.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
+    q = queries.select(F.col(qid).alias("_q"), F.col(vec).alias("_v"))
+    c = cut_lineage(candidates.select(F.col(cid).alias("_c"), F.col(vec).alias("_v"), *carry))
+    # A cell holds about a quarter of a block, or more where MAX_PIVOTS are too few.
+    n_pivots = min(MAX_PIVOTS, max(1, NEAREST // k), _blocks(4 * c.count(), block))
+    pivots = _pivots(c, "_c", n_pivots)
+    if len(pivots) == 0:
+        return (q.join(c.drop("_v"), F.lit(False)).select(
+            F.col("_q").alias(qid), F.lit(0).alias("rank"), F.col("_c").alias(cid),
+            F.lit(0.0).alias("similarity"), *carry))
+    placed = cut_lineage(c.mapInPandas(_homes(pivots, dim), T.StructType(
+        [*c.schema, T.StructField("_cell", T.IntegerType()), T.StructField("_far", T.DoubleType())])))
+    closest = Window.partitionBy("_cell").orderBy("_far")
+    near = (placed.select("_cell", "_far", F.row_number().over(closest).alias("_n")).where(F.col("_n") <= k)
+            .toPandas())                                # at most NEAREST rows
+    radius = np.full(len(pivots), -np.inf)              # that of an empty cell
+    for r in placed.groupBy("_cell").agg(F.max("_far").alias("far")).collect():
+        radius[r["_cell"]] = r["far"]
+    visits = cut_lineage(q.mapInPandas(_visits(pivots, near, radius, k, dim), T.StructType(
+        [*q.schema, T.StructField("_cells", T.ArrayType(T.IntegerType()))]))
+    ).select("_q", "_v", F.explode("_cells").alias("_cell"))
+
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias(name))
+
+    blocks = F.broadcast(parts(visits, "_qs").join(parts(placed, "_cs"), "_cell"))      # one row per cell
+    every = {n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("_qs", "_cs")}
+    left = visits.join(blocks, "_cell").select(
+        "_q", "_v", "_cell", F.pmod(F.xxhash64("_q"), "_qs").cast("int").alias("_a"), every["_cs"].alias("_b"))
+    right = placed.join(blocks, "_cell").select(
+        "_c", "_v", *carry, "_cell", every["_qs"].alias("_a"), F.pmod(F.xxhash64("_c"), "_cs").cast("int").alias("_b"))
+    place = ["_cell", "_a", "_b"]
+    found = left.groupBy(*place).cogroup(right.groupBy(*place)).applyInPandas(
+        _nearest(k, dim, carry), T.StructType([c.schema["_c"], *(c.schema[x] for x in carry), q.schema["_q"],
+                                               T.StructField("similarity", T.DoubleType())]))
+    best = Window.partitionBy("_q").orderBy(F.desc("similarity"), "_c")
+    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select(F.col("_q").alias(qid), "rank", F.col("_c").alias(cid), "similarity", *carry))
 
 
-MIN_PIVOTS, MAX_PIVOTS = 64, 4096
-
-
 def similar_pairs(vectors: DataFrame, threshold: float, *, dim: int, id_col: str = "pk",
                   vec: str = "embedding", n_pivots: int | None = None, block: int = DEFAULT_BLOCK,
                   seed: int = 42) -> DataFrame:
@@ -155,15 +198,11 @@ def similar_pairs(vectors: DataFrame, threshold: float, *, dim: int, id_col: str
         raise ValueError("threshold must lie in [-1, 1]")
     spark = vectors.sparkSession
     r = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
-    margin = 2.0 * r + 1e-9
+    margin = 2.0 * r + ROUNDING
     base = cut_lineage(vectors.select(F.col(id_col).alias("_id"), F.col(vec).alias("_v")))
     if n_pivots is None:
         n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.sqrt(base.count()))))
-    # Pivots: a bounded, deterministic sample of the vectors themselves.
-    piv_rows = (base.orderBy(F.xxhash64(F.col("_id"), F.lit(seed)), "_id").limit(n_pivots)
-                .select("_v").collect())
-    P = _unit(np.array([np.asarray(p["_v"], dtype=np.float64) for p in piv_rows]))
-    n_piv = P.shape[0]
+    P = _pivots(base, "_id", n_pivots, seed)
     pivots_b = spark.sparkContext.broadcast(P)
     unit, stack = _kernels()
 

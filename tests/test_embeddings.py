@@ -52,6 +52,37 @@ def test_knn_join_matches_brute_force(spark, sf001):
         assert mine == [int(pk[j]) for j in order]
 
 
+def test_knn_join_with_copies_and_groups(spark):
+    r = np.random.default_rng(4)
+    centres = r.normal(size=(20, 8))
+    C = np.concatenate([np.repeat(centres[:1], 150, axis=0), np.repeat(centres, 20, axis=0)
+                        + r.normal(scale=0.01, size=(400, 8))]).astype(np.float32).astype(float)
+    Q = np.concatenate([C[:2], C[200:500:30], -C[:1]])
+    schema = "{0} string, vec array<double>"
+    cands = spark.createDataFrame([(f"c{i:03}", v.tolist()) for i, v in enumerate(C)], schema.format("cid"))
+    queries = spark.createDataFrame([(f"q{i:03}", v.tolist()) for i, v in enumerate(Q)], schema.format("qid"))
+    got = sorted((x.qid, x["rank"], x.cid) for x in knn_join(queries, cands, 7, dim=8, block=40).collect())
+    near = np.round(_cos(np.concatenate([Q, C]))[:len(Q), len(Q):], 12)
+    assert got == [(f"q{i:03}", n + 1, f"c{j:03}") for i in range(len(Q))
+                   for n, j in enumerate(np.argsort(-near[i], kind="stable")[:7])]
+    few = knn_join(queries, cands.limit(3), 7, dim=8).groupBy("qid").count().collect()
+    assert [x["count"] for x in few] == [3] * len(Q)
+    assert knn_join(queries, cands.limit(0), 7, dim=8).isEmpty()
+    assert knn_join(queries.limit(0), cands, 7, dim=8).isEmpty()
+    assert similar_pairs(cands.limit(0), 0.9, dim=8, id_col="cid", vec="vec").isEmpty()
+
+
+def test_queries_visit_only_cells_in_reach():
+    import pandas as pd
+
+    from quiver.operators.similarity import _visits
+    pivots, near = np.eye(6), pd.DataFrame({"_cell": np.repeat(np.arange(5), 3), "_far": [0.0, 0.1, 0.2] * 5})
+    radius = np.array([0.2] * 5 + [-np.inf])
+    queries = pd.DataFrame({"_v": [[1.0, 0.1, 0, 0, 0, 0], [0, 0, 1.0, 1.0, 0, 0]]})
+    cells = [next(_visits(pivots, near, radius, k, 6)([queries]))["_cells"].tolist() for k in (3, 100)]
+    assert cells == [[[0], [2, 3]], [[0, 1, 2, 3, 4]] * 2]
+
+
 def test_kmeans_is_a_fixed_point(spark, sf001):
     rows, pdf, X = _live(spark, sf001, nonzero=False)
     res = E.kmeans(rows, 12, dim=64, seed=7).orderBy("cluster_id").collect()
