@@ -156,6 +156,20 @@ def test_ivf_recall(spark, scale, request):
     assert min(recalls) >= 0.7 and np.mean(recalls) >= 0.9
 
 
+def test_stored_index_reads_only_the_lists_it_needs(spark, tmp_path):
+    from quiver.operators import ann
+    r = np.random.default_rng(8)
+    vectors = np.repeat(np.eye(6), 40, axis=0) + r.normal(scale=0.01, size=(240, 6))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "pk long, embedding array<float>")
+    ann.build_index(rows, f"{tmp_path}/index", dim=6, n_lists=6)
+    index = ann.load_index(spark, f"{tmp_path}/index")
+    assert index.rows.count() == 240
+    found = ann.search(index, [(1, vectors[50], 3)], n_probe=1, depth=1)
+    near = _cos(vectors)[50]
+    assert [x.pk for x in found.orderBy("rank").collect()] == np.argsort(-near)[:3].tolist()
+    assert "PartitionFilters: [isnotnull(_list" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sketch_bounds(spark, sf001):
     log = tables(spark, sf001).insert_log
     exact = {r.partition_id: r.n for r in log.where("pk IS NOT NULL").groupBy("partition_id")
