@@ -10,14 +10,12 @@ Two joins are provided, both exact and both bounded per task:
   queries with one of candidates and keeps each query's best ``k``.
 
 * :func:`similar_pairs` - every pair of vectors with cosine similarity at or
-  above a threshold.  Vectors are unit-normalised and assigned to the cell of
-  their nearest pivot.  By the triangle inequality, a vector ``u`` can be
-  within distance ``r`` of a vector whose home is cell ``j`` only if
-  ``d(u, p_j) <= d(u, p_home(u)) + 2r``, so ``u`` is copied to exactly those
-  cells.  Each cell is split into blocks of at most ``block`` rows and every
-  block pair is compared in NumPy; only qualifying pairs leave the task.
-  A pair is reported once, in the cell of the lower home (or, for two homes
-  of one cell, with the smaller key first).
+  above a threshold.  Unit vectors belong to the cell of their nearest pivot; the
+  pivots lie far from each other.  A vector can be within distance ``r`` of one in
+  another cell only if it lies within ``r`` of the plane halfway between the two
+  pivots.  It visits those cells that come before its own, so every pair meets
+  once.  Each cell is split into blocks of about ``block`` rows, and a task compares
+  two of them; only qualifying pairs leave it, with their similarity.
 
 Reported similarities are summed in the order of the search operators'
 expressions, so they are the same to the last digit.
@@ -26,16 +24,24 @@ expressions, so they are the same to the last digit.
 from __future__ import annotations
 
 import math
+from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from ..functions.vectors import dense_cosine_cols
 from ..session import cut_lineage
 
 DEFAULT_BLOCK = 2048
-MIN_PIVOTS, MAX_PIVOTS = 64, 4096
+MAX_PIVOTS = 4096
+PAIR_BLOCK = 1 << 16    # rows of a cell that travel together when all pairs are compared
+PAIR_PIVOTS = 1024
+SAMPLE = 4096           # rows that pivots are chosen from
+SCORES = 1 << 22        # numbers that a task holds in one matrix
+MOVE = 5000             # comparisons that take as long as sending one row
+FLOAT_ERROR = 1e-5      # more than that of a product of unit vectors in single precision
 NEAREST = 1 << 20       # distances to pivots that bound a search, at most
 ROUNDING = 1e-6         # more than the error of a distance between unit vectors
 
@@ -184,89 +190,123 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, dim: int,
             .select(F.col("_q").alias(qid), "rank", F.col("_c").alias(cid), "similarity", *carry))
 
 
+def matrix(column, dim: int) -> np.ndarray:
+    """An Arrow column of vectors as rows."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+
+
+def _cells(units: np.ndarray, pivots: np.ndarray, reach: float):
+    """Each vector's own cell, and which earlier cells may hold one within ``reach``."""
+    near = units @ pivots.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (pivots @ pivots.T)))
+    over = near[np.arange(len(near)), home][:, None] - near     # distance to the plane, times apart
+    visits = over <= (reach + ROUNDING) * apart[home] + ROUNDING
+    return home, visits & (np.arange(len(pivots)) < home[:, None])
+
+
+def _far_pivots(sample: np.ndarray, most: int, n: int, reach: float, block: int) -> np.ndarray:
+    """Vectors of the sample that lie far from each other, as many as make comparing
+    ``n`` rows like it cheapest."""
+    chosen, near = [0], sample @ sample[0]
+    while len(chosen) < min(most, len(sample)):
+        chosen.append(int(near.argmin()))
+        near = np.maximum(near, sample @ sample[chosen[-1]])
+    counts, costs = [min(1 << i, len(chosen)) for i in range(len(chosen).bit_length() + 1)], []
+    for count in counts:
+        home, visits = _cells(sample, sample[chosen[:count]], reach)
+        own, guests = (x * (n / len(sample)) for x in (np.bincount(home, minlength=count), visits.sum(axis=0)))
+        sent = own * np.ceil((own + guests) / block) + guests * np.ceil(own / block)
+        costs.append((MOVE * sent + own * (own / 2 + guests)).sum())
+    return sample[chosen[:counts[int(np.argmin(costs))]]]
+
+
+def _placed(pivots: np.ndarray, reach: float, dim: int):
+    """The task that lists the cells of each vector, its own first."""
+    def run(batches):
+        step = max(1, SCORES // 4 // len(pivots))
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                home, visits = _cells(_unit(matrix(part.column(1), dim)), pivots, reach)
+                cells = [[h, *np.flatnonzero(v).tolist()] for h, v in zip(home.tolist(), visits)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(cells, pa.list_(pa.int32()))],
+                                                 ["_id", "_v", "_cells"])
+    return run
+
+
+def _alike(threshold: float, dim: int):
+    """The task that compares two blocks, or one with itself."""
+    def run(batches):
+        table = pa.Table.from_batches(batches)
+        ids, first = table["_id"].combine_chunks(), table["_first"].to_numpy()
+        rows = matrix(table["_v"], dim)
+        norms = np.zeros(len(rows))
+        for x in rows.T:
+            norms += x * x
+        norms = np.sqrt(norms)
+        units = (rows / norms[:, None]).astype(np.float32)
+        itself = table["_a"][0] == table["_b"][0]
+        left = np.flatnonzero(first)
+        right = left if itself else np.flatnonzero(~first)
+        others, step = units[right], max(1, SCORES // max(1, len(right)))
+        for start in range(0, len(left), step):
+            skip = start if itself else 0
+            i, j = np.nonzero(units[left[start:start + step]] @ others[skip:].T >= threshold - FLOAT_ERROR)
+            if itself:
+                i, j = i[i < j], j[i < j]
+            i, j = left[start + i], right[skip + j]
+            similarity = np.zeros(len(i))
+            for x in rows.T:
+                similarity += x[i] * x[j]
+            similarity /= norms[i] * norms[j]
+            keep = similarity >= threshold
+            a, b = ids.take(pa.array(i[keep])), ids.take(pa.array(j[keep]))
+            ordered = pc.less(a, b)
+            yield pa.RecordBatch.from_arrays(
+                [pc.if_else(ordered, a, b), pc.if_else(ordered, b, a), pa.array(similarity[keep])],
+                ["a", "b", "similarity"])
+    return run
+
+
 def similar_pairs(vectors: DataFrame, threshold: float, *, dim: int, id_col: str = "pk",
-                  vec: str = "embedding", n_pivots: int | None = None, block: int = DEFAULT_BLOCK,
+                  vec: str = "embedding", n_pivots: int = PAIR_PIVOTS, block: int = PAIR_BLOCK,
                   seed: int = 42) -> DataFrame:
     """All pairs ``(id_a < id_b)`` with cosine similarity >= ``threshold``.
 
-    ``vectors`` must hold valid vectors with nonzero norm and unique ids.
-    By default the number of pivots grows as the square root of the row
-    count (between 64 and 4096), so cells get finer as the data grows while
-    the pivot set stays small.
+    ``vectors`` must hold valid vectors with nonzero norm and unique ids.  At most
+    ``n_pivots`` cells are made, fewer where that sends fewer copies of rows.
     """
     if not -1.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [-1, 1]")
-    spark = vectors.sparkSession
-    r = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
-    margin = 2.0 * r + ROUNDING
+    reach = math.sqrt(max(0.0, 2.0 - 2.0 * threshold))
     base = cut_lineage(vectors.select(F.col(id_col).alias("_id"), F.col(vec).alias("_v")))
-    if n_pivots is None:
-        n_pivots = int(min(MAX_PIVOTS, max(MIN_PIVOTS, math.sqrt(base.count()))))
-    P = _pivots(base, "_id", n_pivots, seed)
-    pivots_b = spark.sparkContext.broadcast(P)
-    unit, stack = _kernels()
-
-    cell_schema = T.StructType([
-        T.StructField("_id", base.schema["_id"].dataType), T.StructField("_v", base.schema["_v"].dataType),
-        T.StructField("_home", T.IntegerType()), T.StructField("_cells", T.ArrayType(T.IntegerType()))])
-
-    def assign(batches):
-        Pm = pivots_b.value
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            U = unit(stack(pdf["_v"], dim))
-            D = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (U @ Pm.T)))
-            home = D.argmin(axis=1)
-            near = D <= (D[np.arange(len(D)), home] + margin)[:, None]
-            cells = [np.flatnonzero(row).astype(np.int32).tolist() for row in near]
-            yield pd.DataFrame({"_id": pdf["_id"].to_numpy(), "_v": pdf["_v"],
-                                "_home": home.astype(np.int32), "_cells": cells})
-
-    placed = cut_lineage(base.mapInPandas(assign, cell_schema))
-    # Split each cell into blocks of bounded size (cell sizes: one row per cell).
-    sizes = {int(r_["cell"]): int(r_["n"]) for r_ in placed.select(F.explode("_cells").alias("cell"))
-             .groupBy("cell").count().withColumnRenamed("count", "n").collect()}
-    nblk = F.create_map(*[x for cell, n in sizes.items() for x in (F.lit(cell), F.lit(_blocks(n, block)))]) \
-        if sizes else F.create_map().cast("map<int,int>")
-    member = placed.select("_id", "_v", "_home", F.explode("_cells").alias("_cell"))
-    member = member.withColumn("_nb", F.element_at(nblk, F.col("_cell")))
-    member = member.withColumn("_blk", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-    # Left side: homes of the cell, by their block, paired with every block.
-    left = (member.where(F.col("_home") == F.col("_cell"))
-            .select(F.lit(True).alias("_left"), "_id", "_v", "_home", "_cell",
-                    F.col("_blk").alias("_a"),
-                    F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_b")))
-    right = member.select(F.lit(False).alias("_left"), "_id", "_v", "_home", "_cell",
-                          F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_a"),
-                          F.col("_blk").alias("_b"))
-    both = left.unionByName(right)
-    cut = threshold - 1e-9
-    out_schema = T.StructType([T.StructField("_ia", base.schema["_id"].dataType),
-                               T.StructField("_ib", base.schema["_id"].dataType)])
-
-    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        L = pdf[pdf["_left"]]
-        R = pdf[~pdf["_left"]]
-        if len(L) == 0 or len(R) == 0:
-            return pd.DataFrame({"_ia": [], "_ib": []})
-        cell = int(pdf["_cell"].iloc[0])
-        S = unit(stack(L["_v"], dim)) @ unit(stack(R["_v"], dim)).T
-        li, ri = np.nonzero(S >= cut)
-        if len(li) == 0:
-            return pd.DataFrame({"_ia": [], "_ib": []})
-        lid = L["_id"].to_numpy()[li]
-        rid = R["_id"].to_numpy()[ri]
-        rhome = R["_home"].to_numpy()[ri]
-        same_home = rhome == cell
-        keep = np.where(same_home, lid < rid, cell < rhome)
-        a, b = lid[keep], rid[keep]
-        return pd.DataFrame({"_ia": np.minimum(a, b), "_ib": np.maximum(a, b)})
-
-    pairs = both.groupBy("_cell", "_a", "_b").applyInPandas(compare, out_schema)
-    va = base.select(F.col("_id").alias("_ia"), F.col("_v").alias("_va"))
-    vb = base.select(F.col("_id").alias("_ib"), F.col("_v").alias("_vb"))
-    scored = pairs.join(va, "_ia").join(vb, "_ib").withColumn(
-        "similarity", dense_cosine_cols("_va", "_vb", dim))
-    return (scored.where(F.col("similarity") >= F.lit(float(threshold)))
-            .select(F.col("_ia").alias(f"{id_col}_a"), F.col("_ib").alias(f"{id_col}_b"), "similarity"))
+    kind = base.schema["_id"].dataType
+    sample = _pivots(base, "_id", SAMPLE, seed)
+    if len(sample) == 0:
+        return base.select(F.col("_id").alias(f"{id_col}_a"), F.col("_id").alias(f"{id_col}_b"),
+                           F.lit(0.0).alias("similarity"))
+    pivots = _far_pivots(sample, n_pivots, base.count(), reach, block)
+    placed = base.mapInArrow(_placed(pivots, reach, dim), T.StructType(
+        [*base.schema, T.StructField("_cells", T.ArrayType(T.IntegerType()))]))
+    # Own rows fill the blocks 0 to _own - 1 of a cell, visitors those after them.
+    blocks = F.broadcast(placed.select(F.posexplode("_cells").alias("_n", "_cell")).groupBy("_cell").agg(
+        F.ceil(F.count_if(F.col("_n") == 0) / block).cast("int").alias("_own"),
+        F.ceil(F.count_if(F.col("_n") > 0) / block).cast("int").alias("_guests")).where("_own > 0"))
+    mine = F.when(F.col("_n") == 0, F.pmod(F.xxhash64("_id"), "_own")).otherwise(
+        F.col("_own") + F.pmod(F.xxhash64("_id"), "_guests")).cast("int")
+    last = F.when(F.col("_n") == 0, F.col("_own") + F.col("_guests")).otherwise(F.col("_own")) - 1
+    sent = (placed.select("_id", "_v", F.posexplode("_cells").alias("_n", "_cell")).join(blocks, "_cell")
+            .select("_id", "_v", "_cell", mine.alias("_mine"), F.explode(F.sequence(F.lit(0), last)).alias("_other"))
+            .select("_id", "_v", "_cell", F.least("_mine", "_other").alias("_a"),
+                    F.greatest("_mine", "_other").alias("_b"), (F.col("_mine") <= F.col("_other")).alias("_first")))
+    compare = _alike(threshold, dim)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compare(batches)
+
+    found = sent.groupBy("_cell", "_a", "_b").applyInArrow(pairs, T.StructType(
+        [T.StructField("a", kind), T.StructField("b", kind), T.StructField("similarity", T.DoubleType())]))
+    return found.select(F.col("a").alias(f"{id_col}_a"), F.col("b").alias(f"{id_col}_b"), "similarity")

@@ -72,6 +72,25 @@ def test_knn_join_with_copies_and_groups(spark):
     assert similar_pairs(cands.limit(0), 0.9, dim=8, id_col="cid", vec="vec").isEmpty()
 
 
+def test_spread_groups_are_not_copied_to_many_cells():
+    from quiver.operators.similarity import _cells, _far_pivots
+    r = np.random.default_rng(5)
+    centres = r.normal(size=(20, 64))
+    rows = centres[r.integers(0, 20, 4000)] + 0.42 * r.normal(size=(4000, 64))      # similarity about 0.85
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    pivots = _far_pivots(rows[:2000], 1024, 1_000_000, 0.32, 1 << 16)
+    home, visits = _cells(rows, pivots, 0.32)
+    assert visits.sum() < 0.5 * len(rows) and np.bincount(home).max() < 0.1 * len(rows)
+
+
+def test_pairs_of_copies_across_blocks(spark):
+    vectors = [[1.0, float(i // 30 % 2), 0.0] for i in range(120)]
+    rows = spark.createDataFrame([(f"k{i:03}", v) for i, v in enumerate(vectors)], "pk string, embedding array<float>")
+    got = [(x.pk_a, x.pk_b) for x in similar_pairs(rows, 0.9, dim=3, block=16).collect()]
+    assert sorted(got) == [(f"k{i:03}", f"k{j:03}") for i in range(120) for j in range(i + 1, 120)
+                           if vectors[i] == vectors[j]]
+
+
 def test_queries_visit_only_cells_in_reach():
     import pandas as pd
 
