@@ -58,10 +58,17 @@ def _kernels():
         if len(series) == 0:
             return np.zeros((0, dim))
         return np.stack([np.asarray(v, dtype=np.float64) for v in series.values])
-    return unit, stack
+
+    def slices(batches, width):
+        """Parts of the batches whose rows have at most about a million numbers, at ``width`` each."""
+        step = max(1, (1 << 20) // width)
+        for pdf in batches:
+            for start in range(0, len(pdf), step):
+                yield pdf.iloc[start:start + step]
+    return unit, stack, slices
 
 
-_unit, _stack = _kernels()
+_unit, _stack, _slices = _kernels()
 
 
 def _blocks(n: int, block: int) -> int:
@@ -76,10 +83,10 @@ def _pivots(vectors: DataFrame, key: str, count: int, seed: int = 42) -> np.ndar
 
 def _homes(pivots: np.ndarray, dim: int):
     """The task that finds the nearest pivot of each candidate."""
-    unit, stack = _kernels()
+    unit, stack, slices = _kernels()
 
     def run(batches):
-        for pdf in batches:
+        for pdf in slices(batches, len(pivots)):
             far = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (unit(stack(pdf["_v"], dim)) @ pivots.T)))
             yield pdf.assign(_cell=far.argmin(axis=1).astype(np.int32), _far=far.min(axis=1))
     return run
@@ -91,12 +98,12 @@ def _visits(pivots: np.ndarray, near: pd.DataFrame, radius: np.ndarray, k: int,
     ``near`` has the distances (_cell, _far) of candidates from their pivots: none
     of them is farther from a query than the way through its pivot.
     """
-    unit, stack = _kernels()
+    unit, stack, slices = _kernels()
     cell, way = near["_cell"].to_numpy(), near["_far"].to_numpy()
-    step = max(1, (1 << 22) // len(near))
+    step = max(1, (1 << 20) // len(near))
 
     def run(batches):
-        for pdf in batches:
+        for pdf in slices(batches, len(pivots)):
             far = np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (unit(stack(pdf["_v"], dim)) @ pivots.T)))
             cells = []
             for start in range(0, len(far), step):
@@ -112,7 +119,7 @@ def _visits(pivots: np.ndarray, near: pd.DataFrame, radius: np.ndarray, k: int,
 def _nearest(k: int, dim: int, carry: tuple):
     """The task that finds the ``k`` best candidates of one block for each query of
     another."""
-    unit, stack = _kernels()
+    unit, stack, _ = _kernels()
 
     def norms(rows):
         total = np.zeros(len(rows))

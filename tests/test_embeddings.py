@@ -102,6 +102,18 @@ def test_queries_visit_only_cells_in_reach():
     assert cells == [[[0], [2, 3]], [[0, 1, 2, 3, 4]] * 2]
 
 
+def test_few_distances_are_held_at_once():
+    import pandas as pd
+
+    from quiver.operators.similarity import _homes, _visits
+    pivots = np.eye(4096, 8) + 0.1
+    rows = pd.DataFrame({"_v": list(np.random.default_rng(2).normal(size=(2000, 8)))})
+    near = pd.DataFrame({"_cell": [0, 1], "_far": [0.1, 0.1]})
+    for task in (_homes(pivots, 8), _visits(pivots, near, np.zeros(4096), 1, 8)):
+        parts = [len(part) for part in task([rows])]
+        assert sum(parts) == 2000 and max(parts) * len(pivots) <= 1 << 20
+
+
 def test_kmeans_is_a_fixed_point(spark, sf001):
     rows, pdf, X = _live(spark, sf001, nonzero=False)
     res = E.kmeans(rows, 12, dim=64, seed=7).orderBy("cluster_id").collect()
