@@ -139,3 +139,20 @@ def test_graph_with_thousands_of_copies(spark):
     df = spark.createDataFrame(list(vectors.items()), "pk long, embedding array<double>")
     graph = neighbour_graph(df.selectExpr("pk", "CAST(embedding AS array<float>) AS embedding"), dim=8).collect()
     assert right_share(vectors, graph) >= 0.9
+
+
+def test_graph_over_many_cells(spark):
+    r = np.random.default_rng(4)
+    rows = np.repeat(r.normal(size=(6, 16)), 500, axis=0) + 0.3 * r.normal(size=(3000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "pk long, embedding array<float>")
+    graph = neighbour_graph(df, dim=16, cell=100).collect()
+    assert right_share({r.pk: r.embedding for r in df.collect()}, graph) >= 0.9
+
+
+def test_best_rows_are_found_in_groups():
+    from quiver.operators.neighbours import _best
+    r = np.random.default_rng(6)
+    for n in (3, 100, 1000, 5003):
+        queries, rows = r.normal(size=(40, 8)), r.normal(size=(n, 8))
+        want = np.sort(np.argsort(-(queries @ rows.T), axis=1)[:, :7], axis=1)
+        assert np.sort(_best(queries, rows, 7), axis=1).tolist() == want.tolist()
