@@ -12,8 +12,9 @@ input:
 * :func:`json_ingest`     - landed JSON lines loaded into a collection;
 * :func:`saved_search_alerts` - inserted row versions that match saved range searches.
 
-``run_until_consumed`` processes everything that has landed, in as many
-micro-batches as ``max_files_per_trigger`` gives, then stops.
+``run_until_consumed`` processes everything that has landed, then stops.  A
+micro-batch takes files up to ``BATCH_BYTES``, so many small files cost no more
+batches than a few large ones; ``max_files_per_trigger`` limits their number instead.
 """
 
 from __future__ import annotations
@@ -30,12 +31,15 @@ from ..operators.snapshot import apply_deletes, conflict_flag, newest_aggregates
 from ..sinks import loader
 from .changelog import KeyedChangelog
 
+BATCH_BYTES = 1 << 30       # of landed files in one micro-batch
+
 
 def landed(spark: SparkSession, folder: str, schema: T.StructType,
-           max_files_per_trigger: int = 1) -> DataFrame:
+           max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files landing in ``folder``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(folder))
+    limit = (("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None
+             else ("maxFilesPerTrigger", max_files_per_trigger))
+    return spark.readStream.schema(schema).option(*limit).parquet(folder)
 
 
 def run_until_consumed(query) -> None:
@@ -80,7 +84,7 @@ class SnapshotUpkeep:
 
 def snapshot_upkeep(spark: SparkSession, inserts_dir: str, deletes_dir: str, out: str,
                     checkpoint: str, insert_schema: T.StructType, delete_schema: T.StructType,
-                    max_files_per_trigger: int = 1, columns=None) -> SnapshotUpkeep:
+                    max_files_per_trigger: int | None = None, columns=None) -> SnapshotUpkeep:
     """Consume what has landed in both logs and update the current rows.
 
     Inserts are folded into ``max`` / ``min`` of the whole row per key (the
@@ -118,7 +122,7 @@ def maintained_snapshot(spark: SparkSession, out: str, insert_schema: T.StructTy
 # --- running category statistics ------------------------------------------------------
 
 def category_stats(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
-                   insert_schema: T.StructType, max_files_per_trigger: int = 1) -> KeyedChangelog:
+                   insert_schema: T.StructType, max_files_per_trigger: int | None = None) -> KeyedChangelog:
     """Per category: rows, mean non-NULL score (NaN if any NaN), latest version."""
     rows = landed(spark, inserts_dir, insert_schema, max_files_per_trigger)
     agg = rows.groupBy("category").agg(F.count(F.lit(1)).alias("count"), F.avg("score").alias("avg_score"),
@@ -132,7 +136,7 @@ def category_stats(spark: SparkSession, inserts_dir: str, out: str, checkpoint:
 # --- verbatim repeats ---------------------------------------------------------------------
 
 def dedup_inserts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
-                  insert_schema: T.StructType, max_files_per_trigger: int = 1) -> DataFrame:
+                  insert_schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct insert-log row once, however late its repeat
     comes (no watermark: the digest of every distinct row stays in state)."""
     rows = landed(spark, inserts_dir, insert_schema, max_files_per_trigger)
@@ -147,7 +151,7 @@ def dedup_inserts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: s
 # --- hourly version counts -------------------------------------------------------------------
 
 def hourly_counts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
-                  insert_schema: T.StructType, max_files_per_trigger: int = 1) -> KeyedChangelog:
+                  insert_schema: T.StructType, max_files_per_trigger: int | None = None) -> KeyedChangelog:
     """Row and late-row counts per (partition, hour of version time, key);
     :func:`hourly_rollup` turns them into per-hour rows, keys and late rows.
     Late rows count in their version's hour however late they arrive."""
@@ -188,7 +192,7 @@ def json_ingest(spark: SparkSession, landing_dir: str, root: str, checkpoint: st
 # --- saved searches ------------------------------------------------------------------------------
 
 def saved_search_alerts(spark: SparkSession, inserts_dir: str, out: str, checkpoint: str,
-                        insert_schema: T.StructType, requests, max_files_per_trigger: int = 1) -> DataFrame:
+                        insert_schema: T.StructType, requests, max_files_per_trigger: int | None = None) -> DataFrame:
     """Row versions that match one of the range searches ``requests``, once per
     search and version: ``(probe_id, pk, timestamp, score)``.
 

@@ -27,3 +27,12 @@ def test_unfinished_state_is_not_read(spark, tmp_path):
     (tmp_path / "counts-state" / "_batch=0").mkdir(parents=True)
     assert log.folded(spark) is None
     assert [tuple(r) for r in log.latest(spark).collect()] == [(1, 1)]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    from quiver.streaming.jobs import category_stats
+    rows = spark.range(60).selectExpr("CAST(id % 3 AS string) AS category", "CAST(id AS double) AS score", "id AS timestamp")
+    rows.repartition(12).write.parquet(f"{tmp_path}/land")
+    log = category_stats(spark, f"{tmp_path}/land", f"{tmp_path}/out", f"{tmp_path}/ckpt", rows.schema)
+    assert sorted((r.category, r["count"]) for r in log.latest(spark).collect()) == [("0", 20), ("1", 20), ("2", 20)]
+    assert len(list((tmp_path / "out").glob("_batch=*"))) == 1
