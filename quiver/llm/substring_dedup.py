@@ -4,7 +4,8 @@ A byte goes when some string of ``length`` bytes that covers it also starts in a
 document with a smaller key.  Comparing all suffixes of a corpus would move it
 many times over, so each string is filed under an anchor: the ``GRAM`` bytes in
 it with the least hash.  Equal strings have equal anchors, and neighbouring
-strings mostly share one, so a document is a short list of anchors.
+strings mostly share one, so a document is a short list of anchors.  Where a
+phrase is said over and over, up to ``REPEATS`` places of its anchor count as one.
 
 1. Anchors found in one document only are dropped.
 2. Around the others, the strings filed there are brought together by anchor.
@@ -41,6 +42,7 @@ from quiver.llm.suffix_sort import sort_suffixes
 LENGTH = 50
 GRAM = 20
 CROWD = 10_000          # places of one anchor whose strings are sorted in one task
+REPEATS = 16            # neighbouring places of one anchor that are taken together
 BLOCK = 1 << 22         # bytes hashed at once
 BASE = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -60,10 +62,16 @@ POWERS, INVERSES = _powers()
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of GRAM bytes, from running sums."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * POWERS[:len(data)], out=sums[1:])
-    mixed = (sums[GRAM:] - sums[:-GRAM]) * INVERSES[:len(data) - GRAM + 1]
-    mixed = (mixed ^ mixed >> np.uint64(32)) * MIX
-    return mixed ^ mixed >> np.uint64(29)
+    terms = data.astype(np.uint64)
+    terms += np.uint64(1)
+    terms *= POWERS[:len(data)]
+    np.cumsum(terms, out=sums[1:])
+    mixed = sums[GRAM:] - sums[:-GRAM]
+    mixed *= INVERSES[:len(mixed)]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= MIX
+    mixed ^= mixed >> np.uint64(29)
+    return mixed
 
 
 def anchors(body: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,10 +86,15 @@ def anchors(body: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
             shift = min(span, width - span)
             least = np.minimum(least[:-shift], least[shift:])
             span += shift
-        place = (least & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        found.append((hashes[place[first]].view(np.int64), first + start,
-                      np.append(first[1:], len(place)) - 1 + start))
+        first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+        name = hashes[(least[first] & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)]
+        new = np.append(True, name[1:] != name[:-1])
+        if not new.all():                           # the same gram again, as in "ha ha ha"
+            at = np.arange(len(name))
+            again = at - np.maximum.accumulate(np.where(new, at, 0))
+            keep = new | (again % REPEATS == 1)
+            name, first = name[keep], first[keep]
+        found.append((name.view(np.int64), first + start, np.append(first[1:], len(least)) - 1 + start))
     if not found:
         return (np.empty(0, np.int64),) * 3
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
@@ -126,7 +139,8 @@ def _context_batches(batches):
         for doc, body, shared in zip(*batch.columns, strict=True):
             body = unpack(body.as_py())
             hashes, first, last = anchors(body)
-            keep = np.isin(hashes, shared.values.to_numpy())
+            shared = np.sort(shared.values.to_numpy())
+            keep = shared[np.searchsorted(shared[:-1], hashes)] == hashes
             first, last = first[keep], last[keep]
             rows.append((hashes[keep], np.full(len(first), doc.as_py(), np.int64),
                          np.full(len(first), zlib.crc32(body), np.int64), first,
@@ -218,15 +232,15 @@ def _spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
             ["doc_id", "sum", "start", "end"])
 
 
-def merged(spans: np.ndarray) -> list[tuple[int, int]]:
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Overlapping and adjacent ranges joined, in order."""
-    out: list[list[int]] = []
-    for start, end in sorted(map(tuple, spans.tolist())):
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
         if out and start <= out[-1][1]:
-            out[-1][1] = max(out[-1][1], end)
+            out[-1] = (out[-1][0], max(out[-1][1], end))
         else:
-            out.append([start, end])
-    return [tuple(span) for span in out]
+            out.append((start, end))
+    return out
 
 
 def _cut_batches(batches):
@@ -234,16 +248,20 @@ def _cut_batches(batches):
     for batch in batches:
         rows = []
         for doc, body, spans in zip(*batch.columns, strict=True):
-            body, kept, at = unpack(body.as_py()), [], 0
-            own = [s for s in spans.as_py() or [] if s["sum"] == zlib.crc32(body)]
-            ranges = merged(np.array([[s["start"], s["end"]] for s in own], np.int64))
+            body, ranges, kept, at = unpack(body.as_py()), [], [], 0
+            if spans.is_valid:
+                total, start, end = (column.to_numpy() for column in spans.values.flatten())
+                own = total == zlib.crc32(body)
+                ranges = merged(list(zip(start[own].tolist(), end[own].tolist(), strict=True)))
             for start, end in ranges:
                 kept.append(body[at:start])
                 at = end
             rest = b"".join([*kept, body[at:]])
-            rows.append({"doc_id": doc.as_py(), "n_bytes": len(body), "n_removed": len(body) - len(rest),
-                         "n_spans": len(ranges), "kept": rest})
-        yield pa.RecordBatch.from_pylist(rows, schema=CUT)
+            rows.append((doc.as_py(), len(body), len(body) - len(rest), len(ranges), rest))
+        if rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), CUT.types, strict=True)],
+                schema=CUT)
 
 
 CUT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),

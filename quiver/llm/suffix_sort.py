@@ -23,9 +23,9 @@ class BlindTrie:
         differs = int.from_bytes(a, "big") ^ int.from_bytes(b, "big")
         return len(a) - (differs.bit_length() + 7) // 8
 
-    def add(self, string: bytes, item: int) -> None:
+    def add(self, string: bytes, items: list[int]) -> None:
         """All strings of a trie have the same length."""
-        leaf = (string, [item])
+        leaf = (string, items)
         if self.root is None:
             self.root = leaf
             return
@@ -34,7 +34,7 @@ class BlindTrie:
             node = node[1].get(string[node[0]]) or next(iter(node[1].values()))
         shared = self._shared(string, node[0])
         if shared == len(string):
-            node[1].append(item)
+            node[1].extend(items)
             return
         above, node = None, self.root
         while isinstance(node, list) and node[0] < shared:
@@ -72,17 +72,14 @@ def sort_suffixes(text: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
     stay tied share a long prefix and are ordered by a blind trie each.  The text
     must reach ``depth`` and eight more bytes past every start.
     """
-    data = np.frombuffer(text, np.uint8)
+    words = np.ndarray(len(text) - WORD + 1, ">u8", text, strides=(1,))     # one from each byte
     order = np.arange(len(starts))
     group = np.zeros(len(starts), np.int64)
     tied = np.arange(len(starts))
     for step in range(min(SHALLOW, depth // WORD)):
         if not len(tied):
             break
-        at = starts[order[tied]] + step * WORD
-        key = np.zeros(len(at), np.uint64)
-        for i in range(WORD):
-            key = key << np.uint64(8) | data[at + i]
+        key = words[starts[order[tied]] + step * WORD].astype(np.uint64)
         by = np.lexsort((key, group[tied]))
         order[tied], key = order[tied][by], key[by]
         new = np.zeros(len(order), bool)
@@ -93,15 +90,20 @@ def sort_suffixes(text: bytes, starts: np.ndarray, depth: int) -> tuple[np.ndarr
         tied = np.flatnonzero(size[group] > 1)
     if not len(tied):
         return order, group
-    extra = np.zeros(len(order), np.int64)          # new groups that begin at a place
-    for part in np.split(tied, np.flatnonzero(np.diff(group[tied])) + 1):
-        trie = BlindTrie()
-        for i in order[part].tolist():
-            start = int(starts[i])
-            trie.add(text[start:start + depth], i)
-        place = int(part[0])
+    items, begins, places = order[tied].tolist(), starts[order[tied]].tolist(), tied.tolist()
+    ordered, begun, low = [], [], 0                 # begun: places where new groups begin
+    for high in [*(np.flatnonzero(np.diff(group[tied])) + 1).tolist(), len(tied)]:
+        strings: dict[bytes, list[int]] = {}
+        for item, begin in zip(items[low:high], begins[low:high], strict=True):
+            strings.setdefault(text[begin:begin + depth], []).append(item)
+        trie, low = BlindTrie(), high
+        for string, equal in strings.items():
+            trie.add(string, equal)
         for k, equal in enumerate(trie.leaves()):
-            order[place:place + len(equal)] = equal
-            extra[place] = k > 0
-            place += len(equal)
+            if k:
+                begun.append(places[len(ordered)])
+            ordered += equal
+    order[tied] = ordered
+    extra = np.zeros(len(order), np.int64)
+    extra[begun] = 1
     return order, group + np.cumsum(extra)

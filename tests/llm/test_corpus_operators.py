@@ -150,6 +150,25 @@ def test_substring_dedup(docs, texts, crowd):
     assert found == expected
 
 
+def test_a_phrase_said_over_and_over_has_few_places(spark):
+    # Made-up texts that repeat a phrase; every string of a text is filed once.
+    said = [b"first words here and then " + b"ha ha, " * n + b"the end of text %d" % n for n in (40, 90, 400)]
+    for body in said:
+        names, first, last = substring_dedup.anchors(body)
+        assert len(names) < len(body) / 30
+        assert [*first[1:], len(body) - 49] == [*(last + 1)] and first[0] == 0
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(said)], "doc_id long, text string")
+    seen, expected = set(), {}
+    for i, body in enumerate(said):
+        strings = [body[k:k + 50] for k in range(len(body) - 49)]
+        gone = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
+        seen.update(strings)
+        expected[i] = bytes(b for k, b in enumerate(body) if k not in gone)
+    for crowd in (substring_dedup.CROWD, 1):
+        found = substring_dedup.remove_repeats(docs, crowd=crowd).collect()
+        assert {r.doc_id: bytes(r.kept) for r in found} == expected
+
+
 def test_suffix_sort_orders_long_common_prefixes():
     text = b"abcabcab" * 40 + b"abd" * 30
     starts = np.arange(0, 300)
