@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from . import csv_blocks
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -68,11 +70,14 @@ def csv_ready(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite ``path`` with a headed CSV of ``df``.
 
-    ``single_file`` gives exactly one CSV file: the rows are computed in
-    parallel and shuffled to one writer task.  Turn it off for very large
-    exports to write one file per task instead.
+    ``single_file`` gives exactly one CSV file.  On a mounted file system many
+    tasks fill it; other stores cannot write into the middle of a file, so there
+    one task writes it.  Turn it off to write one file per task instead.
     """
     out = csv_ready(df)
+    if single_file and (folder := csv_blocks.mounted(df.sparkSession, path)):
+        csv_blocks.write_one_file(out, path, folder, CSV_OPTIONS)
+        return
     if single_file:
         out = out.repartition(1)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

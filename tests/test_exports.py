@@ -10,7 +10,8 @@ from ingest_reference import check
 from quiver.operators import audit
 from quiver.plans import ingest_jobs as ij
 from quiver.plans.common import current_rows, tables
-from quiver.sinks.export import read_csv_text, write_csv
+from quiver.sinks import csv_blocks
+from quiver.sinks.export import CSV_OPTIONS, read_csv_text, write_csv
 
 
 def _f(x):
@@ -81,3 +82,30 @@ def test_upsert_merge(spark, scale, tmp_path):
         assert merged[pk].origin == "ingest" and merged[pk].title == row["title"]
     for pk in live - set(winners):
         assert merged[pk].origin == "existing"
+
+
+def test_one_csv_file_is_filled_by_many_tasks(spark, tmp_path, monkeypatch):
+    # Made-up texts full of quotes and line breaks, some longer than a block.
+    texts = ['a "b"\n"', '\n"1","2"\n', '""', "x\r\ny", "\r", "", None, "é\n" * 700, ',"\n,' * 500]
+    rows = [(i, texts[i % len(texts)], texts[i // 9 % len(texts)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "pk bigint, a string, b string").repartition(7)
+    monkeypatch.setattr(csv_blocks.write_one_file, "__defaults__", (4000,))
+    out = tmp_path / "many"
+    for _ in range(2):
+        write_csv(df, str(out))
+    assert len(list(out.glob("*.csv"))) == 1 and [p.name for p in tmp_path.iterdir()] == ["many"]
+    back = read_csv_text(spark, str(out), df.columns)
+    assert sorted((int(r.pk), r.a, r.b) for r in back.collect()) == rows
+    whole = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(str(out))
+    assert whole.columns == df.columns and whole.count() == len(rows)
+    write_csv(df.limit(0), str(out))
+    assert read_csv_text(spark, str(out), df.columns).count() == 0
+
+
+def test_blocks_of_a_joined_file_are_bounded():
+    files = [("header", 3), ("empty", 0), ("long", 25), ("short", 4)]
+    parts = csv_blocks.blocks(files, 10)
+    assert [at for at, _ in parts] == [0, 10, 20, 30]
+    assert [sum(n for _, _, n in pieces) for _, pieces in parts] == [10, 10, 10, 2]
+    assert [p for _, pieces in parts for p in pieces] == [
+        ("header", 0, 3), ("long", 0, 7), ("long", 7, 10), ("long", 17, 8), ("short", 0, 2), ("short", 2, 2)]
