@@ -89,10 +89,20 @@ _EMPTY = "\u0000"
 
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read an export back with every column as text: an unquoted empty
-    field is NULL, a quoted empty field the empty string."""
+    field is NULL, a quoted empty field the empty string.
+
+    Files on a mounted file system are read in ranges by many tasks, line
+    breaks in their texts included; elsewhere one task reads each file.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    raw = (spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true")
-           .option("emptyValue", _EMPTY).csv(path))
+    options = {**CSV_OPTIONS, "multiLine": "true", "emptyValue": _EMPTY}
+    if csv_blocks.mounted(spark, path):
+        files = [(r.path.removeprefix("file:"), r.length) for r in
+                 spark.read.format("binaryFile").load(path).select("path", "length").collect()]
+        raw = csv_blocks.read_records(spark, files).select(
+            F.from_csv("record", schema.toDDL(), options).alias("r")).select("r.*")
+    else:
+        raw = spark.read.schema(schema).options(**options).csv(path)
     return raw.select(*[F.when(F.col(c) == _EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in columns])
 
 

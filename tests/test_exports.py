@@ -84,17 +84,19 @@ def test_upsert_merge(spark, scale, tmp_path):
         assert merged[pk].origin == "existing"
 
 
-def test_one_csv_file_is_filled_by_many_tasks(spark, tmp_path, monkeypatch):
+def test_one_csv_file_is_filled_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
     # Made-up texts full of quotes and line breaks, some longer than a block.
     texts = ['a "b"\n"', '\n"1","2"\n', '""', "x\r\ny", "\r", "", None, "é\n" * 700, ',"\n,' * 500]
     rows = [(i, texts[i % len(texts)], texts[i // 9 % len(texts)]) for i in range(200)]
     df = spark.createDataFrame(rows, "pk bigint, a string, b string").repartition(7)
     monkeypatch.setattr(csv_blocks.write_one_file, "__defaults__", (4000,))
+    monkeypatch.setattr(csv_blocks.read_records, "__defaults__", (3001,))
     out = tmp_path / "many"
     for _ in range(2):
         write_csv(df, str(out))
     assert len(list(out.glob("*.csv"))) == 1 and [p.name for p in tmp_path.iterdir()] == ["many"]
     back = read_csv_text(spark, str(out), df.columns)
+    assert back.rdd.getNumPartitions() > 20
     assert sorted((int(r.pk), r.a, r.b) for r in back.collect()) == rows
     whole = spark.read.options(**CSV_OPTIONS, multiLine=True).csv(str(out))
     assert whole.columns == df.columns and whole.count() == len(rows)
