op4_toxicity: the words of a text are shuffled as one string

Symptom: Learning from labelled texts shuffled more than the documents take on disk.
Evidence: On 0.51 GB, 577 of 644 MB were word arrays sent to the join with the labels; an array pads each word and stores its place.
Fix: The different words of a text travel as one string with spaces between them and are split again after the join.
Effect: at 0.6 GB of input CPU 433 -> 366 s, shuffle 0.76 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 2169 -> 2165 s, shuffle 7.28 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 15.06 -> 15.13 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 101 -> 137 MB; with hot keys, at 0.6 GB of input CPU 336 -> 316 s, shuffle 0.29 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 68 MB.

@@ -163,16 +163,24 @@ def held_out(key: Column, parts: int, part: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts == part
 
 
+def labelled_words(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each label with the different words of its text.
+
+    Labels are about as many as documents, so they are never broadcast.  The words
+    of a text meet them as one string, which takes half the room of an array; no
+    word has a space.
+    """
+    words = docs.select("doc_id", F.array_join(distinct_words(F.col("text")), " ").alias("words"))
+    return words.join(labels.hint("merge"), "doc_id").select("label", F.split("words", " ").alias("words"))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select(
         "doc_id", F.col("toxic").alias("label"))
     hold = held_out(F.col("doc_id"), 3, 1)
-    # Labels are about as many as documents, so they are never broadcast; only the
-    # different words of each text are dealt out to meet them.
-    words = docs.select("doc_id", distinct_words(F.col("text")).alias("words"))
-    weights, intercept = fit_words(words.join(labels.where(~hold).hint("merge"), "doc_id"))
+    weights, intercept = fit_words(labelled_words(docs, labels.where(~hold)))
     return docs.select("doc_id", hold.alias("held_out"),
                        toxicity_score(F.col("text"), weights, intercept).alias("score")
                        ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

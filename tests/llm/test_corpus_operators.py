@@ -288,6 +288,20 @@ def test_toxicity_fit_counts_every_labelled_text(spark):
         assert row.score == pytest.approx(row.share, abs=1e-3)
 
 
+def test_words_meet_their_labels_as_one_string(spark):
+    texts = [(1, "A b, a B c."), (2, None), (3, ""), (4, " ..é1\n\té1 x "), (4, "again"), (None, "no key"),
+             (5, "no label")]
+    labels = [(1, 1), (2, 0), (3, None), (4, 0), (4, 1), (None, 1), (9, 1)]
+    found = toxicity.labelled_words(spark.createDataFrame(texts, "doc_id long, text string"),
+                                    spark.createDataFrame(labels, "doc_id long, label int"))
+    odd = ["", "é1", "x"]
+    assert sorted(map(str, found.collect())) == sorted(f"Row(label={label}, words={words})" for label, words in [
+        (1, ["a", "b", "c", ""]), (0, [""]), (None, [""]), (0, odd), (1, odd), (0, ["again"]), (1, ["again"])])
+    joined = found._jdf.queryExecution().sparkPlan().children().apply(0)
+    assert joined.nodeName() == "SortMergeJoin"
+    assert "array" not in joined.schema().simpleString()
+
+
 def test_factorisation_machine_sums_all_pairs():
     model = quality_model.FactorisationMachine(6, rank=3)
     x = np.random.default_rng(4).random((1, 6))
